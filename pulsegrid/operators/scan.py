@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +40,19 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Pin one cut of the rows into segments for every later use.
+
+    With a checkpoint folder the rows are written there (reliable, and the
+    lineage is cut). Without one they are persisted: every reader then shares
+    one range partitioner, and a lost block is recomputed with the same
+    boundaries.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def exclusive_running(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -65,10 +79,9 @@ def exclusive_running(
     # Range boundaries come from a sample, so a recomputation could cut the
     # rows differently; the segmented rows are checkpointed once so that the
     # running values and the carries see the same segments.
-    ranged = (
+    ranged = _materialize(
         df.repartitionByRange(max(1, int(segments)), *[F.col(g) for g in groups], *order)
         .withColumn(_SEG, F.spark_partition_id())
-        .checkpoint(eager=True)
     )
 
     local_window = (
