@@ -48,10 +48,10 @@ def decode_payload(value: Column) -> Column:
     are null unless the payload is valid.
     """
     parsed = F.try_parse_json(value)
-    is_object = parsed.isNotNull() & value.rlike(OBJECT_TEXT)
+    is_object = F.coalesce(parsed.isNotNull() & value.rlike(OBJECT_TEXT), F.lit(False))
 
     device_kind = _field_kind(parsed, "deviceId")
-    device_ok = device_kind == F.lit("STRING")
+    device_ok = F.coalesce(device_kind == F.lit("STRING"), F.lit(False))
     device = _field_text(parsed, "deviceId")
 
     ts_kind = _field_kind(parsed, "timestamp")
@@ -69,10 +69,12 @@ def decode_payload(value: Column) -> Column:
     usage_is_number = usage_kind.isin(*_NUMERIC_KINDS) | usage_kind.startswith("DECIMAL")
     usage_is_text = (usage_kind == F.lit("STRING")) & usage_text.rlike(DECIMAL_TEXT)
     usage = F.when(usage_is_number | usage_is_text, usage_text.try_cast("double"))
-    usage_ok = usage.isNotNull() & ~F.isnan(usage) & (F.abs(usage) < F.lit(float("inf")))
+    usage_ok = F.coalesce(
+        usage.isNotNull() & ~F.isnan(usage) & (F.abs(usage) < F.lit(float("inf"))), F.lit(False)
+    )
 
     reason = (
-        F.when(~is_object | value.isNull(), F.lit(REASON_MALFORMED))
+        F.when(~is_object, F.lit(REASON_MALFORMED))
         .when(~device_ok, F.lit(REASON_DEVICE))
         .when(event_ms.isNull(), F.lit(REASON_TIMESTAMP))
         .when(~usage_ok, F.lit(REASON_USAGE))
