@@ -14,16 +14,15 @@ METRIC_COLUMNS = ("device_id", "window_start", "window_end", "percentile95", "la
 LOCAL_TOP_N = 100_000
 
 
-def resolve_upserts(log: DataFrame) -> DataFrame:
-    """Apply a revision log: last write wins per (device_id, window_end).
-
-    Writes apply in ``batch_id`` order, never by clock. The percentile comes
-    from the greatest batch holding a non-null value for the key (the greatest
-    value if that batch disagrees with itself), because a null never
-    overwrites. ``window_start`` and ``last_updated`` come from the greatest
-    batch. Exact repeats and replayed batches therefore change nothing. One
-    aggregation with map-side partial results; the shuffle key is the metric
-    key itself, so no device can skew it.
+def upsert_partials(log: DataFrame) -> DataFrame:
+    """Revision-log rows -> one mergeable partial state per (device_id, window_end).
+
+    The state holds ``(batch_id, value)`` structs whose maximum is the value
+    of the latest write: the percentile of the greatest batch with a non-null
+    value (the greatest value if that batch disagrees with itself), and the
+    window start and update time of the greatest batch. Partial states of
+    disjoint row sets merge with :func:`merge_partials`, so a stream can fold
+    each micro-batch into stored state.
     """
     latest_value = F.max(
         F.when(
@@ -31,23 +30,44 @@ def resolve_upserts(log: DataFrame) -> DataFrame:
             F.struct(F.col("batch_id"), F.col("percentile95")),
         )
     )
-    return (
-        log.groupBy("device_id", "window_end")
-        .agg(
-            latest_value.alias("_value"),
-            F.max(F.struct("batch_id", "window_start")).alias("_start"),
-            F.max(F.struct("batch_id", "last_updated")).alias("_updated"),
-        )
-        .select(
-            "device_id",
-            F.col("_start.window_start").alias("window_start"),
-            "window_end",
-            F.col("_value.percentile95").alias("percentile95"),
-            F.col("_updated.last_updated").alias("last_updated"),
-        )
+    return log.groupBy("device_id", "window_end").agg(
+        latest_value.alias("_value"),
+        F.max(F.struct("batch_id", "window_start")).alias("_start"),
+        F.max(F.struct("batch_id", "last_updated")).alias("_updated"),
+    )
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Merge partial states of the same keys (from different row sets)."""
+    return partials.groupBy("device_id", "window_end").agg(
+        F.max("_value").alias("_value"),
+        F.max("_start").alias("_start"),
+        F.max("_updated").alias("_updated"),
     )
 
 
+def finish_partials(partials: DataFrame) -> DataFrame:
+    """Partial states -> metric rows."""
+    return partials.select(
+        "device_id",
+        F.col("_start.window_start").alias("window_start"),
+        "window_end",
+        F.col("_value.percentile95").alias("percentile95"),
+        F.col("_updated.last_updated").alias("last_updated"),
+    )
+
+
+def resolve_upserts(log: DataFrame) -> DataFrame:
+    """Apply a revision log: last write wins per (device_id, window_end).
+
+    Writes apply in ``batch_id`` order, never by clock, and a null never
+    overwrites, so exact repeats and replayed batches change nothing. One
+    aggregation with map-side partial results; the shuffle key is the metric
+    key itself, so no device can skew it.
+    """
+    return finish_partials(upsert_partials(log))
+
+
 def latest_per_device(resolved: DataFrame) -> DataFrame:
     """Each device's row with the greatest window_end (null percentile included).
 

@@ -1,2 +1,73 @@
-"""placeholder"""
-def ingest_stream_decode(spark, tables_dir): raise NotImplementedError
+"""Streaming ingest: decode the input topic into an event table and a quarantine table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pulsegrid.operators import records
+from pulsegrid.session import new_work_dir
+from pulsegrid.streaming.runner import BatchTables, run_until_drained, table_stream
+
+EVENT_SCHEMA = (
+    "kafka_partition INT, kafka_offset BIGINT, broker_ts TIMESTAMP, device_id STRING, "
+    "event_ms BIGINT, event_time TIMESTAMP, cpu_usage DOUBLE"
+)
+QUARANTINE_SCHEMA = (
+    "kafka_partition INT, kafka_offset BIGINT, broker_ts TIMESTAMP, record_value STRING, reason STRING"
+)
+
+# How far behind the newest broker time a re-delivered copy may still arrive.
+REDELIVERY_HORIZON = "1 hour"
+
+
+def distinct_stream_records(stream: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
+    """Drop re-delivered copies of records across micro-batches.
+
+    Copies are identical, broker time included, so the broker time joins the
+    key and the watermark on it lets the state forget keys older than the
+    horizon: the de-duplication state stays bounded.
+    """
+    return stream.withWatermark("broker_ts", horizon).dropDuplicates(
+        ["kafka_partition", "kafka_offset", "broker_ts"]
+    )
+
+
+def ingest_batches(tables: BatchTables):
+    """foreachBatch handler: decode one micro-batch into events and quarantine."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if tables.committed(batch_id):
+            return
+        decoded = records.decoded_payloads(records.distinct_records(batch)).persist()
+        tables.write(records.accepted_payloads(decoded), "events", batch_id)
+        tables.write(records.rejected_payloads(decoded), "quarantine", batch_id)
+        decoded.unpersist()
+        tables.commit(batch_id)
+
+    return handle
+
+
+def run_ingest(
+    spark: SparkSession, source: DataFrame, work_dir: str
+) -> BatchTables:
+    """Run the ingest stream from ``source`` (payload-log shape) into ``work_dir``.
+
+    Restarting with the same ``work_dir`` resumes from the checkpoint: no
+    record is lost or written twice.
+    """
+    tables = BatchTables(spark, work_dir)
+    run_until_drained(
+        distinct_stream_records(source), ingest_batches(tables), tables.path("_checkpoint")
+    )
+    return tables
+
+
+def ingest_stream_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the input topic's records into an event table; return the final event table."""
+    work_dir = new_work_dir(spark, "ingest_stream_decode")
+    tables = run_ingest(spark, table_stream(spark, tables_dir, "payload_log"), work_dir)
+    return tables.read("events", EVENT_SCHEMA)
+
+
+def final_quarantine(tables: BatchTables) -> DataFrame:
+    return tables.read("quarantine", QUARANTINE_SCHEMA)

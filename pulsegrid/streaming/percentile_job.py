@@ -1,4 +1,325 @@
-"""placeholder"""
-def cpu_p95_stream_job(spark, tables_dir): raise NotImplementedError
-def cpu_p95_native_watermark(spark, tables_dir): raise NotImplementedError
-def dead_letter_stream(spark, tables_dir): raise NotImplementedError
+"""The streaming CPU percentile job.
+
+Strict mode (``run_strict_job``) reproduces the job's lateness rules exactly,
+whatever the micro-batch sizes: each micro-batch is replayed in arrival order
+with M seeded from the value committed by the previous batch. Per batch:
+
+1. decode the records (rejects go to quarantine) and drop re-deliveries;
+2. compute each reading's M, classify it, and write too-late readings as
+   keyless JSON dead letters;
+3. fold the accepted readings into the window state -- the readings whose
+   windows have not all expired, each with the first window it joined;
+4. emit every window that fired in this batch or was joined by a late
+   reading after it fired, with the exact percentile of its joined readings,
+   into the metric revision log;
+5. drop readings whose windows have all expired, write the state, commit M.
+
+The state holds at most the last ``bound + lateness + size`` minutes of
+readings, so it does not grow with the stream. Several late readings for one
+window in one batch produce one revision; the stored result is the same.
+
+Native mode (``run_native_job``) uses only Spark's event-time watermark with
+a 10-minute delay and update output: late rows are dropped per window by the
+engine, there is no dead-letter output, and unfired windows are emitted early
+(readers apply the firing rule).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pulsegrid.config import DEFAULT, JobConfig
+from pulsegrid.functions.encode import reading_json
+from pulsegrid.functions.readings import ARRIVAL_ORDER
+from pulsegrid.functions.windows import first_window_end, floor_to
+from pulsegrid.operators import lateness, metrics, records
+from pulsegrid.operators.percentiles import exact_quantiles, with_window_bounds
+from pulsegrid.operators.scan import exclusive_running
+from pulsegrid.plans.serving import write_metric_layouts
+from pulsegrid.session import default_segments, new_work_dir
+from pulsegrid.streaming.ingest import distinct_stream_records
+from pulsegrid.streaming.metrics import METRIC_SCHEMA
+from pulsegrid.streaming.runner import BatchTables, run_until_drained, table_stream
+
+STATE_SCHEMA = "device_id STRING, event_ms BIGINT, cpu_usage DOUBLE, first_slot INT"
+LOG_SCHEMA = (
+    "batch_id BIGINT, device_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
+    "percentile95 DOUBLE, last_updated TIMESTAMP"
+)
+# Dead-letter records as written: the topic record plus its source position.
+DEAD_LETTER_SCHEMA = (
+    "kafka_partition INT, kafka_offset BIGINT, broker_ts TIMESTAMP, record_key STRING, "
+    "record_value STRING"
+)
+
+
+def seeded_trace(readings: DataFrame, prior_max, segments: int, cfg: JobConfig) -> DataFrame:
+    """Arrival trace of one micro-batch, continuing from the committed M."""
+    traced = exclusive_running(
+        readings, [], list(ARRIVAL_ORDER), "event_ms", "max", segments, "prior_max_ms"
+    )
+    if prior_max is not None:
+        traced = traced.withColumn(
+            "prior_max_ms", F.greatest(F.col("prior_max_ms"), F.lit(int(prior_max)))
+        )
+    return traced.withColumn("watermark_ms", F.col("prior_max_ms") - F.lit(cfg.watermark_offset_ms))
+
+
+def _batch_readings(tables: BatchTables, batch: DataFrame, batch_id: int) -> DataFrame:
+    decoded = records.decoded_payloads(records.distinct_records(batch))
+    tables.write(records.rejected_payloads(decoded), "quarantine", batch_id)
+    return records.accepted_payloads(decoded)
+
+
+def _dead_letters(tables: BatchTables, classified: DataFrame, batch_id: int) -> None:
+    """Write the batch's too-late readings as keyless JSON records (at least once)."""
+    late = classified.where(F.col("class") == lateness.TOO_LATE)
+    letters = late.select(
+        "kafka_partition",
+        "kafka_offset",
+        "broker_ts",
+        F.lit(None).cast("string").alias("record_key"),
+        reading_json(F.col("device_id"), F.col("event_ms"), F.col("cpu_usage")).alias(
+            "record_value"
+        ),
+    )
+    tables.write(letters, "dead_letters", batch_id)
+
+
+def dead_letter_batches(tables: BatchTables, cfg: JobConfig = DEFAULT):
+    """foreachBatch handler that routes too-late readings to the dead-letter output."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if tables.committed(batch_id):
+            return
+        last = tables.last_commit()
+        prior = None if last is None else last["max_ms"]
+        readings = _batch_readings(tables, batch, batch_id)
+        traced = seeded_trace(readings, prior, default_segments(tables.spark), cfg)
+        classified = lateness.classify(traced, cfg)
+        _dead_letters(tables, classified, batch_id)
+        top = readings.agg(F.max("event_ms").alias("m")).first()["m"]
+        new_max = top if prior is None else (prior if top is None else max(prior, top))
+        tables.commit(batch_id, max_ms=new_max)
+
+    return handle
+
+
+def run_dead_letter_stream(
+    spark: SparkSession, source: DataFrame, work_dir: str, cfg: JobConfig = DEFAULT
+) -> BatchTables:
+    tables = BatchTables(spark, work_dir)
+    run_until_drained(
+        distinct_stream_records(source), dead_letter_batches(tables, cfg), tables.path("_checkpoint")
+    )
+    return tables
+
+
+def decoded_dead_letters(tables: BatchTables) -> DataFrame:
+    """The committed dead-letter records decoded back into readings."""
+    out = tables.read("dead_letters", DEAD_LETTER_SCHEMA)
+    decoded = records.accepted_payloads(records.decoded_payloads(out))
+    return decoded.select(
+        "kafka_partition", "kafka_offset", "broker_ts", "device_id", "event_ms", "cpu_usage"
+    )
+
+
+def dead_letter_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route too-late readings of the input stream to the dead-letter output; return it decoded."""
+    work_dir = new_work_dir(spark, "dead_letter_stream")
+    tables = run_dead_letter_stream(spark, table_stream(spark, tables_dir, "payload_log"), work_dir)
+    return decoded_dead_letters(tables)
+
+
+def _pairs(state: DataFrame, cfg: JobConfig) -> DataFrame:
+    """(device_id, window_end_ms, value) for each stored reading and window it joined."""
+    base = first_window_end(F.col("event_ms"), cfg.slide_ms)
+    return state.select(
+        "device_id",
+        F.explode(
+            F.sequence(
+                base + (F.col("first_slot") - 1).cast("bigint") * F.lit(cfg.slide_ms),
+                base + F.lit((cfg.windows_per_event - 1) * cfg.slide_ms),
+                F.lit(cfg.slide_ms).cast("bigint"),
+            )
+        ).alias("window_end_ms"),
+        F.col("cpu_usage").alias("value"),
+    )
+
+
+def strict_job_batches(tables: BatchTables, cfg: JobConfig = DEFAULT):
+    """foreachBatch handler of the strict percentile job."""
+    spark = tables.spark
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if tables.committed(batch_id):
+            return
+        segments = default_segments(spark)
+        last = tables.last_commit()
+        prior = None if last is None else last["max_ms"]
+        state = (
+            spark.createDataFrame([], STATE_SCHEMA)
+            if last is None
+            else tables.read_batch("state", STATE_SCHEMA, last["batch"])
+        )
+        readings = _batch_readings(tables, batch, batch_id)
+        traced = seeded_trace(readings, prior, segments, cfg)
+        classified = lateness.classify(traced, cfg).persist()
+        _dead_letters(tables, classified, batch_id)
+        top = classified.agg(F.max("event_ms").alias("m")).first()["m"]
+        new_max = top if prior is None else (prior if top is None else max(prior, top))
+
+        accepted = classified.where(F.col("class") != lateness.TOO_LATE)
+        joined_new = accepted.select(
+            "device_id",
+            "event_ms",
+            "cpu_usage",
+            lateness.first_joined_slot(cfg).alias("first_slot"),
+        )
+        # Windows that had fired when a late reading joined them: re-emit.
+        revised = (
+            accepted.select(
+                "device_id",
+                first_window_end(F.col("event_ms"), cfg.slide_ms).alias("_base"),
+                lateness.first_joined_slot(cfg).alias("_lo"),
+                (lateness.first_fired_slot(cfg) - 1).alias("_hi"),
+            )
+            .where(F.col("_lo") <= F.col("_hi"))
+            .select(
+                "device_id",
+                F.explode(
+                    F.sequence(
+                        F.col("_base") + (F.col("_lo") - 1).cast("bigint") * F.lit(cfg.slide_ms),
+                        F.col("_base") + (F.col("_hi") - 1).cast("bigint") * F.lit(cfg.slide_ms),
+                        F.lit(cfg.slide_ms).cast("bigint"),
+                    )
+                ).alias("window_end_ms"),
+            )
+            .distinct()
+        )
+        all_state = state.unionByName(joined_new)
+        pairs = _pairs(all_state, cfg)
+        fire = F.col("window_end_ms") + F.lit(cfg.fire_delay_ms)
+        if new_max is None:
+            due = pairs.limit(0).select("device_id", "window_end_ms")
+        else:
+            newly = fire <= F.lit(int(new_max))
+            if prior is not None:
+                newly = newly & (fire > F.lit(int(prior)))
+            due = pairs.where(newly).select("device_id", "window_end_ms").distinct().unionByName(revised).distinct()
+        emit_pairs = pairs.join(due, ["device_id", "window_end_ms"], "left_semi")
+        values = exact_quantiles(emit_pairs, ["device_id", "window_end_ms"], cfg.quantile, segments)
+        emitted = with_window_bounds(values, cfg).select(
+            F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
+            "device_id",
+            "window_start",
+            "window_end",
+            F.col("value").alias("percentile95"),
+            F.current_timestamp().alias("last_updated"),
+        )
+        tables.write(emitted, "metric_log", batch_id)
+
+        if new_max is None:
+            kept = all_state
+        else:
+            last_end = floor_to(F.col("event_ms"), cfg.slide_ms) + F.lit(cfg.window_ms)
+            kept = all_state.where(last_end + F.lit(cfg.expiry_delay_ms) > F.lit(int(new_max)))
+        tables.write(kept, "state", batch_id)
+        resolved = metrics.resolve_upserts(tables.read("metric_log", LOG_SCHEMA).unionByName(
+            spark.read.schema(LOG_SCHEMA).parquet(f"{tables.path('metric_log')}/batch={batch_id}")
+        ))
+        write_metric_layouts(
+            resolved,
+            f"{tables.path('by_device')}/batch={batch_id}",
+            f"{tables.path('by_window_end')}/batch={batch_id}",
+        )
+        classified.unpersist()
+        tables.commit(batch_id, max_ms=new_max)
+
+    return handle
+
+
+def run_strict_job(
+    spark: SparkSession, source: DataFrame, work_dir: str, cfg: JobConfig = DEFAULT
+) -> BatchTables:
+    """Run the strict job from ``source`` (payload-log shape) until drained."""
+    tables = BatchTables(spark, work_dir)
+    run_until_drained(
+        distinct_stream_records(source), strict_job_batches(tables, cfg), tables.path("_checkpoint")
+    )
+    return tables
+
+
+def final_metrics(tables: BatchTables) -> DataFrame:
+    """The committed by-device layout of the newest batch."""
+    last = tables.last_commit()
+    if last is None:
+        return tables.spark.createDataFrame([], METRIC_SCHEMA)
+    return tables.spark.read.schema(METRIC_SCHEMA).parquet(
+        f"{tables.path('by_device')}/batch={last['batch']}"
+    )
+
+
+def cpu_p95_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The streaming job end to end over the input topic; return the final metric table."""
+    work_dir = new_work_dir(spark, "cpu_p95_stream_job")
+    tables = run_strict_job(spark, table_stream(spark, tables_dir, "payload_log"), work_dir)
+    return final_metrics(tables)
+
+
+def native_windows(decoded_stream: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Spark's own watermark and sliding windows over decoded readings (update output)."""
+    readings = decoded_stream.where(F.col("reason").isNull()).withColumn(
+        "event_time", F.timestamp_millis("event_ms")
+    )
+    delay = f"{cfg.out_of_order_minutes + cfg.allowed_lateness_minutes} minutes"
+    window = F.window("event_time", f"{cfg.window_minutes} minutes", f"{cfg.slide_minutes} minutes")
+    return (
+        readings.withWatermark("event_time", delay)
+        .groupBy("device_id", window.alias("w"))
+        .agg(F.percentile_approx("cpu_usage", cfg.quantile, 10_000).alias("percentile95"))
+        .select(
+            "device_id",
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            "percentile95",
+        )
+    )
+
+
+def run_native_job(spark: SparkSession, source: DataFrame, work_dir: str, cfg: JobConfig = DEFAULT) -> BatchTables:
+    """Native mode: engine watermark, update output folded into the metric revision log."""
+    tables = BatchTables(spark, work_dir)
+    windows = native_windows(records.decoded_payloads(source), cfg)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if tables.committed(batch_id):
+            return
+        rows = batch.select(
+            F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
+            "device_id",
+            "window_start",
+            "window_end",
+            "percentile95",
+            F.current_timestamp().alias("last_updated"),
+        )
+        tables.write(rows, "metric_log", batch_id)
+        tables.commit(batch_id)
+
+    query = (
+        windows.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", tables.path("_checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return tables
+
+
+def cpu_p95_native_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The percentile job on the engine's own watermark; return the resolved metric table."""
+    work_dir = new_work_dir(spark, "cpu_p95_native_watermark")
+    tables = run_native_job(spark, table_stream(spark, tables_dir, "payload_log"), work_dir)
+    return metrics.resolve_upserts(tables.read("metric_log", LOG_SCHEMA))
