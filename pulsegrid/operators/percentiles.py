@@ -46,7 +46,10 @@ def window_ends_of(ms: Column, cfg: JobConfig = DEFAULT) -> Column:
     slide = F.lit(cfg.slide_ms).cast("bigint")
     first = floor_to(ms, cfg.slide_ms) + slide
     last = floor_to(ms + F.lit(cfg.window_ms), cfg.slide_ms)
-    return F.sequence(first, last, slide)
+    # A time in a gap between windows (slide > size) belongs to none.
+    return F.when(first <= last, F.sequence(first, last, slide)).otherwise(
+        F.array().cast("array<bigint>")
+    )
 
 
 def window_pairs(readings: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -175,7 +178,10 @@ def fan_out_panes(panes: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     start = F.col("pane_ms") + F.lit(cfg.pane_ms)
     first = start + F.pmod(-start, slide)
     last = floor_to(F.col("pane_ms") + F.lit(cfg.window_ms), cfg.slide_ms)
-    return panes.select(*panes.columns, F.explode(F.sequence(first, last, slide)).alias("window_end_ms"))
+    # A pane in a gap between windows (slide > size) belongs to none.
+    return panes.where(first <= last).select(
+        *panes.columns, F.explode(F.sequence(first, last, slide)).alias("window_end_ms")
+    )
 
 
 def sliding_from_sketches(

@@ -21,6 +21,7 @@ from pulsegrid.operators.percentiles import (
     HOT_WINDOW_ROWS,
     exact_quantiles,
     quantile_position,
+    window_sizes,
     with_window_bounds,
 )
 from pulsegrid.operators.scan import exclusive_running
@@ -78,7 +79,11 @@ def final_window_values(
     Columns: device_id, window_end_ms, n, value, window_start, window_end.
     """
     pairs = fired_only(joined_pairs(traced, cfg), final_max_ms, cfg).select(*KEY, "value")
-    picked = exact_quantiles(pairs, KEY, cfg.quantile, segments, hot_window_rows)
+    # Window sizes over all readings bound the joined sizes from above, and
+    # come cheaply from per-pane counts.
+    picked = exact_quantiles(
+        pairs, KEY, cfg.quantile, segments, hot_window_rows, sizes=window_sizes(traced, cfg)
+    )
     return with_window_bounds(picked, cfg)
 
 
@@ -97,6 +102,45 @@ def _band_from_histogram(pre: DataFrame, bands: DataFrame, segments: int) -> Dat
     )
 
 
+def _revision_values(n0, lo, band, revs, q: float):
+    """Array of the percentile after each revising reading.
+
+    For the i-th revision the multiset is S0 plus the first i revising values;
+    its value at rank k_i lies in ``band`` (S0's ranks lo..hi) merged with
+    those revising values, at position ``k_i - lo``.
+    """
+    r = F.size(revs)
+
+    def value_at(i):
+        n_i = n0 + i
+        k_i = F.least(F.floor(F.lit(float(q)) * n_i.cast("double")), n_i - 1).cast("bigint")
+        merged = F.array_sort(F.concat(band, F.slice(revs.getField("value"), 1, i)))
+        return F.element_at(merged, (k_i - lo + 1).cast("int"))
+
+    return F.when(r > 0, F.transform(F.sequence(F.lit(1), r), value_at)).otherwise(
+        F.array().cast("array<double>")
+    )
+
+
+def _emission_rows(per_window: DataFrame, q: float) -> DataFrame:
+    """Rows (KEY, emission, percentile95) from per-window n0, firing value, band and revisions."""
+    n0 = F.col("_n0")
+    lo = F.coalesce(F.col("_lo"), F.lit(0).cast("bigint"))
+    values = _revision_values(n0, lo, F.col("_band"), F.col("_revs"), q)
+    firing = F.when(n0 > 0, F.array(F.col("_first"))).otherwise(F.array().cast("array<double>"))
+    return per_window.select(
+        *KEY,
+        F.posexplode(F.concat(firing, values)).alias("_pos", "percentile95"),
+    ).select(*KEY, (F.col("_pos") + 1).cast("int").alias("emission"), "percentile95")
+
+
+def _band_bounds(n0, r, q: float):
+    k0 = quantile_position(n0, q)
+    lo = F.when(n0 > 0, F.greatest(k0 - r, F.lit(0)))
+    hi = F.when(n0 > 0, F.least(k0 + r, n0 - 1))
+    return k0, lo, hi
+
+
 def emissions(
     traced: DataFrame,
     final_max_ms: int,
@@ -109,83 +153,78 @@ def emissions(
     The first firing uses the pre-fire readings S0. The i-th revision needs
     the value at rank k_i of S0 plus the first i revising readings; that value
     always lies among the revising readings and the S0 values ranked within
-    r of S0's own rank k0 (r = number of revisions), so each window carries
-    only that band of S0 -- never the whole window -- into the revision step.
+    r of S0's own rank k0 (r = number of revisions), so the revision step
+    only ever sees that band of S0.
+
+    An ordinary window is handled in one aggregation: its sorted pre-fire
+    values and its revising readings in arrival order. A hot window (more
+    than ``hot_window_rows`` readings) never gathers its values: its firing
+    value and band come from a value histogram and the segmented scan.
     """
     q = cfg.quantile
     pairs = fired_only(joined_pairs(traced, cfg), final_max_ms, cfg)
-    pre = pairs.where(F.col("pre_fire")).select(*KEY, "value")
-    late = pairs.where(~F.col("pre_fire"))
-
-    firing = exact_quantiles(pre, KEY, q, segments, hot_window_rows)
-    first_rows = firing.select(
-        *KEY, F.lit(1).alias("emission"), F.col("value").alias("percentile95")
+    upper = window_sizes(traced, cfg)
+    hot = upper.where(F.col("n") > F.lit(int(hot_window_rows))).select(*KEY)
+    has_hot = not hot.isEmpty()
+    ordinary = pairs.join(hot, KEY, "left_anti") if has_hot else pairs
+
+    revision = F.struct("broker_ts", "kafka_partition", "kafka_offset", "value")
+    gathered = ordinary.groupBy(*KEY).agg(
+        F.sort_array(F.collect_list(F.when(F.col("pre_fire"), F.col("value")))).alias("_pre"),
+        F.sort_array(F.collect_list(F.when(~F.col("pre_fire"), revision))).alias("_revs"),
     )
+    n0 = F.size("_pre").cast("bigint")
+    r = F.size("_revs").cast("bigint")
+    k0, lo, hi = _band_bounds(n0, r, q)
+    per_window = gathered.select(
+        *KEY,
+        n0.alias("_n0"),
+        lo.alias("_lo"),
+        F.when(n0 > 0, F.element_at("_pre", (k0 + 1).cast("int"))).alias("_first"),
+        F.when(n0 > 0, F.slice("_pre", (lo + 1).cast("int"), (hi - lo + 1).cast("int")))
+        .otherwise(F.array().cast("array<double>"))
+        .alias("_band"),
+        "_revs",
+    )
+    out = _emission_rows(per_window, q)
+    if has_hot:
+        out = out.unionByName(_hot_emissions(pairs.join(hot, KEY, "left_semi"), q, segments))
+    return with_window_bounds(out, cfg).select(
+        "device_id", "window_start", "window_end", "emission", "percentile95"
+    )
+
 
+def _hot_emissions(pairs: DataFrame, q: float, segments: int) -> DataFrame:
+    """Emissions of hot windows, without gathering any window's values."""
+    pre = pairs.where(F.col("pre_fire")).select(*KEY, "value")
+    late = pairs.where(~F.col("pre_fire"))
+    firing = exact_quantiles(pre, KEY, q, segments, hot_window_rows=0)
     revising = late.groupBy(*KEY).agg(
         F.sort_array(
             F.collect_list(F.struct("broker_ts", "kafka_partition", "kafka_offset", "value"))
         ).alias("_revs")
     )
-    sizes = firing.select(*KEY, F.col("n").alias("_n0"))
-    bands = (
-        revising.join(sizes, KEY, "left")
-        .withColumn("_n0", F.coalesce(F.col("_n0"), F.lit(0).cast("bigint")))
-        .withColumn("_r", F.size("_revs").cast("bigint"))
-        .withColumn("_k0", F.when(F.col("_n0") > 0, quantile_position(F.col("_n0"), q)))
-        .withColumn(
-            "_lo", F.when(F.col("_n0") > 0, F.greatest(F.col("_k0") - F.col("_r"), F.lit(0)))
-        )
-        .withColumn(
-            "_hi",
-            F.when(F.col("_n0") > 0, F.least(F.col("_k0") + F.col("_r"), F.col("_n0") - 1)),
-        )
-    )
-    ordinary = bands.where(F.col("_n0") <= F.lit(int(hot_window_rows))).select(*KEY)
-    ordinary_pre = pre.join(ordinary, KEY, "left_semi")
-    small_band = (
-        ordinary_pre.groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list("value")).alias("_all"))
-        .join(bands.select(*KEY, "_lo", "_hi"), KEY)
-        .select(
-            *KEY,
-            F.slice("_all", (F.col("_lo") + 1).cast("int"), (F.col("_hi") - F.col("_lo") + 1).cast("int")).alias(
-                "_band"
-            ),
-        )
+    windows = firing.select(*KEY, F.col("n").alias("_n0"), F.col("value").alias("_first")).join(
+        revising, KEY, "full_outer"
     )
-    hot_bands = bands.where(F.col("_n0") > F.lit(int(hot_window_rows))).select(*KEY, "_lo", "_hi")
-    if hot_bands.isEmpty():
-        band = small_band
-    else:
-        hot_pre = pre.join(hot_bands.select(*KEY), KEY, "left_semi")
-        band = small_band.unionByName(_band_from_histogram(hot_pre, hot_bands, segments))
-
-    with_band = bands.join(band, KEY, "left").withColumn(
-        "_band", F.coalesce(F.col("_band"), F.array().cast("array<double>"))
-    )
-    base = F.coalesce(F.col("_lo"), F.lit(0).cast("bigint"))
-    n0 = F.col("_n0")
-
-    def value_at(i):
-        n_i = n0 + i
-        k_i = F.least(F.floor(F.lit(float(q)) * n_i.cast("double")), n_i - 1).cast("bigint")
-        merged = F.array_sort(F.concat(F.col("_band"), F.slice(F.col("_revs.value"), 1, i)))
-        return F.element_at(merged, (k_i - base + 1).cast("int"))
-
-    offset = F.when(n0 > 0, F.lit(1)).otherwise(F.lit(0))
-    revision_rows = with_band.select(
+    n0 = F.coalesce(F.col("_n0"), F.lit(0).cast("bigint"))
+    r = F.coalesce(F.size("_revs"), F.lit(0)).cast("bigint")
+    k0, lo, hi = _band_bounds(n0, r, q)
+    bounds = windows.select(
         *KEY,
-        F.posexplode(
-            F.transform(F.sequence(F.lit(1), F.size("_revs")), lambda i: value_at(i))
-        ).alias("_pos", "percentile95"),
-        offset.alias("_offset"),
-    ).select(
-        *KEY,
-        (F.col("_pos") + 1 + F.col("_offset")).cast("int").alias("emission"),
-        "percentile95",
+        n0.alias("_n0"),
+        "_first",
+        F.coalesce(F.col("_revs"), F.array().cast(revising.schema["_revs"].dataType)).alias("_revs"),
+        lo.alias("_lo"),
+        hi.alias("_hi"),
     )
-    out = first_rows.unionByName(revision_rows)
-    return with_window_bounds(out, cfg).select(
-        "device_id", "window_start", "window_end", "emission", "percentile95"
+    with_revs = bounds.where(F.size("_revs") > 0)
+    band = _band_from_histogram(
+        pre.join(with_revs.select(*KEY), KEY, "left_semi"),
+        with_revs.select(*KEY, "_lo", "_hi"),
+        segments,
+    )
+    per_window = bounds.join(band, KEY, "left").withColumn(
+        "_band", F.coalesce(F.col("_band"), F.array().cast("array<double>"))
     )
+    return _emission_rows(per_window, q)
