@@ -12,7 +12,7 @@ so the checks stay in the JVM and inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Reject reasons, in the order the checks are applied.
@@ -40,51 +40,62 @@ def _field_text(parsed: Column, field: str) -> Column:
     return F.try_variant_get(parsed, f"$.{field}", "string")
 
 
-def decode_payload(value: Column) -> Column:
-    """Struct of ``device_id``, ``event_ms``, ``cpu_usage`` and ``reason``.
+def decode_payloads_frame(df: DataFrame, value_col: str = "record_value") -> DataFrame:
+    """Add ``device_id``, ``event_ms``, ``cpu_usage`` and ``reason`` to ``df``.
 
     ``reason`` is null for a valid payload, else the first failing check:
     ``malformed``, ``device``, ``timestamp`` or ``usage``. The typed fields
     are null unless the payload is valid.
+
+    The work is staged in three projections -- parse once, read each field
+    once, then derive -- because conditional expressions would otherwise
+    re-evaluate the parse in every branch.
     """
-    parsed = F.try_parse_json(value)
-    is_object = F.coalesce(parsed.isNotNull() & value.rlike(OBJECT_TEXT), F.lit(False))
-
-    device_kind = _field_kind(parsed, "deviceId")
-    device_ok = F.coalesce(device_kind == F.lit("STRING"), F.lit(False))
-    device = _field_text(parsed, "deviceId")
-
-    ts_kind = _field_kind(parsed, "timestamp")
-    ts_text = _field_text(parsed, "timestamp")
-    event_ms = (
-        F.when(ts_kind == F.lit("BIGINT"), F.try_variant_get(parsed, "$.timestamp", "bigint"))
-        .when(
-            (ts_kind == F.lit("STRING")) & ts_text.rlike(INTEGER_TEXT),
-            ts_text.try_cast("bigint"),
-        )
+    value = F.col(value_col)
+    parsed = df.withColumn("_json", F.try_parse_json(value)).withColumn(
+        "_is_object", F.coalesce(F.col("_json").isNotNull() & value.rlike(OBJECT_TEXT), F.lit(False))
     )
-
-    usage_kind = _field_kind(parsed, "cpuUsage")
-    usage_text = _field_text(parsed, "cpuUsage")
-    usage_is_number = usage_kind.isin(*_NUMERIC_KINDS) | usage_kind.startswith("DECIMAL")
-    usage_is_text = (usage_kind == F.lit("STRING")) & usage_text.rlike(DECIMAL_TEXT)
-    usage = F.when(usage_is_number | usage_is_text, usage_text.try_cast("double"))
+    j = F.col("_json")
+    fields = (
+        parsed.withColumn("_d_kind", _field_kind(j, "deviceId"))
+        .withColumn("_d_text", _field_text(j, "deviceId"))
+        .withColumn("_t_kind", _field_kind(j, "timestamp"))
+        .withColumn("_t_text", _field_text(j, "timestamp"))
+        .withColumn("_u_kind", _field_kind(j, "cpuUsage"))
+        .withColumn("_u_text", _field_text(j, "cpuUsage"))
+        .drop("_json")
+    )
+    t_kind, t_text = F.col("_t_kind"), F.col("_t_text")
+    u_kind, u_text = F.col("_u_kind"), F.col("_u_text")
+    event_ms = F.when(t_kind == F.lit("BIGINT"), t_text.try_cast("bigint")).when(
+        (t_kind == F.lit("STRING")) & t_text.rlike(INTEGER_TEXT), t_text.try_cast("bigint")
+    )
+    usage_is_number = u_kind.isin(*_NUMERIC_KINDS) | u_kind.startswith("DECIMAL")
+    usage_is_text = (u_kind == F.lit("STRING")) & u_text.rlike(DECIMAL_TEXT)
+    usage = F.when(usage_is_number | usage_is_text, u_text.try_cast("double"))
+    typed = fields.withColumn("_event_ms", event_ms).withColumn("_usage", usage)
     usage_ok = F.coalesce(
-        usage.isNotNull() & ~F.isnan(usage) & (F.abs(usage) < F.lit(float("inf"))), F.lit(False)
+        F.col("_usage").isNotNull()
+        & ~F.isnan("_usage")
+        & (F.abs("_usage") < F.lit(float("inf"))),
+        F.lit(False),
     )
-
+    device_ok = F.coalesce(F.col("_d_kind") == F.lit("STRING"), F.lit(False))
     reason = (
-        F.when(~is_object, F.lit(REASON_MALFORMED))
+        F.when(~F.col("_is_object"), F.lit(REASON_MALFORMED))
         .when(~device_ok, F.lit(REASON_DEVICE))
-        .when(event_ms.isNull(), F.lit(REASON_TIMESTAMP))
+        .when(F.col("_event_ms").isNull(), F.lit(REASON_TIMESTAMP))
         .when(~usage_ok, F.lit(REASON_USAGE))
     )
-    valid = reason.isNull()
-    return F.struct(
-        F.when(valid, device).alias("device_id"),
-        F.when(valid, event_ms).alias("event_ms"),
-        F.when(valid, usage).alias("cpu_usage"),
-        reason.alias("reason"),
+    judged = typed.withColumn("reason", reason)
+    valid = F.col("reason").isNull()
+    out = (
+        judged.withColumn("device_id", F.when(valid, F.col("_d_text")))
+        .withColumn("event_ms", F.when(valid, F.col("_event_ms")))
+        .withColumn("cpu_usage", F.when(valid, F.col("_usage")))
+    )
+    return out.drop(
+        "_is_object", "_d_kind", "_d_text", "_t_kind", "_t_text", "_u_kind", "_u_text", "_event_ms", "_usage"
     )
 
 

@@ -125,6 +125,52 @@ def window_sizes(readings: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     )
 
 
+def pane_lists(readings: DataFrame, cfg: JobConfig = DEFAULT, extra_keys=()) -> DataFrame:
+    """Values and count per (device, pane[, extra keys]): device_id, pane_ms, *extra, vals, cnt.
+
+    Gathering per pane before the fan-out to windows moves one row per pane
+    and window instead of one per reading and window.
+    """
+    pane = floor_to(F.col("event_ms"), cfg.pane_ms)
+    return readings.groupBy("device_id", pane.alias("pane_ms"), *extra_keys).agg(
+        F.collect_list("cpu_usage").alias("vals"), F.count(F.lit(1)).alias("cnt")
+    )
+
+
+def pick_from_lists(fanned: DataFrame, groups, q: float) -> DataFrame:
+    """Per group: merge the fanned-out value lists, sort, and take the rank-k value."""
+    merged = fanned.groupBy(*groups).agg(
+        F.array_sort(F.flatten(F.collect_list("vals"))).alias("_values")
+    )
+    return merged.select(
+        *groups,
+        F.size("_values").cast("bigint").alias("n"),
+        _pick_sorted(F.col("_values"), q).alias("value"),
+    )
+
+
+def split_hot(readings: DataFrame, cfg: JobConfig, hot_window_rows: int):
+    """(hot windows or None, readings without big panes) for the pane path.
+
+    A window is hot when all readings of its panes exceed the threshold; a
+    pane over the threshold only occurs inside hot windows, so dropping such
+    panes from the ordinary path loses nothing it needs.
+    """
+    pane = floor_to(F.col("event_ms"), cfg.pane_ms)
+    counts = readings.groupBy("device_id", pane.alias("pane_ms")).agg(
+        F.count(F.lit(1)).alias("readings")
+    )
+    sizes = fan_out_panes(counts, cfg).groupBy("device_id", "window_end_ms").agg(
+        F.sum("readings").alias("n")
+    )
+    hot = sizes.where(F.col("n") > F.lit(int(hot_window_rows))).select("device_id", "window_end_ms")
+    if hot.isEmpty():
+        return None, readings
+    big = counts.where(F.col("readings") > F.lit(int(hot_window_rows))).select("device_id", "pane_ms")
+    keep = readings.withColumn("pane_ms", pane).join(big, ["device_id", "pane_ms"], "left_anti")
+    return hot, keep.drop("pane_ms")
+
+
 def with_window_bounds(df: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     """``window_end_ms`` -> ``window_start`` and ``window_end`` timestamps."""
     return df.withColumn(
@@ -138,20 +184,29 @@ def sliding_exact(
     cfg: JobConfig = DEFAULT,
     q: float | None = None,
     hot_window_rows: int = HOT_WINDOW_ROWS,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Exact quantile per device and sliding window over all given readings.
 
-    Columns: device_id, window_end_ms, n, value, window_start, window_end.
+    Ordinary windows merge per-pane value lists; hot windows go through the
+    histogram and segmented scan. ``only`` (device_id, window_end_ms)
+    restricts the output to those windows. Columns: device_id, window_end_ms,
+    n, value, window_start, window_end.
     """
     q = cfg.quantile if q is None else q
-    picked = exact_quantiles(
-        window_pairs(readings, cfg),
-        ["device_id", "window_end_ms"],
-        q,
-        segments,
-        hot_window_rows,
-        sizes=window_sizes(readings, cfg),
-    )
+    keys = ["device_id", "window_end_ms"]
+    hot, ordinary_readings = split_hot(readings, cfg, hot_window_rows)
+    fanned = fan_out_panes(pane_lists(ordinary_readings, cfg), cfg)
+    if only is not None:
+        fanned = fanned.join(only.select(*keys), keys, "left_semi")
+    if hot is not None:
+        fanned = fanned.join(hot, keys, "left_anti")
+    picked = pick_from_lists(fanned, keys, q)
+    if hot is not None:
+        hot_pairs = window_pairs(readings, cfg).join(hot, keys, "left_semi")
+        if only is not None:
+            hot_pairs = hot_pairs.join(only.select(*keys), keys, "left_semi")
+        picked = picked.unionByName(_hot_quantiles(hot_pairs, keys, q, segments))
     return with_window_bounds(picked, cfg)
 
 

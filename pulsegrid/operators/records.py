@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.encode import reading_json
-from pulsegrid.functions.payloads import decode_payload
+from pulsegrid.functions.payloads import decode_payloads_frame
 from pulsegrid.functions.readings import (
     RECORD_KEY,
     STATUS_VALID,
@@ -54,17 +54,17 @@ def validated_readings(reading_log: DataFrame) -> DataFrame:
 
 def decoded_payloads(payloads: DataFrame) -> DataFrame:
     """Every record once with its decoded fields and reject ``reason`` (null if valid)."""
-    decoded = payloads.withColumn("_decoded", decode_payload(F.col("record_value")))
-    return decoded.select(
+    base = payloads.select("kafka_partition", "kafka_offset", "broker_ts", "record_key", "record_value")
+    return decode_payloads_frame(base).select(
         "kafka_partition",
         "kafka_offset",
         "broker_ts",
         "record_key",
         "record_value",
-        F.col("_decoded.device_id").alias("device_id"),
-        F.col("_decoded.event_ms").alias("event_ms"),
-        F.col("_decoded.cpu_usage").alias("cpu_usage"),
-        F.col("_decoded.reason").alias("reason"),
+        "device_id",
+        "event_ms",
+        "cpu_usage",
+        "reason",
     )
 
 

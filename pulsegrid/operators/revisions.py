@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.config import DEFAULT, JobConfig
-from pulsegrid.functions.windows import first_window_end
+from pulsegrid.functions.windows import first_window_end, floor_to
 from pulsegrid.operators.lateness import first_fired_slot, first_joined_slot, with_lag
 from pulsegrid.operators.percentiles import (
     HOT_WINDOW_ROWS,
     exact_quantiles,
+    pane_lists,
+    pick_from_lists,
     quantile_position,
-    window_sizes,
+    split_hot,
     with_window_bounds,
 )
 from pulsegrid.operators.scan import exclusive_running
@@ -67,6 +69,27 @@ def fired_only(pairs: DataFrame, final_max_ms, cfg: JobConfig = DEFAULT) -> Data
     return pairs.where(F.col("window_end_ms") + F.lit(cfg.fire_delay_ms) <= F.lit(final_max_ms))
 
 
+def _slot_fan_out(panes: DataFrame, lo, hi, cfg: JobConfig) -> DataFrame:
+    """Pane rows -> one row per slot j in [lo, hi], window end ``pane_ms + j * slide``."""
+    slide = F.lit(cfg.slide_ms).cast("bigint")
+    ends = F.sequence(
+        F.col("pane_ms") + lo.cast("bigint") * slide, F.col("pane_ms") + hi.cast("bigint") * slide, slide
+    )
+    return panes.where(lo <= hi).select(*panes.columns, F.explode(ends).alias("window_end_ms"))
+
+
+def _with_slots(traced: DataFrame, cfg: JobConfig) -> DataFrame:
+    lagged = with_lag(traced, cfg)
+    return lagged.withColumn("_first", first_joined_slot(cfg)).withColumn(
+        "_fired_from", first_fired_slot(cfg)
+    )
+
+
+def _hot_split(traced: DataFrame, cfg: JobConfig, hot_window_rows: int):
+    """(hot windows or None, readings of the ordinary path) -- see ``split_hot``."""
+    return split_hot(traced, cfg, hot_window_rows)
+
+
 def final_window_values(
     traced: DataFrame,
     final_max_ms: int,
@@ -76,14 +99,24 @@ def final_window_values(
 ) -> DataFrame:
     """Exact percentile of all joined readings per fired window.
 
-    Columns: device_id, window_end_ms, n, value, window_start, window_end.
+    Readings are gathered per (device, pane, first joined slot) and the lists
+    fan out to the joined windows only. Columns: device_id, window_end_ms, n,
+    value, window_start, window_end.
     """
-    pairs = fired_only(joined_pairs(traced, cfg), final_max_ms, cfg).select(*KEY, "value")
-    # Window sizes over all readings bound the joined sizes from above, and
-    # come cheaply from per-pane counts.
-    picked = exact_quantiles(
-        pairs, KEY, cfg.quantile, segments, hot_window_rows, sizes=window_sizes(traced, cfg)
+    hot, ordinary = _hot_split(traced, cfg, hot_window_rows)
+    slotted = _with_slots(ordinary, cfg)
+    panes = pane_lists(slotted, cfg, extra_keys=["_first"])
+    fanned = fired_only(
+        _slot_fan_out(panes, F.col("_first"), F.lit(cfg.windows_per_event), cfg), final_max_ms, cfg
     )
+    if hot is not None:
+        fanned = fanned.join(hot, KEY, "left_anti")
+    picked = pick_from_lists(fanned, KEY, cfg.quantile)
+    if hot is not None:
+        pairs = fired_only(joined_pairs(traced, cfg), final_max_ms, cfg).select(*KEY, "value")
+        picked = picked.unionByName(
+            exact_quantiles(pairs.join(hot, KEY, "left_semi"), KEY, cfg.quantile, segments, 0)
+        )
     return with_window_bounds(picked, cfg)
 
 
@@ -156,22 +189,43 @@ def emissions(
     r of S0's own rank k0 (r = number of revisions), so the revision step
     only ever sees that band of S0.
 
-    An ordinary window is handled in one aggregation: its sorted pre-fire
-    values and its revising readings in arrival order. A hot window (more
+    An ordinary window gathers its pre-fire values from per-pane lists and
+    its revising readings in arrival order. A hot window (more
     than ``hot_window_rows`` readings) never gathers its values: its firing
     value and band come from a value histogram and the segmented scan.
     """
     q = cfg.quantile
-    pairs = fired_only(joined_pairs(traced, cfg), final_max_ms, cfg)
-    upper = window_sizes(traced, cfg)
-    hot = upper.where(F.col("n") > F.lit(int(hot_window_rows))).select(*KEY)
-    has_hot = not hot.isEmpty()
-    ordinary = pairs.join(hot, KEY, "left_anti") if has_hot else pairs
-
-    revision = F.struct("broker_ts", "kafka_partition", "kafka_offset", "value")
-    gathered = ordinary.groupBy(*KEY).agg(
-        F.sort_array(F.collect_list(F.when(F.col("pre_fire"), F.col("value")))).alias("_pre"),
-        F.sort_array(F.collect_list(F.when(~F.col("pre_fire"), revision))).alias("_revs"),
+    hot, ordinary = _hot_split(traced, cfg, hot_window_rows)
+    slotted = _with_slots(ordinary, cfg)
+    windows = cfg.windows_per_event
+    # pre-fire values: slots from max(first joined, first unfired) to the last
+    pre_from = F.greatest(F.col("_first"), F.col("_fired_from"))
+    pre_panes = pane_lists(slotted.withColumn("_pre_from", pre_from), cfg, extra_keys=["_pre_from"])
+    pre = fired_only(_slot_fan_out(pre_panes, F.col("_pre_from"), F.lit(windows), cfg), final_max_ms, cfg)
+    # revising readings: slots from the first joined to the last already fired
+    late = slotted.where(F.col("_first") < F.col("_fired_from")).select(
+        "device_id",
+        floor_to(F.col("event_ms"), cfg.slide_ms).alias("pane_ms"),
+        F.struct("broker_ts", "kafka_partition", "kafka_offset", F.col("cpu_usage").alias("value")).alias(
+            "_rev"
+        ),
+        "_first",
+        "_fired_from",
+    )
+    revs = fired_only(
+        _slot_fan_out(late, F.col("_first"), F.least(F.col("_fired_from") - 1, F.lit(windows)), cfg),
+        final_max_ms,
+        cfg,
+    )
+    if hot is not None:
+        pre = pre.join(hot, KEY, "left_anti")
+        revs = revs.join(hot, KEY, "left_anti")
+    pre_w = pre.groupBy(*KEY).agg(F.array_sort(F.flatten(F.collect_list("vals"))).alias("_pre"))
+    rev_w = revs.groupBy(*KEY).agg(F.sort_array(F.collect_list("_rev")).alias("_revs"))
+    gathered = pre_w.join(rev_w, KEY, "full_outer").select(
+        *KEY,
+        F.coalesce(F.col("_pre"), F.array().cast("array<double>")).alias("_pre"),
+        F.coalesce(F.col("_revs"), F.array().cast(rev_w.schema["_revs"].dataType)).alias("_revs"),
     )
     n0 = F.size("_pre").cast("bigint")
     r = F.size("_revs").cast("bigint")
@@ -187,7 +241,8 @@ def emissions(
         "_revs",
     )
     out = _emission_rows(per_window, q)
-    if has_hot:
+    if hot is not None:
+        pairs = fired_only(joined_pairs(traced, cfg), final_max_ms, cfg)
         out = out.unionByName(_hot_emissions(pairs.join(hot, KEY, "left_semi"), q, segments))
     return with_window_bounds(out, cfg).select(
         "device_id", "window_start", "window_end", "emission", "percentile95"

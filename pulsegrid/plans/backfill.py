@@ -93,8 +93,8 @@ def reconcile_late(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAUL
     """Windows that lost late readings, with the stored and the recomputed percentile.
 
     The recomputation counts every valid reading of the window whatever its
-    lateness. Only the affected windows are recomputed: the readings are
-    semi-joined to the missed windows before the percentile step.
+    lateness. Only the affected windows are recomputed: per-pane value lists
+    are semi-joined to the missed windows before any window is gathered.
     """
     segments = default_segments(spark)
     trace, top = _traced_with_final(spark, tables_dir, cfg)
@@ -104,12 +104,8 @@ def reconcile_late(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAUL
     stored = backfill_values(spark, tables_dir, cfg, (trace, top)).select(
         "device_id", "window_end", F.col("percentile95").alias("stored_p95")
     )
-    valid = readings(spark, tables_dir)
-    pairs = percentiles.window_pairs(valid, cfg).join(
-        missed.select("device_id", "window_end_ms"), ["device_id", "window_end_ms"], "left_semi"
-    )
-    full = percentiles.exact_quantiles(
-        pairs, ["device_id", "window_end_ms"], cfg.quantile, segments
+    full = percentiles.sliding_exact(
+        trace, segments, cfg, only=missed.select("device_id", "window_end_ms")
     ).select("device_id", "window_end_ms", F.col("value").alias("reconciled_p95"))
     return (
         missed.join(full, ["device_id", "window_end_ms"], "left")
