@@ -34,7 +34,14 @@ from pulsegrid.functions.encode import reading_json
 from pulsegrid.functions.readings import ARRIVAL_ORDER
 from pulsegrid.functions.windows import first_window_end, floor_to
 from pulsegrid.operators import lateness, metrics, records
-from pulsegrid.operators.percentiles import exact_quantiles, with_window_bounds
+from pulsegrid.operators.percentiles import (
+    HOT_WINDOW_ROWS,
+    exact_quantiles,
+    pane_lists,
+    pick_from_lists,
+    split_hot,
+    with_window_bounds,
+)
 from pulsegrid.operators.scan import exclusive_running
 from pulsegrid.plans.serving import write_metric_layouts
 from pulsegrid.session import default_segments, new_work_dir
@@ -66,10 +73,15 @@ def seeded_trace(readings: DataFrame, prior_max, segments: int, cfg: JobConfig)
     return traced.withColumn("watermark_ms", F.col("prior_max_ms") - F.lit(cfg.watermark_offset_ms))
 
 
-def _batch_readings(tables: BatchTables, batch: DataFrame, batch_id: int) -> DataFrame:
-    decoded = records.decoded_payloads(records.distinct_records(batch))
+def _batch_readings(tables: BatchTables, batch: DataFrame, batch_id: int):
+    """Decode one micro-batch, write its rejects; return (decoded, readings).
+
+    The decoded micro-batch is used by several writes, so it is persisted for
+    the duration of the batch; its size is bounded by the trigger.
+    """
+    decoded = records.decoded_payloads(records.distinct_records(batch)).persist()
     tables.write(records.rejected_payloads(decoded), "quarantine", batch_id)
-    return records.accepted_payloads(decoded)
+    return decoded, records.accepted_payloads(decoded)
 
 
 def _dead_letters(tables: BatchTables, classified: DataFrame, batch_id: int) -> None:
@@ -95,12 +107,13 @@ def dead_letter_batches(tables: BatchTables, cfg: JobConfig = DEFAULT):
             return
         last = tables.last_commit()
         prior = None if last is None else last["max_ms"]
-        readings = _batch_readings(tables, batch, batch_id)
+        decoded, readings = _batch_readings(tables, batch, batch_id)
         traced = seeded_trace(readings, prior, default_segments(tables.spark), cfg)
         classified = lateness.classify(traced, cfg)
         _dead_letters(tables, classified, batch_id)
         top = readings.agg(F.max("event_ms").alias("m")).first()["m"]
         new_max = top if prior is None else (prior if top is None else max(prior, top))
+        decoded.unpersist()
         tables.commit(batch_id, max_ms=new_max)
 
     return handle
@@ -148,6 +161,34 @@ def _pairs(state: DataFrame, cfg: JobConfig) -> DataFrame:
     )
 
 
+def _window_values(state: DataFrame, due: DataFrame, segments: int, cfg: JobConfig) -> DataFrame:
+    """Exact percentile of the joined readings of each ``due`` window.
+
+    The state's readings are gathered per (device, pane, first joined slot),
+    fanned out to joined windows and restricted to the due ones; windows over
+    the hot threshold use the histogram path instead.
+    """
+    keys = ["device_id", "window_end_ms"]
+    hot, ordinary = split_hot(state, cfg, HOT_WINDOW_ROWS)
+    panes = pane_lists(ordinary, cfg, extra_keys=["first_slot"])
+    slide = F.lit(cfg.slide_ms).cast("bigint")
+    ends = F.sequence(
+        F.col("pane_ms") + F.col("first_slot").cast("bigint") * slide,
+        F.col("pane_ms") + F.lit(cfg.windows_per_event).cast("bigint") * slide,
+        slide,
+    )
+    fanned = panes.select(*panes.columns, F.explode(ends).alias("window_end_ms")).join(
+        due, keys, "left_semi"
+    )
+    if hot is not None:
+        fanned = fanned.join(hot, keys, "left_anti")
+    values = pick_from_lists(fanned, keys, cfg.quantile)
+    if hot is not None:
+        hot_pairs = _pairs(state, cfg).join(due, keys, "left_semi").join(hot, keys, "left_semi")
+        values = values.unionByName(exact_quantiles(hot_pairs, keys, cfg.quantile, segments, 0))
+    return values
+
+
 def strict_job_batches(tables: BatchTables, cfg: JobConfig = DEFAULT):
     """foreachBatch handler of the strict percentile job."""
     spark = tables.spark
@@ -163,7 +204,7 @@ def strict_job_batches(tables: BatchTables, cfg: JobConfig = DEFAULT):
             if last is None
             else tables.read_batch("state", STATE_SCHEMA, last["batch"])
         )
-        readings = _batch_readings(tables, batch, batch_id)
+        decoded, readings = _batch_readings(tables, batch, batch_id)
         traced = seeded_trace(readings, prior, segments, cfg)
         classified = lateness.classify(traced, cfg).persist()
         _dead_letters(tables, classified, batch_id)
@@ -198,18 +239,18 @@ def strict_job_batches(tables: BatchTables, cfg: JobConfig = DEFAULT):
             )
             .distinct()
         )
-        all_state = state.unionByName(joined_new)
+        all_state = state.unionByName(joined_new).persist()
+        keys = ["device_id", "window_end_ms"]
         pairs = _pairs(all_state, cfg)
         fire = F.col("window_end_ms") + F.lit(cfg.fire_delay_ms)
         if new_max is None:
-            due = pairs.limit(0).select("device_id", "window_end_ms")
+            due = pairs.limit(0).select(*keys)
         else:
             newly = fire <= F.lit(int(new_max))
             if prior is not None:
                 newly = newly & (fire > F.lit(int(prior)))
-            due = pairs.where(newly).select("device_id", "window_end_ms").distinct().unionByName(revised).distinct()
-        emit_pairs = pairs.join(due, ["device_id", "window_end_ms"], "left_semi")
-        values = exact_quantiles(emit_pairs, ["device_id", "window_end_ms"], cfg.quantile, segments)
+            due = pairs.where(newly).select(*keys).unionByName(revised).distinct()
+        values = _window_values(all_state, due, segments, cfg)
         emitted = with_window_bounds(values, cfg).select(
             F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
             "device_id",
@@ -235,6 +276,8 @@ def strict_job_batches(tables: BatchTables, cfg: JobConfig = DEFAULT):
             f"{tables.path('by_window_end')}/batch={batch_id}",
         )
         classified.unpersist()
+        all_state.unpersist()
+        decoded.unpersist()
         tables.commit(batch_id, max_ms=new_max)
 
     return handle

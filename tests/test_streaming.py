@@ -131,3 +131,17 @@ def test_dead_letter_stream_matches_batch_classes(spark, data_root, scratch):
     whole = percentile_job.dead_letter_stream(spark, tables_dir)
     cols = ["kafka_partition", "kafka_offset", "device_id", "event_ms", "cpu_usage"]
     assert normalized(spark_rows(got.select(*cols)), cols) == normalized(spark_rows(whole.select(*cols)), cols)
+
+
+def test_strict_job_equals_replay_sql(spark, data_root):
+    from importlib import resources
+
+    from compare import duckdb_rows
+
+    tables_dir = f"{data_root}/sf0.01"
+    sql = (resources.files("pulsegrid.streaming") / "sql" / "stream_job_window_values.sql").read_text()
+    got = percentile_job.cpu_p95_stream_job(spark, tables_dir)
+    cols = ["device_id", "window_start", "window_end", "percentile95"]
+    assert got.where("last_updated IS NULL").count() == 0
+    want = normalized(duckdb_rows(tables_dir, sql), cols)
+    assert normalized(spark_rows(got.select(*cols)), cols) == want
