@@ -140,7 +140,7 @@ def pane_lists(readings: DataFrame, cfg: JobConfig = DEFAULT, extra_keys=()) ->
 def pick_from_lists(fanned: DataFrame, groups, q: float) -> DataFrame:
     """Per group: merge the fanned-out value lists, sort, and take the rank-k value."""
     merged = fanned.groupBy(*groups).agg(
-        F.array_sort(F.flatten(F.collect_list("vals"))).alias("_values")
+        F.sort_array(F.flatten(F.collect_list("vals"))).alias("_values")
     )
     return merged.select(
         *groups,

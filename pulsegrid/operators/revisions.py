@@ -147,7 +147,7 @@ def _revision_values(n0, lo, band, revs, q: float):
     def value_at(i):
         n_i = n0 + i
         k_i = F.least(F.floor(F.lit(float(q)) * n_i.cast("double")), n_i - 1).cast("bigint")
-        merged = F.array_sort(F.concat(band, F.slice(revs.getField("value"), 1, i)))
+        merged = F.sort_array(F.concat(band, F.slice(revs.getField("value"), 1, i)))
         return F.element_at(merged, (k_i - lo + 1).cast("int"))
 
     return F.when(r > 0, F.transform(F.sequence(F.lit(1), r), value_at)).otherwise(
@@ -220,7 +220,7 @@ def emissions(
     if hot is not None:
         pre = pre.join(hot, KEY, "left_anti")
         revs = revs.join(hot, KEY, "left_anti")
-    pre_w = pre.groupBy(*KEY).agg(F.array_sort(F.flatten(F.collect_list("vals"))).alias("_pre"))
+    pre_w = pre.groupBy(*KEY).agg(F.sort_array(F.flatten(F.collect_list("vals"))).alias("_pre"))
     rev_w = revs.groupBy(*KEY).agg(F.sort_array(F.collect_list("_rev")).alias("_revs"))
     gathered = pre_w.join(rev_w, KEY, "full_outer").select(
         *KEY,

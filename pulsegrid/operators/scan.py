@@ -6,16 +6,19 @@ one key or one time range holds a large share of the data. The scan here
 splits the ordered rows into balanced range segments instead:
 
 1. ``repartitionByRange`` on (group, order) cuts the rows into ``segments``
-   contiguous ranges of about equal size, however skewed the keys are;
-2. a window per (segment, group) computes the running value inside each
-   piece;
+   contiguous ranges of about equal size, however skewed the keys are, and
+   each segment is sorted in place;
+2. a vectorised pass over each sorted segment (``mapInPandas``, Arrow
+   batches) computes the running value inside each (segment, group) piece;
 3. per-(segment, group) totals give a carry for the pieces of a group that
    continue a group started in an earlier segment. Only the first group of
    a segment can continue one, so the carry table has at most ``segments``
    rows and is safe to broadcast.
 
 The segmented rows are written once to the session's checkpoint folder
-(``spark.checkpoint.dir``), which also cuts the lineage of long replays.
+(``spark.checkpoint.dir``): range boundaries come from a sample, so a
+recomputation could cut the rows differently, and every later use must see
+the same segments. This also cuts the lineage of long replays.
 
 The order must be total (unique) within a group for the result to be
 deterministic.
@@ -25,9 +28,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _SEG = "_scan_seg"
 _TOT = "_scan_tot"
@@ -53,6 +59,54 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _segment_runner(groups: list[str], value_col: str, how: str, out_col: str):
+    """Per-partition function: exclusive running value within each group.
+
+    Rows arrive sorted by (group, order). The running value of the last
+    group is carried from one Arrow batch to the next.
+    """
+
+    def run(batches):
+        last_key = None
+        last_running = None
+        for pdf in batches:
+            if pdf.empty:
+                pdf[out_col] = pd.Series(dtype="Int64")
+                yield pdf
+                continue
+            values = pdf[value_col].astype("int64")
+            if groups:
+                keys = pdf[groups]
+                starts = keys.ne(keys.shift()).any(axis=1).to_numpy()
+                first_key = tuple(keys.iloc[0])
+                end_key = tuple(keys.iloc[-1])
+            else:
+                starts = np.zeros(len(pdf), dtype=bool)
+                first_key = end_key = ()
+            starts[0] = True
+            gid = np.cumsum(starts)
+            if how == "sum":
+                running = values.groupby(gid).cumsum().astype("float64")
+                before = running - values
+            else:
+                running = values.groupby(gid).cummax().astype("float64")
+                before = running.groupby(gid).shift(1)
+            if last_key is not None and first_key == last_key:
+                head = gid == 1
+                if how == "sum":
+                    before[head] = before[head] + last_running
+                    running[head] = running[head] + last_running
+                else:
+                    before[head] = np.fmax(before[head], last_running)
+                    running[head] = np.fmax(running[head], last_running)
+            last_key = end_key
+            last_running = float(running.iloc[-1])
+            pdf[out_col] = before.round().astype("Int64")
+            yield pdf
+
+    return run
+
+
 def exclusive_running(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -68,30 +122,27 @@ def exclusive_running(
 
     ``how`` is ``"max"`` (null when nothing precedes) or ``"sum"`` (0 when
     nothing precedes). With ``total_col`` the group's overall aggregate is
-    added too. Group columns must not be null.
+    added too. Group columns must not be null; ``value_col`` must be an
+    integral column without nulls, with running values below 2**53.
     """
     if how not in ("max", "sum"):
         raise ValueError("how must be 'max' or 'sum'")
     agg = F.max if how == "max" else F.sum
     groups = list(group_cols)
     order = [_col(c) for c in order_cols]
+    keys = [F.col(g) for g in groups] + order
 
-    # Range boundaries come from a sample, so a recomputation could cut the
-    # rows differently; the segmented rows are checkpointed once so that the
-    # running values and the carries see the same segments.
-    ranged = _materialize(
-        df.repartitionByRange(max(1, int(segments)), *[F.col(g) for g in groups], *order)
+    ranged = (
+        df.repartitionByRange(max(1, int(segments)), *keys)
+        .sortWithinPartitions(*keys)
         .withColumn(_SEG, F.spark_partition_id())
     )
-
-    local_window = (
-        Window.partitionBy(_SEG, *groups)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, -1)
+    schema = T.StructType([*ranged.schema.fields, T.StructField(out_col, T.LongType(), True)])
+    local = _materialize(
+        ranged.mapInPandas(_segment_runner(groups, value_col, how, out_col), schema)
     )
-    local = ranged.withColumn(out_col, agg(value_col).over(local_window))
 
-    seg_totals = ranged.groupBy(_SEG, *groups).agg(agg(value_col).alias(_TOT))
+    seg_totals = local.groupBy(_SEG, *groups).agg(agg(value_col).alias(_TOT))
     carry_window = (
         Window.partitionBy(*groups).orderBy(_SEG) if groups else Window.orderBy(_SEG)
     ).rowsBetween(Window.unboundedPreceding, -1)
@@ -104,10 +155,8 @@ def exclusive_running(
     if how == "max":
         combined = F.greatest(F.col(out_col), F.col(_CARRY))
     else:
-        combined = F.coalesce(F.col(out_col), F.lit(0)) + F.coalesce(
-            F.col(_CARRY), F.lit(0)
-        )
-    out = out.withColumn(out_col, combined).drop(_CARRY)
+        combined = F.coalesce(F.col(out_col), F.lit(0)) + F.coalesce(F.col(_CARRY), F.lit(0))
+    out = out.withColumn(out_col, combined.cast("bigint")).drop(_CARRY)
 
     if total_col is not None:
         totals = seg_totals.groupBy(*groups).agg(agg(_TOT).alias(total_col))

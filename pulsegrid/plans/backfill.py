@@ -11,7 +11,7 @@ from pulsegrid.operators.records import encode_readings, validated_readings
 from pulsegrid.plans.common import final_max_ms, readings, resolved_metrics
 from pulsegrid.plans.ingest import dedupe_dead_letters
 from pulsegrid.plans.serving import write_metric_layouts
-from pulsegrid.session import default_segments
+from pulsegrid.session import default_segments, write_clock
 from pulsegrid.sources import tables
 from pulsegrid.sources.topics import write_records_folder
 
@@ -39,7 +39,9 @@ def backfill_values(
     )
 
 
-def cpu_p95_backfill(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+def cpu_p95_backfill(
+    spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAULT, clock=None
+) -> DataFrame:
     """The windowed 95th percentile job run as a batch over the archive with the stream's lateness rules.
 
     A reading joins only the windows that were still open when it arrived;
@@ -48,11 +50,13 @@ def cpu_p95_backfill(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFA
     last emission in the stream.
     """
     return backfill_values(spark, tables_dir, cfg).withColumn(
-        "last_updated", F.current_timestamp()
+        "last_updated", write_clock(clock)
     ).select(*METRIC_COLUMNS)
 
 
-def run_backfill(spark: SparkSession, tables_dir: str, out_dir: str, cfg: JobConfig = DEFAULT) -> dict:
+def run_backfill(
+    spark: SparkSession, tables_dir: str, out_dir: str, cfg: JobConfig = DEFAULT, clock=None
+) -> dict:
     """Run the backfill and write all of its outputs below ``out_dir``.
 
     Writes the by-device and by-window-end metric layouts, the dead letters
@@ -60,7 +64,7 @@ def run_backfill(spark: SparkSession, tables_dir: str, out_dir: str, cfg: JobCon
     make a rerun give the same rows.
     """
     out = out_dir.rstrip("/")
-    metrics_df = cpu_p95_backfill(spark, tables_dir, cfg)
+    metrics_df = cpu_p95_backfill(spark, tables_dir, cfg, clock)
     write_metric_layouts(metrics_df, f"{out}/metrics_by_device", f"{out}/metrics_by_window_end")
     trace, _ = _traced_with_final(spark, tables_dir, cfg)
     late = lateness.classify(trace, cfg).where(F.col("class") == lateness.TOO_LATE)
@@ -115,7 +119,12 @@ def reconcile_late(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAUL
 
 
 def apply_reconciliation(
-    spark: SparkSession, tables_dir: str, metric_table: DataFrame, out_dir: str, cfg: JobConfig = DEFAULT
+    spark: SparkSession,
+    tables_dir: str,
+    metric_table: DataFrame,
+    out_dir: str,
+    cfg: JobConfig = DEFAULT,
+    clock=None,
 ) -> None:
     """Upsert reconciled percentiles over ``metric_table`` and rewrite both layouts."""
     fixes = reconcile_late(spark, tables_dir, cfg).select(
@@ -123,7 +132,7 @@ def apply_reconciliation(
         "window_start",
         "window_end",
         F.col("reconciled_p95").alias("percentile95"),
-        F.current_timestamp().alias("last_updated"),
+        write_clock(clock).alias("last_updated"),
     )
     kept = metric_table.join(fixes.select("device_id", "window_end"), ["device_id", "window_end"], "left_anti")
     merged = kept.select(*METRIC_COLUMNS).unionByName(fixes.select(*METRIC_COLUMNS))

@@ -50,4 +50,5 @@ BATCH_JOBS = {
     "fired_windows": windows.fired_windows,
     "latest_fired_top_devices": windows.latest_fired_top_devices,
     "top_devices_every_window": windows.top_devices_every_window,
+    "window_coverage": windows.window_coverage,
 }

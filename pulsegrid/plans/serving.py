@@ -25,26 +25,30 @@ def metric_upsert_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_metric_layouts(resolved: DataFrame, by_device_path: str, by_window_path: str) -> None:
     """Write the two stored layouts of the metric table.
 
-    By device: rows clustered by device, newest window first, so a device
-    lookup reads few row groups. By window end: partitioned by the window's
-    UTC date and sorted by window end then device descending, so the latest
-    window is one partition. Both are full rewrites of the same rows, which
-    makes re-applying a batch a no-op.
+    By device: rows range-partitioned and sorted by device, newest window
+    first, so a device lookup reads few row groups. By window end:
+    partitioned into folders by the window's UTC date, each file sorted by
+    window end then device descending, so the latest window lies in one
+    folder. Range partitioning on the whole sort key keeps files balanced
+    even when one device or one day holds most rows. Both are full rewrites
+    of the same rows, which makes re-applying a batch a no-op.
     """
     cols = list(metrics.METRIC_COLUMNS)
+    by_device = [F.col("device_id"), F.col("window_end").desc()]
     (
         resolved.select(*cols)
-        .repartitionByRange(F.col("device_id"))
-        .sortWithinPartitions(F.col("device_id"), F.col("window_end").desc())
+        .repartitionByRange(*by_device)
+        .sortWithinPartitions(*by_device)
         .write.mode("overwrite")
         .parquet(by_device_path)
     )
     utc_day = F.to_date(F.to_utc_timestamp(F.col("window_end"), F.current_timezone()))
+    by_window = [F.col("window_end").desc(), F.col("device_id").desc()]
     (
         resolved.select(*cols)
         .withColumn("window_date", utc_day)
-        .repartition("window_date")
-        .sortWithinPartitions(F.col("window_end").desc(), F.col("device_id").desc())
+        .repartitionByRange(*by_window)
+        .sortWithinPartitions(*by_window)
         .write.mode("overwrite")
         .partitionBy("window_date")
         .parquet(by_window_path)

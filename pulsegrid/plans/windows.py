@@ -104,3 +104,29 @@ def top_devices_every_window(
         .where(F.col("rank") <= F.lit(n))
         .select("window_end", F.col("rank").cast("int").alias("rank"), "device_id", "percentile95")
     )
+
+
+def window_coverage(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Per device and sliding window: readings, minutes holding a reading, and their share.
+
+    A percentile over a window with few readings, or with readings bunched
+    in a few minutes, says little; this tells an idle or bursty device from
+    a steady one before its percentile is trusted. Counted per pane first,
+    then fanned out to the windows, so no reading is copied 30 times.
+    """
+    pane = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(cfg.pane_ms))
+    panes = readings(spark, tables_dir).groupBy("device_id", pane.alias("pane_ms")).agg(
+        F.count(F.lit(1)).alias("readings")
+    )
+    per_window = (
+        percentiles.fan_out_panes(panes, cfg)
+        .groupBy("device_id", "window_end_ms")
+        .agg(F.sum("readings").alias("readings"), F.count(F.lit(1)).alias("minutes_with_data"))
+    )
+    panes_per_window = cfg.window_ms // cfg.pane_ms
+    return percentiles.with_window_bounds(per_window, cfg).select(
+        *METRIC_KEY,
+        "readings",
+        F.col("minutes_with_data").cast("int").alias("minutes_with_data"),
+        (F.col("minutes_with_data") / F.lit(panes_per_window)).alias("coverage"),
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -36,3 +37,14 @@ def default_segments(spark: SparkSession) -> int:
         return max(1, int(value))
     except ValueError:
         return 200
+
+
+def write_clock(clock=None):
+    """The processing-time stamp put on written metric rows.
+
+    ``None`` means the wall clock at execution (``current_timestamp()``);
+    tests pass a fixed timestamp so written rows are reproducible.
+    """
+    if clock is None:
+        return F.current_timestamp()
+    return F.lit(clock).cast("timestamp")

@@ -36,7 +36,7 @@ def ingest_batches(tables: BatchTables):
     """foreachBatch handler: decode one micro-batch into events and quarantine."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if tables.committed(batch_id):
+        if batch.isEmpty() or tables.committed(batch_id):
             return
         decoded = records.decoded_payloads(records.distinct_records(batch)).persist()
         tables.write(records.accepted_payloads(decoded), "events", batch_id)

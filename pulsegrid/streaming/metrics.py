@@ -46,7 +46,7 @@ def _folding_handler(tables: BatchTables, fold, outputs):
     """Generic handler: state' = fold(state, batch partials); write state and outputs; commit."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if tables.committed(batch_id):
+        if batch.isEmpty() or tables.committed(batch_id):
             return
         state = _previous_state(tables)
         partial = metrics.upsert_partials(batch)

@@ -44,7 +44,7 @@ from pulsegrid.operators.percentiles import (
 )
 from pulsegrid.operators.scan import exclusive_running
 from pulsegrid.plans.serving import write_metric_layouts
-from pulsegrid.session import default_segments, new_work_dir
+from pulsegrid.session import default_segments, new_work_dir, write_clock
 from pulsegrid.streaming.ingest import distinct_stream_records
 from pulsegrid.streaming.metrics import METRIC_SCHEMA
 from pulsegrid.streaming.runner import BatchTables, run_until_drained, table_stream
@@ -103,7 +103,7 @@ def dead_letter_batches(tables: BatchTables, cfg: JobConfig = DEFAULT):
     """foreachBatch handler that routes too-late readings to the dead-letter output."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if tables.committed(batch_id):
+        if batch.isEmpty() or tables.committed(batch_id):
             return
         last = tables.last_commit()
         prior = None if last is None else last["max_ms"]
@@ -189,12 +189,12 @@ def _window_values(state: DataFrame, due: DataFrame, segments: int, cfg: JobConf
     return values
 
 
-def strict_job_batches(tables: BatchTables, cfg: JobConfig = DEFAULT):
+def strict_job_batches(tables: BatchTables, cfg: JobConfig = DEFAULT, clock=None):
     """foreachBatch handler of the strict percentile job."""
     spark = tables.spark
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if tables.committed(batch_id):
+        if batch.isEmpty() or tables.committed(batch_id):
             return
         segments = default_segments(spark)
         last = tables.last_commit()
@@ -257,7 +257,7 @@ def strict_job_batches(tables: BatchTables, cfg: JobConfig = DEFAULT):
             "window_start",
             "window_end",
             F.col("value").alias("percentile95"),
-            F.current_timestamp().alias("last_updated"),
+            write_clock(clock).alias("last_updated"),
         )
         tables.write(emitted, "metric_log", batch_id)
 
@@ -284,12 +284,14 @@ def strict_job_batches(tables: BatchTables, cfg: JobConfig = DEFAULT):
 
 
 def run_strict_job(
-    spark: SparkSession, source: DataFrame, work_dir: str, cfg: JobConfig = DEFAULT
+    spark: SparkSession, source: DataFrame, work_dir: str, cfg: JobConfig = DEFAULT, clock=None
 ) -> BatchTables:
     """Run the strict job from ``source`` (payload-log shape) until drained."""
     tables = BatchTables(spark, work_dir)
     run_until_drained(
-        distinct_stream_records(source), strict_job_batches(tables, cfg), tables.path("_checkpoint")
+        distinct_stream_records(source),
+        strict_job_batches(tables, cfg, clock),
+        tables.path("_checkpoint"),
     )
     return tables
 
@@ -331,13 +333,15 @@ def native_windows(decoded_stream: DataFrame, cfg: JobConfig = DEFAULT) -> DataF
     )
 
 
-def run_native_job(spark: SparkSession, source: DataFrame, work_dir: str, cfg: JobConfig = DEFAULT) -> BatchTables:
+def run_native_job(
+    spark: SparkSession, source: DataFrame, work_dir: str, cfg: JobConfig = DEFAULT, clock=None
+) -> BatchTables:
     """Native mode: engine watermark, update output folded into the metric revision log."""
     tables = BatchTables(spark, work_dir)
     windows = native_windows(records.decoded_payloads(source), cfg)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if tables.committed(batch_id):
+        if batch.isEmpty() or tables.committed(batch_id):
             return
         rows = batch.select(
             F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
@@ -345,7 +349,7 @@ def run_native_job(spark: SparkSession, source: DataFrame, work_dir: str, cfg: J
             "window_start",
             "window_end",
             "percentile95",
-            F.current_timestamp().alias("last_updated"),
+            write_clock(clock).alias("last_updated"),
         )
         tables.write(rows, "metric_log", batch_id)
         tables.commit(batch_id)

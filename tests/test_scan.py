@@ -57,3 +57,17 @@ def test_global_rank_and_large_top_n(spark):
         m.LOCAL_TOP_N = old
     small = top_n(df, 300, [df.v.desc(), df.o.desc()], 4).collect()
     assert sorted((r["rank"], r["o"]) for r in big) == sorted((r["rank"], r["o"]) for r in small)
+
+
+def test_carry_across_arrow_batches(spark):
+    pdf, df = frame(spark, n=3000, seed=3)
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        for how, groups in (("sum", ["g"]), ("max", ["g"]), ("max", [])):
+            out = exclusive_running(df, groups, ["o"], "v", how, 3, "before")
+            got = {r["o"]: r["before"] for r in out.collect()}
+            for k, v in brute(pdf, how, bool(groups)).items():
+                assert (got[k] is None) if pd.isna(v) else got[k] == v
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)

@@ -145,3 +145,33 @@ def test_strict_job_equals_replay_sql(spark, data_root):
     assert got.where("last_updated IS NULL").count() == 0
     want = normalized(duckdb_rows(tables_dir, sql), cols)
     assert normalized(spark_rows(got.select(*cols)), cols) == want
+
+
+def test_native_watermark_single_batch_within_band(spark, data_root, scratch):
+    """With the whole input in one micro-batch nothing is late to the engine,
+    so each window's value must lie within the approximate rank band of all
+    its decoded records (re-delivered copies included: native mode counts them)."""
+    import numpy as np
+
+    tables_dir = f"{data_root}/sf0.001"
+    clock = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    tables = percentile_job.run_native_job(
+        spark, table_stream(spark, tables_dir, "payload_log"), f"{scratch}/w", clock=clock
+    )
+    got = tables.read("metric_log", percentile_job.LOG_SCHEMA).collect()
+    assert got and all(r["last_updated"] == clock.replace(tzinfo=None) for r in got)
+    from pulsegrid.operators import records
+    from pulsegrid.sources import tables as sources
+
+    raw = records.decoded_payloads(sources.payload_log(spark, tables_dir))
+    readings = records.accepted_payloads(raw).collect()
+    by_device = {}
+    for r in readings:
+        by_device.setdefault(r["device_id"], []).append((r["event_ms"], r["cpu_usage"]))
+    for r in got:
+        end = int(r["window_end"].timestamp() * 1000)
+        vals = sorted(v for t, v in by_device[r["device_id"]] if end - 1_800_000 <= t < end)
+        n = len(vals)
+        lo = vals[max(0, int(np.floor(0.94 * n)))]
+        hi = vals[min(n - 1, int(np.ceil(0.96 * n)))]
+        assert lo <= r["percentile95"] <= hi
