@@ -3,7 +3,7 @@
     python -m pulsegrid JOB TABLES_DIR OUT_DIR
 
 TABLES_DIR holds the tables as <name>.parquet; the job's rows are written to
-OUT_DIR. Set spark.checkpoint.dir (for example with spark-submit --conf) to a
+OUT_DIR, which must not exist yet. Set spark.checkpoint.dir (for example with spark-submit --conf) to a
 folder every executor can reach.
 """
 
@@ -25,7 +25,7 @@ def main(argv: list[str]) -> int:
         return 2
     name, tables_dir, out_dir = argv
     spark = SparkSession.builder.appName(f"pulsegrid-{name}").getOrCreate()
-    jobs[name](spark, tables_dir).write.mode("overwrite").parquet(out_dir)
+    jobs[name](spark, tables_dir).write.mode("errorifexists").parquet(out_dir)
     return 0
 
 

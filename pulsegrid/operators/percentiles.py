@@ -149,15 +149,24 @@ def pick_from_lists(fanned: DataFrame, groups, q: float) -> DataFrame:
     )
 
 
-def split_hot(readings: DataFrame, cfg: JobConfig, hot_window_rows: int):
+def split_hot(
+    readings: DataFrame,
+    cfg: JobConfig,
+    hot_window_rows: int,
+    bound: DataFrame | None = None,
+):
     """(hot windows or None, readings without big panes) for the pane path.
 
     A window is hot when all readings of its panes exceed the threshold; a
     pane over the threshold only occurs inside hot windows, so dropping such
-    panes from the ordinary path loses nothing it needs.
+    panes from the ordinary path loses nothing it needs. Counts may come from
+    ``bound`` -- any superset of the readings, such as the valid rows before
+    de-duplication -- which only ever marks more windows hot (still exact,
+    just slower) and spares a pass through the de-duplicating shuffle.
     """
     pane = floor_to(F.col("event_ms"), cfg.pane_ms)
-    counts = readings.groupBy("device_id", pane.alias("pane_ms")).agg(
+    source = readings if bound is None else bound
+    counts = source.groupBy("device_id", pane.alias("pane_ms")).agg(
         F.count(F.lit(1)).alias("readings")
     )
     sizes = fan_out_panes(counts, cfg).groupBy("device_id", "window_end_ms").agg(
@@ -185,17 +194,19 @@ def sliding_exact(
     q: float | None = None,
     hot_window_rows: int = HOT_WINDOW_ROWS,
     only: DataFrame | None = None,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """Exact quantile per device and sliding window over all given readings.
 
     Ordinary windows merge per-pane value lists; hot windows go through the
     histogram and segmented scan. ``only`` (device_id, window_end_ms)
-    restricts the output to those windows. Columns: device_id, window_end_ms,
-    n, value, window_start, window_end.
+    restricts the output to those windows; ``bound`` is a superset of the
+    readings for the hot-window test (see :func:`split_hot`). Columns:
+    device_id, window_end_ms, n, value, window_start, window_end.
     """
     q = cfg.quantile if q is None else q
     keys = ["device_id", "window_end_ms"]
-    hot, ordinary_readings = split_hot(readings, cfg, hot_window_rows)
+    hot, ordinary_readings = split_hot(readings, cfg, hot_window_rows, bound)
     fanned = fan_out_panes(pane_lists(ordinary_readings, cfg), cfg)
     if only is not None:
         fanned = fanned.join(only.select(*keys), keys, "left_semi")

@@ -85,9 +85,9 @@ def _with_slots(traced: DataFrame, cfg: JobConfig) -> DataFrame:
     )
 
 
-def _hot_split(traced: DataFrame, cfg: JobConfig, hot_window_rows: int):
+def _hot_split(traced: DataFrame, cfg: JobConfig, hot_window_rows: int, bound=None):
     """(hot windows or None, readings of the ordinary path) -- see ``split_hot``."""
-    return split_hot(traced, cfg, hot_window_rows)
+    return split_hot(traced, cfg, hot_window_rows, bound)
 
 
 def final_window_values(
@@ -96,6 +96,7 @@ def final_window_values(
     segments: int,
     cfg: JobConfig = DEFAULT,
     hot_window_rows: int = HOT_WINDOW_ROWS,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """Exact percentile of all joined readings per fired window.
 
@@ -103,7 +104,7 @@ def final_window_values(
     fan out to the joined windows only. Columns: device_id, window_end_ms, n,
     value, window_start, window_end.
     """
-    hot, ordinary = _hot_split(traced, cfg, hot_window_rows)
+    hot, ordinary = _hot_split(traced, cfg, hot_window_rows, bound)
     slotted = _with_slots(ordinary, cfg)
     panes = pane_lists(slotted, cfg, extra_keys=["_first"])
     fanned = fired_only(
@@ -180,6 +181,7 @@ def emissions(
     segments: int,
     cfg: JobConfig = DEFAULT,
     hot_window_rows: int = HOT_WINDOW_ROWS,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """Every emission of every fired window, numbered in arrival order.
 
@@ -195,7 +197,7 @@ def emissions(
     value and band come from a value histogram and the segmented scan.
     """
     q = cfg.quantile
-    hot, ordinary = _hot_split(traced, cfg, hot_window_rows)
+    hot, ordinary = _hot_split(traced, cfg, hot_window_rows, bound)
     slotted = _with_slots(ordinary, cfg)
     windows = cfg.windows_per_event
     # pre-fire values: slots from max(first joined, first unfired) to the last

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulsegrid.config import DEFAULT, JobConfig
 from pulsegrid.operators import lateness, metrics, percentiles, revisions
 from pulsegrid.operators.records import encode_readings, validated_readings
-from pulsegrid.plans.common import final_max_ms, readings, resolved_metrics
+from pulsegrid.plans.common import final_max_ms, raw_valid, readings, resolved_metrics
 from pulsegrid.plans.ingest import dedupe_dead_letters
 from pulsegrid.plans.serving import write_metric_layouts
 from pulsegrid.session import default_segments, write_clock
@@ -19,9 +19,9 @@ METRIC_COLUMNS = list(metrics.METRIC_COLUMNS)
 
 
 def _traced_with_final(spark: SparkSession, tables_dir: str, cfg: JobConfig):
-    valid = readings(spark, tables_dir)
-    top = final_max_ms(valid)
-    return lateness.arrival_trace(valid, default_segments(spark), cfg), top
+    """The arrival trace and the greatest valid event time (read without a shuffle)."""
+    top = final_max_ms(raw_valid(spark, tables_dir))
+    return lateness.arrival_trace(readings(spark, tables_dir), default_segments(spark), cfg), top
 
 
 def backfill_values(
@@ -33,7 +33,9 @@ def backfill_values(
         return spark.createDataFrame(
             [], "device_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, percentile95 DOUBLE"
         )
-    values = revisions.final_window_values(trace, int(top), default_segments(spark), cfg)
+    values = revisions.final_window_values(
+        trace, int(top), default_segments(spark), cfg, bound=raw_valid(spark, tables_dir)
+    )
     return values.select(
         "device_id", "window_start", "window_end", F.col("value").alias("percentile95")
     )
@@ -60,19 +62,19 @@ def run_backfill(
     """Run the backfill and write all of its outputs below ``out_dir``.
 
     Writes the by-device and by-window-end metric layouts, the dead letters
-    (keyless JSON records) and the quarantined invalid readings. Overwrites
-    make a rerun give the same rows.
+    (keyless JSON records) and the quarantined invalid readings into new
+    folders; a rerun over the same tables writes the same rows elsewhere.
     """
     out = out_dir.rstrip("/")
     metrics_df = cpu_p95_backfill(spark, tables_dir, cfg, clock)
     write_metric_layouts(metrics_df, f"{out}/metrics_by_device", f"{out}/metrics_by_window_end")
     trace, _ = _traced_with_final(spark, tables_dir, cfg)
     late = lateness.classify(trace, cfg).where(F.col("class") == lateness.TOO_LATE)
-    write_records_folder(encode_readings(late, keyed=False), f"{out}/dead_letters", mode="overwrite")
+    write_records_folder(encode_readings(late, keyed=False), f"{out}/dead_letters", mode="errorifexists")
     invalid = validated_readings(tables.reading_log(spark, tables_dir)).where(
         F.col("status") != F.lit("valid")
     )
-    invalid.write.mode("overwrite").parquet(f"{out}/quarantine")
+    invalid.write.mode("errorifexists").parquet(f"{out}/quarantine")
     return {
         "metrics_by_device": f"{out}/metrics_by_device",
         "metrics_by_window_end": f"{out}/metrics_by_window_end",
@@ -90,7 +92,9 @@ def window_revisions(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFA
             "device_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
             "emission INT, percentile95 DOUBLE",
         )
-    return revisions.emissions(trace, int(top), default_segments(spark), cfg)
+    return revisions.emissions(
+        trace, int(top), default_segments(spark), cfg, bound=raw_valid(spark, tables_dir)
+    )
 
 
 def reconcile_late(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -109,7 +113,11 @@ def reconcile_late(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAUL
         "device_id", "window_end", F.col("percentile95").alias("stored_p95")
     )
     full = percentiles.sliding_exact(
-        trace, segments, cfg, only=missed.select("device_id", "window_end_ms")
+        trace,
+        segments,
+        cfg,
+        only=missed.select("device_id", "window_end_ms"),
+        bound=raw_valid(spark, tables_dir),
     ).select("device_id", "window_end_ms", F.col("value").alias("reconciled_p95"))
     return (
         missed.join(full, ["device_id", "window_end_ms"], "left")
@@ -126,7 +134,7 @@ def apply_reconciliation(
     cfg: JobConfig = DEFAULT,
     clock=None,
 ) -> None:
-    """Upsert reconciled percentiles over ``metric_table`` and rewrite both layouts."""
+    """Upsert reconciled percentiles over ``metric_table``; write both layouts into new folders."""
     fixes = reconcile_late(spark, tables_dir, cfg).select(
         "device_id",
         "window_start",

@@ -22,7 +22,9 @@ def metric_upsert_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolved_metrics(spark, tables_dir)
 
 
-def write_metric_layouts(resolved: DataFrame, by_device_path: str, by_window_path: str) -> None:
+def write_metric_layouts(
+    resolved: DataFrame, by_device_path: str, by_window_path: str, mode: str = "errorifexists"
+) -> None:
     """Write the two stored layouts of the metric table.
 
     By device: rows range-partitioned and sorted by device, newest window
@@ -30,8 +32,10 @@ def write_metric_layouts(resolved: DataFrame, by_device_path: str, by_window_pat
     partitioned into folders by the window's UTC date, each file sorted by
     window end then device descending, so the latest window lies in one
     folder. Range partitioning on the whole sort key keeps files balanced
-    even when one device or one day holds most rows. Both are full rewrites
-    of the same rows, which makes re-applying a batch a no-op.
+    even when one device or one day holds most rows. Both hold the same
+    rows. Existing folders are left alone unless ``mode`` says otherwise;
+    the streaming jobs pass ``overwrite`` for their own per-batch folders, so
+    re-applying a batch rewrites the same rows.
     """
     cols = list(metrics.METRIC_COLUMNS)
     by_device = [F.col("device_id"), F.col("window_end").desc()]
@@ -39,7 +43,7 @@ def write_metric_layouts(resolved: DataFrame, by_device_path: str, by_window_pat
         resolved.select(*cols)
         .repartitionByRange(*by_device)
         .sortWithinPartitions(*by_device)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .parquet(by_device_path)
     )
     utc_day = F.to_date(F.to_utc_timestamp(F.col("window_end"), F.current_timezone()))
@@ -49,7 +53,7 @@ def write_metric_layouts(resolved: DataFrame, by_device_path: str, by_window_pat
         .withColumn("window_date", utc_day)
         .repartitionByRange(*by_window)
         .sortWithinPartitions(*by_window)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy("window_date")
         .parquet(by_window_path)
     )
@@ -142,9 +146,9 @@ def metrics_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_metrics_json(spark: SparkSession, tables_dir: str, path: str) -> None:
-    """Write :func:`metrics_json_export` as JSON lines into a folder."""
+    """Write :func:`metrics_json_export` as JSON lines into a new folder."""
     metrics_json_export(spark, tables_dir).select(F.col("json").alias("value")).write.mode(
-        "overwrite"
+        "errorifexists"
     ).text(path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulsegrid.config import DEFAULT, JobConfig
 from pulsegrid.operators import percentiles
 from pulsegrid.operators.metrics import check_top_n, ranking_order, top_n
-from pulsegrid.plans.common import final_max_ms, readings
+from pulsegrid.plans.common import final_max_ms, raw_valid, readings
 from pulsegrid.session import default_segments
 
 METRIC_KEY = ("device_id", "window_start", "window_end")
@@ -36,13 +36,17 @@ def sliding_quantile(
 ) -> DataFrame:
     """Any quantile per device over windows of any size and slide (tumbling when equal)."""
     cfg = JobConfig(window_minutes=size_minutes, slide_minutes=slide_minutes, quantile=q)
-    exact = percentiles.sliding_exact(readings(spark, tables_dir), default_segments(spark), cfg)
+    exact = percentiles.sliding_exact(
+        readings(spark, tables_dir), default_segments(spark), cfg, bound=raw_valid(spark, tables_dir)
+    )
     return exact.select(*METRIC_KEY, "value")
 
 
 def sliding_p95_exact(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Exact sliding 95th percentile per device over all readings, ignoring lateness."""
-    exact = percentiles.sliding_exact(readings(spark, tables_dir), default_segments(spark), cfg)
+    exact = percentiles.sliding_exact(
+        readings(spark, tables_dir), default_segments(spark), cfg, bound=raw_valid(spark, tables_dir)
+    )
     return exact.select(*METRIC_KEY, F.col("value").alias("percentile95"))
 
 
@@ -66,8 +70,9 @@ def minute_pane_sketches(spark: SparkSession, tables_dir: str, cfg: JobConfig =
 def fired_windows(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Exact sliding results of windows the stream would already have emitted."""
     valid = readings(spark, tables_dir)
-    top = final_max_ms(valid)
-    exact = percentiles.sliding_exact(valid, default_segments(spark), cfg)
+    raw = raw_valid(spark, tables_dir)
+    top = final_max_ms(raw)
+    exact = percentiles.sliding_exact(valid, default_segments(spark), cfg, bound=raw)
     if top is None:
         exact = exact.limit(0)
     else:

@@ -78,6 +78,7 @@ def run_metric_upserts(spark: SparkSession, source: DataFrame, work_dir: str) ->
             resolved,
             f"{tables.path('by_device')}/batch={batch_id}",
             f"{tables.path('by_window_end')}/batch={batch_id}",
+            mode="overwrite",
         )
 
     run_until_drained(source, _folding_handler(tables, _merge, outputs), tables.path("_checkpoint"))

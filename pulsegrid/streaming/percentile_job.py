@@ -274,6 +274,7 @@ def strict_job_batches(tables: BatchTables, cfg: JobConfig = DEFAULT, clock=None
             resolved,
             f"{tables.path('by_device')}/batch={batch_id}",
             f"{tables.path('by_window_end')}/batch={batch_id}",
+            mode="overwrite",
         )
         classified.unpersist()
         all_state.unpersist()

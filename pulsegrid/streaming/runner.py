@@ -6,7 +6,8 @@ output instead of adding to it. A batch is committed by writing a one-row
 marker after all of its outputs; readers and the next batch only use
 committed batches, and a batch that finds its own marker does nothing.
 Empty micro-batches (such as the ones a watermark advance triggers) change
-nothing and are not committed.
+nothing and are not committed. The work folder belongs to the job: only
+folders the job itself created below it are ever replaced.
 """
 
 from __future__ import annotations

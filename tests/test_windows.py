@@ -139,3 +139,13 @@ def test_pane_sketches_merge_within_band(spark):
         got = merged.select(percentiles.F.expr(f"kll_sketch_get_quantile_double(s, {q})")).first()[0]
         lo, hi = rank_band(values, q)
         assert lo <= got <= hi
+
+
+def test_hot_test_on_a_superset_stays_exact(spark):
+    rng = np.random.default_rng(9)
+    rows = [("d", int(t), float(v)) for t, v in zip(rng.integers(0, 600_000, 2000), rng.integers(0, 9, 2000))]
+    df = spark.createDataFrame(rows, "device_id STRING, event_ms BIGINT, cpu_usage DOUBLE")
+    superset = df.unionByName(df.limit(500))
+    plain = percentiles.sliding_exact(df, 8).select("device_id", "window_end_ms", "value").collect()
+    bounded = percentiles.sliding_exact(df, 8, hot_window_rows=900, bound=superset)
+    assert sorted(map(tuple, plain)) == sorted(map(tuple, bounded.select("device_id", "window_end_ms", "value").collect()))
