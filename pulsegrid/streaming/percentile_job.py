@@ -103,7 +103,9 @@ def dead_letter_batches(tables: BatchTables, cfg: JobConfig = DEFAULT):
     """foreachBatch handler that routes too-late readings to the dead-letter output."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         if batch.isEmpty() or tables.committed(batch_id):
+            batch.unpersist()
             return
         last = tables.last_commit()
         prior = None if last is None else last["max_ms"]
@@ -114,6 +116,7 @@ def dead_letter_batches(tables: BatchTables, cfg: JobConfig = DEFAULT):
         top = readings.agg(F.max("event_ms").alias("m")).first()["m"]
         new_max = top if prior is None else (prior if top is None else max(prior, top))
         decoded.unpersist()
+        batch.unpersist()
         tables.commit(batch_id, max_ms=new_max)
 
     return handle
@@ -161,12 +164,16 @@ def _pairs(state: DataFrame, cfg: JobConfig) -> DataFrame:
     )
 
 
-def _window_values(state: DataFrame, due: DataFrame, segments: int, cfg: JobConfig) -> DataFrame:
-    """Exact percentile of the joined readings of each ``due`` window.
+def _window_values(
+    state: DataFrame, revised: DataFrame, prior, new_max, segments: int, cfg: JobConfig
+) -> DataFrame:
+    """Exact percentile of the joined readings of every window due in this batch.
 
-    The state's readings are gathered per (device, pane, first joined slot),
-    fanned out to joined windows and restricted to the due ones; windows over
-    the hot threshold use the histogram path instead.
+    A window is due when it fires in this batch (``prior < E + bound <=
+    new_max``) or when a late reading joined it after it fired (``revised``).
+    The state's readings are gathered per (device, pane, first joined slot)
+    and fanned out to their joined windows; windows over the hot threshold
+    use the histogram path instead.
     """
     keys = ["device_id", "window_end_ms"]
     hot, ordinary = split_hot(state, cfg, HOT_WINDOW_ROWS)
@@ -177,15 +184,22 @@ def _window_values(state: DataFrame, due: DataFrame, segments: int, cfg: JobConf
         F.col("pane_ms") + F.lit(cfg.windows_per_event).cast("bigint") * slide,
         slide,
     )
-    fanned = panes.select(*panes.columns, F.explode(ends).alias("window_end_ms")).join(
-        due, keys, "left_semi"
-    )
+    fanned = panes.select(*panes.columns, F.explode(ends).alias("window_end_ms"))
+    fire = F.col("window_end_ms") + F.lit(cfg.fire_delay_ms)
+    newly = fire <= F.lit(int(new_max))
+    if prior is not None:
+        newly = newly & (fire > F.lit(int(prior)))
+    flagged = revised.withColumn("_revised", F.lit(True))
+    due = fanned.join(flagged, keys, "left").where(newly | F.col("_revised").isNotNull())
     if hot is not None:
-        fanned = fanned.join(hot, keys, "left_anti")
-    values = pick_from_lists(fanned, keys, cfg.quantile)
+        due = due.join(hot, keys, "left_anti")
+    values = pick_from_lists(due.drop("_revised"), keys, cfg.quantile)
     if hot is not None:
-        hot_pairs = _pairs(state, cfg).join(due, keys, "left_semi").join(hot, keys, "left_semi")
-        values = values.unionByName(exact_quantiles(hot_pairs, keys, cfg.quantile, segments, 0))
+        hot_pairs = _pairs(state, cfg).join(hot, keys, "left_semi")
+        hot_pairs = hot_pairs.join(flagged, keys, "left").where(newly | F.col("_revised").isNotNull())
+        values = values.unionByName(
+            exact_quantiles(hot_pairs.drop("_revised"), keys, cfg.quantile, segments, 0)
+        )
     return values
 
 
@@ -194,7 +208,9 @@ def strict_job_batches(tables: BatchTables, cfg: JobConfig = DEFAULT, clock=None
     spark = tables.spark
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         if batch.isEmpty() or tables.committed(batch_id):
+            batch.unpersist()
             return
         segments = default_segments(spark)
         last = tables.last_commit()
@@ -240,17 +256,10 @@ def strict_job_batches(tables: BatchTables, cfg: JobConfig = DEFAULT, clock=None
             .distinct()
         )
         all_state = state.unionByName(joined_new).persist()
-        keys = ["device_id", "window_end_ms"]
-        pairs = _pairs(all_state, cfg)
-        fire = F.col("window_end_ms") + F.lit(cfg.fire_delay_ms)
         if new_max is None:
-            due = pairs.limit(0).select(*keys)
+            values = spark.createDataFrame([], "device_id STRING, window_end_ms BIGINT, n BIGINT, value DOUBLE")
         else:
-            newly = fire <= F.lit(int(new_max))
-            if prior is not None:
-                newly = newly & (fire > F.lit(int(prior)))
-            due = pairs.where(newly).select(*keys).unionByName(revised).distinct()
-        values = _window_values(all_state, due, segments, cfg)
+            values = _window_values(all_state, revised, prior, new_max, segments, cfg)
         emitted = with_window_bounds(values, cfg).select(
             F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
             "device_id",
@@ -279,6 +288,7 @@ def strict_job_batches(tables: BatchTables, cfg: JobConfig = DEFAULT, clock=None
         classified.unpersist()
         all_state.unpersist()
         decoded.unpersist()
+        batch.unpersist()
         tables.commit(batch_id, max_ms=new_max)
 
     return handle
