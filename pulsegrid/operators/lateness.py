@@ -164,17 +164,17 @@ def lateness_what_if(
     """Readings partly or wholly lost under other allowed-lateness settings.
 
     Under lateness A a reading misses ``clamp(L - bound - A, 0, windows)`` of
-    its windows. The lag is computed once; the settings are a small literal
-    array, so the fan-out is |settings| rows per reading before a partial
-    aggregation.
+    its windows. Readings are first counted per lag -- a table with one row
+    per distinct lag, whatever the data volume -- and only that small
+    histogram meets the settings.
     """
     if any(int(a) < 0 for a in lateness_minutes):
         raise ValueError("allowed lateness must not be negative")
     fire = _slides(cfg, cfg.fire_delay_ms)
     windows = cfg.windows_per_event
-    lagged = with_lag(traced, cfg).select("lag_minutes")
+    per_lag = with_lag(traced, cfg).groupBy("lag_minutes").agg(F.count(F.lit(1)).alias("_readings"))
     settings = F.array(*[F.lit(int(a)) for a in lateness_minutes])
-    per = lagged.select(F.col("lag_minutes"), F.explode(settings).alias("allowed_lateness_min"))
+    per = per_lag.select("lag_minutes", "_readings", F.explode(settings).alias("allowed_lateness_min"))
     slots = F.col("allowed_lateness_min") * F.lit(MINUTE_MS // cfg.slide_ms)
     missed = F.when(F.col("lag_minutes").isNull(), F.lit(0)).otherwise(
         F.least(
@@ -182,12 +182,13 @@ def lateness_what_if(
         )
     )
     per = per.withColumn("_missed", missed)
+    readings = F.col("_readings")
     return per.groupBy("allowed_lateness_min").agg(
-        F.count(F.when((F.col("_missed") >= 1) & (F.col("_missed") < windows), 1)).alias(
-            "partial"
-        ),
-        F.count(F.when(F.col("_missed") >= windows, 1)).alias("too_late"),
-        F.sum("_missed").cast("bigint").alias("missed_pairs"),
+        F.sum(F.when((F.col("_missed") >= 1) & (F.col("_missed") < windows), readings).otherwise(0))
+        .cast("bigint")
+        .alias("partial"),
+        F.sum(F.when(F.col("_missed") >= windows, readings).otherwise(0)).cast("bigint").alias("too_late"),
+        F.sum(F.col("_missed") * readings).cast("bigint").alias("missed_pairs"),
     ).select(
         F.col("allowed_lateness_min").cast("int"), "partial", "too_late", "missed_pairs"
     )
