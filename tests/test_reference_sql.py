@@ -40,6 +40,15 @@ ODD = [
     "api_request_answers",
     "sliding_p95_exact",
     "backfill_merge_metrics",
+    "window_revisions",
+    "reconcile_late",
+    "missed_windows",
+    "allowed_lateness_what_if",
+    "dead_letter_affected_metrics",
+    "api_error_rate",
+    "retry_duplicates",
+    "key_payload_mismatch",
+    "devices_absent_latest_window",
 ]
 
 
