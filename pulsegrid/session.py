@@ -25,9 +25,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def work_root(spark: SparkSession) -> str:
+    """Shared folder for job state: the checkpoint folder, else the warehouse.
+
+    The warehouse folder (``spark.sql.warehouse.dir``) is where the session
+    keeps managed tables, so on a cluster it is shared storage too.
+    """
+    try:
+        return checkpoint_dir(spark)
+    except RuntimeError:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        return f"{warehouse.rstrip('/')}/_pulsegrid_work"
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` below the checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/pulsegrid/{job}/{uuid.uuid4().hex}"
+    """A fresh folder for one run of ``job`` below the shared work root."""
+    return f"{work_root(spark).rstrip('/')}/pulsegrid/{job}/{uuid.uuid4().hex}"
 
 
 def default_segments(spark: SparkSession) -> int:
