@@ -105,10 +105,9 @@ def answer_requests(parsed: DataFrame, resolved: DataFrame, segments: int = 8) -
         F.col("window_end").alias("_t_end"),
         F.col("percentile95").alias("_t_p95"),
     )
-    candidates = ranking.agg(F.count(F.lit(1)).alias("_cands"))
-    top_status = _status(F.lit(False))
-    sized = tops.crossJoin(F.broadcast(candidates)).withColumn("_status", top_status)
-    upto = F.when(F.col("_status") == 200, F.least(F.col("top_n"), F.col("_cands"))).otherwise(0)
+    candidates = ranking.agg(F.count(F.lit(1))).scalar()
+    sized = tops.withColumn("_status", _status(F.lit(False)))
+    upto = F.when(F.col("_status") == 200, F.least(F.col("top_n"), candidates)).otherwise(0)
     fanned = sized.withColumn(
         "_rank",
         F.explode_outer(

@@ -187,11 +187,9 @@ def device_history(resolved: DataFrame, device_id: str, from_end=None, to_end=No
 
 def devices_missing_latest(resolved: DataFrame) -> DataFrame:
     """Devices whose newest row is older than the global latest window end."""
-    latest = latest_window_end(resolved)
+    latest = resolved.agg(F.max("window_end")).scalar()
     newest = latest_per_device(resolved)
-    return newest.crossJoin(F.broadcast(latest)).where(
-        F.col("window_end") < F.col("latest_window_end")
-    ).select(
+    return newest.where(F.col("window_end") < latest).select(
         "device_id",
         F.col("window_end").alias("last_window_end"),
         "percentile95",

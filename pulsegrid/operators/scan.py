@@ -159,11 +159,11 @@ def exclusive_running(
     out = out.withColumn(out_col, combined.cast("bigint")).drop(_CARRY)
 
     if total_col is not None:
-        totals = seg_totals.groupBy(*groups).agg(agg(_TOT).alias(total_col))
         if groups:
+            totals = seg_totals.groupBy(*groups).agg(agg(_TOT).alias(total_col))
             out = out.join(totals, groups, "left")
         else:
-            out = out.crossJoin(F.broadcast(totals))
+            out = out.withColumn(total_col, seg_totals.agg(agg(_TOT)).scalar())
     return out.drop(_SEG)
 
 

@@ -95,13 +95,13 @@ def partition_event_time_frontier(spark: SparkSession, tables_dir: str) -> DataF
     per = readings(spark, tables_dir).groupBy("kafka_partition").agg(
         F.count(F.lit(1)).alias("readings"), F.max("event_ms").alias("_max_ms")
     )
-    # The lead is a one-row aggregate of a table with one row per partition.
-    lead = per.agg(F.max("_max_ms").alias("_lead"))
-    return per.crossJoin(F.broadcast(lead)).select(
+    # The lead is a scalar subquery over a table with one row per partition.
+    lead = per.agg(F.max("_max_ms")).scalar()
+    return per.select(
         "kafka_partition",
         "readings",
         F.timestamp_millis("_max_ms").alias("max_event_time"),
-        (F.col("_lead") - F.col("_max_ms")).alias("lag_ms"),
+        (lead - F.col("_max_ms")).alias("lag_ms"),
     )
 
 
