@@ -85,11 +85,6 @@ def _with_slots(traced: DataFrame, cfg: JobConfig) -> DataFrame:
     )
 
 
-def _hot_split(traced: DataFrame, cfg: JobConfig, hot_window_rows: int, bound=None):
-    """(hot windows or None, readings of the ordinary path) -- see ``split_hot``."""
-    return split_hot(traced, cfg, hot_window_rows, bound)
-
-
 def final_window_values(
     traced: DataFrame,
     final_max_ms: int,
@@ -104,7 +99,7 @@ def final_window_values(
     fan out to the joined windows only. Columns: device_id, window_end_ms, n,
     value, window_start, window_end.
     """
-    hot, ordinary = _hot_split(traced, cfg, hot_window_rows, bound)
+    hot, ordinary = split_hot(traced, cfg, hot_window_rows, bound)
     slotted = _with_slots(ordinary, cfg)
     panes = pane_lists(slotted, cfg, extra_keys=["_first"])
     fanned = fired_only(
@@ -197,7 +192,7 @@ def emissions(
     value and band come from a value histogram and the segmented scan.
     """
     q = cfg.quantile
-    hot, ordinary = _hot_split(traced, cfg, hot_window_rows, bound)
+    hot, ordinary = split_hot(traced, cfg, hot_window_rows, bound)
     slotted = _with_slots(ordinary, cfg)
     windows = cfg.windows_per_event
     # pre-fire values: slots from max(first joined, first unfired) to the last
@@ -252,7 +247,14 @@ def emissions(
 
 
 def _hot_emissions(pairs: DataFrame, q: float, segments: int) -> DataFrame:
-    """Emissions of hot windows, without gathering any window's values."""
+    """Emissions of hot windows.
+
+    The pre-fire values are never gathered: the firing value and the band
+    come from a value histogram and the segmented scan. The revising
+    readings of a window are gathered in arrival order; there is one
+    emission per revising reading, so that list is as long as the window's
+    own output.
+    """
     pre = pairs.where(F.col("pre_fire")).select(*KEY, "value")
     late = pairs.where(~F.col("pre_fire"))
     firing = exact_quantiles(pre, KEY, q, segments, hot_window_rows=0)
