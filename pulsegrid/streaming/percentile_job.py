@@ -46,7 +46,7 @@ from pulsegrid.operators.scan import exclusive_running
 from pulsegrid.plans.serving import write_metric_layouts
 from pulsegrid.session import default_segments, new_work_dir, write_clock
 from pulsegrid.streaming.ingest import distinct_stream_records
-from pulsegrid.streaming.metrics import METRIC_SCHEMA
+from pulsegrid.streaming.metrics import METRIC_SCHEMA, PARTIAL_SCHEMA
 from pulsegrid.streaming.runner import BatchTables, run_until_drained, table_stream
 
 STATE_SCHEMA = "device_id STRING, event_ms BIGINT, cpu_usage DOUBLE, first_slot INT"
@@ -276,9 +276,17 @@ def strict_job_batches(tables: BatchTables, cfg: JobConfig = DEFAULT, clock=None
             last_end = floor_to(F.col("event_ms"), cfg.slide_ms) + F.lit(cfg.window_ms)
             kept = all_state.where(last_end + F.lit(cfg.expiry_delay_ms) > F.lit(int(new_max)))
         tables.write(kept, "state", batch_id)
-        resolved = metrics.resolve_upserts(tables.read("metric_log", LOG_SCHEMA).unionByName(
-            spark.read.schema(LOG_SCHEMA).parquet(f"{tables.path('metric_log')}/batch={batch_id}")
-        ))
+        # Fold this batch's emissions into the stored partial state of the
+        # metric table (one row per device and window), then rewrite layouts.
+        previous = (
+            spark.createDataFrame([], PARTIAL_SCHEMA)
+            if last is None
+            else tables.read_batch("metric_state", PARTIAL_SCHEMA, last["batch"])
+        )
+        written = spark.read.schema(LOG_SCHEMA).parquet(f"{tables.path('metric_log')}/batch={batch_id}")
+        folded = metrics.merge_partials(previous.unionByName(metrics.upsert_partials(written)))
+        tables.write(folded, "metric_state", batch_id)
+        resolved = metrics.finish_partials(tables.read_batch("metric_state", PARTIAL_SCHEMA, batch_id))
         write_metric_layouts(
             resolved,
             f"{tables.path('by_device')}/batch={batch_id}",
