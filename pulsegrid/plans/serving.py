@@ -52,7 +52,9 @@ def write_metric_layouts(
         resolved.select(*cols)
         .withColumn("window_date", utc_day)
         .repartitionByRange(*by_window)
-        .sortWithinPartitions(*by_window)
+        # The date leads the sort so the partitioned writer keeps this order
+        # instead of re-sorting by date alone.
+        .sortWithinPartitions(F.col("window_date"), *by_window)
         .write.mode(mode)
         .partitionBy("window_date")
         .parquet(by_window_path)

@@ -66,8 +66,11 @@ def write_records_kafka(records: DataFrame, topic: KafkaTopic) -> None:
 
 
 def write_records_folder(records: DataFrame, path: str, mode: str = "append") -> None:
-    """Write topic records as JSON lines into a folder (the file stand-in for a topic)."""
-    records.write.mode(mode).json(path)
+    """Write topic records as JSON lines into a folder (the file stand-in for a topic).
+
+    Null keys are written as JSON nulls, so keyless records keep the field.
+    """
+    records.write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
 def read_records_folder(spark: SparkSession, path: str) -> DataFrame:
