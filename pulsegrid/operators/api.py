@@ -70,7 +70,7 @@ def request_status(parsed: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
-def answer_requests(parsed: DataFrame, resolved: DataFrame, segments: int = 8) -> DataFrame:
+def answer_requests(parsed: DataFrame, resolved: DataFrame, segments: int | None = None) -> DataFrame:
     """One row per request and answer row: request_id, status, rank and metric columns.
 
     Device requests join the per-device newest rows on the decoded id. Top

@@ -122,7 +122,7 @@ def check_top_n(n: int) -> int:
     return int(n)
 
 
-def top_n(rows: DataFrame, n: int, order=None, segments: int = 8) -> DataFrame:
+def top_n(rows: DataFrame, n: int, order=None, segments: int | None = None) -> DataFrame:
     """The first ``n`` rows in ``order`` with a 1-based ``rank``.
 
     Up to :data:`LOCAL_TOP_N` this is a distributed top-k (each task keeps
@@ -141,7 +141,7 @@ def top_n(rows: DataFrame, n: int, order=None, segments: int = 8) -> DataFrame:
     return ranked.where(F.col("rank") <= F.lit(n)).withColumn("rank", F.col("rank").cast("int"))
 
 
-def top_devices_latest(resolved: DataFrame, n: int, segments: int = 8) -> DataFrame:
+def top_devices_latest(resolved: DataFrame, n: int, segments: int | None = None) -> DataFrame:
     """Top ``n`` devices by percentile in the latest window end."""
     candidates = rows_at_latest_window(resolved).where(F.col("percentile95").isNotNull())
     return top_n(candidates, n, segments=segments).select(

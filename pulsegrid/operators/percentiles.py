@@ -66,7 +66,7 @@ def _pick_sorted(values: Column, q: float) -> Column:
     return F.element_at(values, (quantile_position(n, q) + 1).cast("int"))
 
 
-def _hot_quantiles(hot_pairs: DataFrame, groups, q: float, segments: int) -> DataFrame:
+def _hot_quantiles(hot_pairs: DataFrame, groups, q: float, segments: int | None) -> DataFrame:
     hist = hot_pairs.groupBy(*groups, "value").agg(F.count(F.lit(1)).alias("cnt"))
     scanned = exclusive_running(
         hist, groups, ["value"], "cnt", "sum", segments, "_before", total_col="n"
@@ -80,7 +80,7 @@ def exact_quantiles(
     pairs: DataFrame,
     group_cols,
     q: float,
-    segments: int,
+    segments: int | None,
     hot_window_rows: int = HOT_WINDOW_ROWS,
     sizes: DataFrame | None = None,
 ) -> DataFrame:
@@ -189,7 +189,7 @@ def with_window_bounds(df: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
 
 def sliding_exact(
     readings: DataFrame,
-    segments: int,
+    segments: int | None,
     cfg: JobConfig = DEFAULT,
     q: float | None = None,
     hot_window_rows: int = HOT_WINDOW_ROWS,

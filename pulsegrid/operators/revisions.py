@@ -88,7 +88,7 @@ def _with_slots(traced: DataFrame, cfg: JobConfig) -> DataFrame:
 def final_window_values(
     traced: DataFrame,
     final_max_ms: int,
-    segments: int,
+    segments: int | None,
     cfg: JobConfig = DEFAULT,
     hot_window_rows: int = HOT_WINDOW_ROWS,
     bound: DataFrame | None = None,
@@ -116,7 +116,7 @@ def final_window_values(
     return with_window_bounds(picked, cfg)
 
 
-def _band_from_histogram(pre: DataFrame, bands: DataFrame, segments: int) -> DataFrame:
+def _band_from_histogram(pre: DataFrame, bands: DataFrame, segments: int | None) -> DataFrame:
     """Sorted slice of pre-fire values at ranks [lo, hi] for hot windows."""
     hist = pre.groupBy(*KEY, "value").agg(F.count(F.lit(1)).alias("cnt"))
     scanned = exclusive_running(hist, KEY, ["value"], "cnt", "sum", segments, "_before")
@@ -173,7 +173,7 @@ def _band_bounds(n0, r, q: float):
 def emissions(
     traced: DataFrame,
     final_max_ms: int,
-    segments: int,
+    segments: int | None,
     cfg: JobConfig = DEFAULT,
     hot_window_rows: int = HOT_WINDOW_ROWS,
     bound: DataFrame | None = None,
@@ -246,7 +246,7 @@ def emissions(
     )
 
 
-def _hot_emissions(pairs: DataFrame, q: float, segments: int) -> DataFrame:
+def _hot_emissions(pairs: DataFrame, q: float, segments: int | None) -> DataFrame:
     """Emissions of hot windows.
 
     The pre-fire values are never gathered: the firing value and the band

@@ -113,13 +113,17 @@ def exclusive_running(
     order_cols: Sequence[ColumnOrName],
     value_col: str,
     how: str,
-    segments: int,
+    segments: int | None,
     out_col: str,
     total_col: str | None = None,
 ) -> DataFrame:
     """Add ``out_col``: max or sum of ``value_col`` over the rows of the same
     group that come strictly before each row in ``order_cols`` order.
 
+    ``segments`` fixes the number of range segments; None lets adaptive
+    execution merge neighbouring ranges to its advisory partition size
+    (merged ranges stay contiguous and in order).
+
     ``how`` is ``"max"`` (null when nothing precedes) or ``"sum"`` (0 when
     nothing precedes). With ``total_col`` the group's overall aggregate is
     added too. Group columns must not be null; ``value_col`` must be an
@@ -132,11 +136,12 @@ def exclusive_running(
     order = [_col(c) for c in order_cols]
     keys = [F.col(g) for g in groups] + order
 
-    ranged = (
-        df.repartitionByRange(max(1, int(segments)), *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_SEG, F.spark_partition_id())
+    cut = (
+        df.repartitionByRange(*keys)
+        if segments is None
+        else df.repartitionByRange(max(1, int(segments)), *keys)
     )
+    ranged = cut.sortWithinPartitions(*keys).withColumn(_SEG, F.spark_partition_id())
     schema = T.StructType([*ranged.schema.fields, T.StructField(out_col, T.LongType(), True)])
     local = _materialize(
         ranged.mapInPandas(_segment_runner(groups, value_col, how, out_col), schema)
@@ -168,7 +173,7 @@ def exclusive_running(
 
 
 def global_rank(
-    df: DataFrame, order_cols: Sequence[ColumnOrName], segments: int, out_col: str = "rank"
+    df: DataFrame, order_cols: Sequence[ColumnOrName], segments: int | None, out_col: str = "rank"
 ) -> DataFrame:
     """1-based position of each row in a total order, computed in parallel."""
     ones = df.withColumn("_scan_one", F.lit(1).cast("bigint"))

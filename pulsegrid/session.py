@@ -43,8 +43,16 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark).rstrip('/')}/pulsegrid/{job}/{uuid.uuid4().hex}"
 
 
-def default_segments(spark: SparkSession) -> int:
-    """Number of range segments for ordered scans: the shuffle partition count."""
+def default_segments(spark: SparkSession) -> int | None:
+    """Number of range segments for ordered scans.
+
+    With adaptive execution on this is None: the range shuffle then starts at
+    the shuffle partition count and adaptive execution merges neighbouring
+    ranges up to its advisory size, so segments follow the data volume.
+    Without it, the shuffle partition count.
+    """
+    if spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        return None
     value = spark.conf.get("spark.sql.shuffle.partitions", "200")
     try:
         return max(1, int(value))

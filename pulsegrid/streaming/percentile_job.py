@@ -61,7 +61,7 @@ DEAD_LETTER_SCHEMA = (
 )
 
 
-def seeded_trace(readings: DataFrame, prior_max, segments: int, cfg: JobConfig) -> DataFrame:
+def seeded_trace(readings: DataFrame, prior_max, segments: int | None, cfg: JobConfig) -> DataFrame:
     """Arrival trace of one micro-batch, continuing from the committed M."""
     traced = exclusive_running(
         readings, [], list(ARRIVAL_ORDER), "event_ms", "max", segments, "prior_max_ms"
@@ -165,7 +165,7 @@ def _pairs(state: DataFrame, cfg: JobConfig) -> DataFrame:
 
 
 def _window_values(
-    state: DataFrame, revised: DataFrame, prior, new_max, segments: int, cfg: JobConfig
+    state: DataFrame, revised: DataFrame, prior, new_max, segments: int | None, cfg: JobConfig
 ) -> DataFrame:
     """Exact percentile of the joined readings of every window due in this batch.
 

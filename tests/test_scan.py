@@ -71,3 +71,17 @@ def test_carry_across_arrow_batches(spark):
                 assert (got[k] is None) if pd.isna(v) else got[k] == v
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+
+
+def test_adaptive_segments(spark):
+    pdf, df = frame(spark, n=5000, seed=21)
+    old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    try:
+        for how, groups in (("sum", ["g"]), ("max", [])):
+            out = exclusive_running(df, groups, ["o"], "v", how, None, "before")
+            got = {r["o"]: r["before"] for r in out.collect()}
+            for k, v in brute(pdf, how, bool(groups)).items():
+                assert (got[k] is None) if pd.isna(v) else got[k] == v
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
