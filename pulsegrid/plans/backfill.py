@@ -155,6 +155,21 @@ def backfill_merge_metrics(spark: SparkSession, tables_dir: str, cfg: JobConfig
     )
 
 
+def write_merged_layouts(
+    spark: SparkSession, tables_dir: str, out_dir: str, cfg: JobConfig = DEFAULT, clock=None
+) -> None:
+    """Rewrite both metric layouts, in new folders below ``out_dir``, with the merged rows.
+
+    Backfilled rows carry the write time; stored rows keep their own.
+    """
+    stored = resolved_metrics(spark, tables_dir)
+    fresh = backfill_values(spark, tables_dir, cfg).withColumn("last_updated", write_clock(clock))
+    kept = stored.join(fresh.select("device_id", "window_end"), ["device_id", "window_end"], "left_anti")
+    merged = kept.select(*METRIC_COLUMNS).unionByName(fresh.select(*METRIC_COLUMNS))
+    out = out_dir.rstrip("/")
+    write_metric_layouts(merged, f"{out}/metrics_by_device", f"{out}/metrics_by_window_end")
+
+
 def dead_letter_affected_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored metric rows whose window contains dead-lettered readings.
 

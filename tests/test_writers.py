@@ -102,3 +102,11 @@ def test_kafka_source_rows_map_to_the_payload_shape(spark):
     assert [(r["kafka_partition"], r["kafka_offset"], r["device_id"], r["cpu_usage"]) for r in decoded] == [
         (3, 42, "device-1", 2.0)
     ]
+
+
+def test_merged_layouts_match_the_merge(spark, data_root, scratch):
+    tables_dir = f"{data_root}/sf0.001"
+    backfill.write_merged_layouts(spark, tables_dir, f"{scratch}/merged", clock=CLOCK)
+    written = spark.read.parquet(f"{scratch}/merged/metrics_by_window_end")
+    merged = backfill.backfill_merge_metrics(spark, tables_dir)
+    assert normalized(spark_rows(written.select(*COLS)), COLS) == normalized(spark_rows(merged.select(*COLS)), COLS)
