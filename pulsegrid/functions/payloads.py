@@ -97,8 +97,3 @@ def decode_payloads_frame(df: DataFrame, value_col: str = "record_value") -> Dat
     return out.drop(
         "_is_object", "_d_kind", "_d_text", "_t_kind", "_t_text", "_u_kind", "_u_text", "_event_ms", "_usage"
     )
-
-
-def millis_to_timestamp(ms: Column) -> Column:
-    """Epoch milliseconds -> TIMESTAMP, never re-scaled."""
-    return F.timestamp_millis(ms)

@@ -36,7 +36,3 @@ def reading_status(device_id: Column, event_ms: Column, cpu_usage: Column) -> Co
 
 def is_valid_reading(device_id: Column, event_ms: Column, cpu_usage: Column) -> Column:
     return device_id.isNotNull() & event_ms.isNotNull() & finite(cpu_usage)
-
-
-def epoch_millis(ts: Column) -> Column:
-    return F.unix_millis(ts)

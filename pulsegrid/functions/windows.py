@@ -24,19 +24,3 @@ def floor_units(ms: Column, unit_ms: int) -> Column:
 def first_window_end(ms: Column, slide_ms: int) -> Column:
     """End of the earliest window holding a reading at ``ms``."""
     return floor_to(ms, slide_ms) + F.lit(slide_ms)
-
-
-def window_ends(ms: Column, size_ms: int, slide_ms: int) -> Column:
-    """Array of the ends of every window holding a reading at ``ms``.
-
-    A reading at t is in each window with ``end - size <= t < end``; with
-    the end on a slide multiple that is ``floor(t) + j * slide`` for
-    ``j = 1 .. size / slide``.
-    """
-    first = first_window_end(ms, slide_ms)
-    count = size_ms // slide_ms
-    return F.sequence(first, first + F.lit((count - 1) * slide_ms), F.lit(slide_ms).cast("bigint"))
-
-
-def ms_to_ts(ms: Column) -> Column:
-    return F.timestamp_millis(ms)

@@ -112,19 +112,6 @@ def exact_quantiles(
     return small.unionByName(large)
 
 
-def window_sizes(readings: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """Readings per (device_id, window_end_ms), from per-pane counts."""
-    pane = floor_to(F.col("event_ms"), cfg.pane_ms)
-    counts = readings.groupBy("device_id", pane.alias("pane_ms")).agg(
-        F.count(F.lit(1)).alias("readings")
-    )
-    return (
-        fan_out_panes(counts, cfg)
-        .groupBy("device_id", "window_end_ms")
-        .agg(F.sum("readings").alias("n"))
-    )
-
-
 def pane_lists(readings: DataFrame, cfg: JobConfig = DEFAULT, extra_keys=()) -> DataFrame:
     """Values and count per (device, pane[, extra keys]): device_id, pane_ms, *extra, vals, cnt.
 

@@ -13,7 +13,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.sources.tables import PAYLOAD_LOG
 
 
 @dataclass(frozen=True)
@@ -79,12 +78,3 @@ def read_records_folder(spark: SparkSession, path: str) -> DataFrame:
         "kafka_partition INT, kafka_offset BIGINT, broker_ts TIMESTAMP, "
         "record_key STRING, record_value STRING"
     ).json(path)
-
-
-def payload_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1):
-    """Stream the payload-log shape from Parquet files, one file per trigger by default."""
-    return (
-        spark.readStream.schema(PAYLOAD_LOG)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(path)
-    )

@@ -110,3 +110,14 @@ def test_merged_layouts_match_the_merge(spark, data_root, scratch):
     written = spark.read.parquet(f"{scratch}/merged/metrics_by_window_end")
     merged = backfill.backfill_merge_metrics(spark, tables_dir)
     assert normalized(spark_rows(written.select(*COLS)), COLS) == normalized(spark_rows(merged.select(*COLS)), COLS)
+
+
+def test_dead_letters_to_a_folder(spark, data_root, scratch):
+    tables_dir = f"{data_root}/sf0.001"
+    lateness.write_dead_letters(spark, tables_dir, f"{scratch}/dlq")
+    written = read_records_folder(spark, f"{scratch}/dlq").collect()
+    expected = lateness.dead_letter_records(spark, tables_dir).collect()
+    assert sorted((r["kafka_offset"], r["record_value"]) for r in written) == sorted(
+        (r["kafka_offset"], r["record_value"]) for r in expected
+    )
+    assert all(r["record_key"] is None for r in written)
