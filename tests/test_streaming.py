@@ -175,3 +175,29 @@ def test_native_watermark_single_batch_within_band(spark, data_root, scratch):
         lo = vals[max(0, int(np.floor(0.94 * n)))]
         hi = vals[min(n - 1, int(np.ceil(0.96 * n)))]
         assert lo <= r["percentile95"] <= hi
+
+
+def test_strict_job_over_several_batches_equals_replay_sql(spark, data_root, scratch):
+    """Cut in arrival order into micro-batches, the stream must give the same final table."""
+    import os
+    from importlib import resources
+
+    from compare import duckdb_rows
+
+    tables_dir = f"{data_root}/sf0.001"
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    split_files(
+        f"{tables_dir}/payload_log.parquet",
+        src,
+        "payload_log",
+        ["broker_ts", "kafka_partition", "kafka_offset"],
+        4,
+    )
+    tables = percentile_job.run_strict_job(spark, table_stream(spark, src, "payload_log"), f"{scratch}/w")
+    got = percentile_job.final_metrics(tables)
+    sql = (resources.files("pulsegrid.streaming") / "sql" / "stream_job_window_values.sql").read_text()
+    cols = ["device_id", "window_start", "window_end", "percentile95"]
+    assert normalized(spark_rows(got.select(*cols)), cols) == normalized(duckdb_rows(tables_dir, sql), cols)
+    letters = percentile_job.decoded_dead_letters(tables).count()
+    assert letters == percentile_job.dead_letter_stream(spark, tables_dir).count()
