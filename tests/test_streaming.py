@@ -201,3 +201,20 @@ def test_strict_job_over_several_batches_equals_replay_sql(spark, data_root, scr
     assert normalized(spark_rows(got.select(*cols)), cols) == normalized(duckdb_rows(tables_dir, sql), cols)
     letters = percentile_job.decoded_dead_letters(tables).count()
     assert letters == percentile_job.dead_letter_stream(spark, tables_dir).count()
+
+
+def test_leaderboard_stream_over_several_batches(spark, data_root, scratch):
+    import os
+
+    from pulsegrid.plans import serving
+
+    tables_dir = f"{data_root}/sf0.001"
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    split_files(f"{tables_dir}/metric_log.parquet", src, "metric_log", ["batch_id"], 3)
+    tables = stream_metrics.run_top_devices(spark, table_stream(spark, src, "metric_log"), f"{scratch}/w", 5)
+    last = tables.last_commit()
+    got = tables.read_batch("leaderboard", stream_metrics.LEADERBOARD_SCHEMA, last["batch"])
+    want = serving.top_devices_latest_window(spark, tables_dir, 5)
+    cols = ["rank", "device_id", "window_end", "percentile95"]
+    assert normalized(spark_rows(got.select(*cols)), cols) == normalized(spark_rows(want.select(*cols)), cols)
