@@ -218,3 +218,40 @@ def test_leaderboard_stream_over_several_batches(spark, data_root, scratch):
     want = serving.top_devices_latest_window(spark, tables_dir, 5)
     cols = ["rank", "device_id", "window_end", "percentile95"]
     assert normalized(spark_rows(got.select(*cols)), cols) == normalized(spark_rows(want.select(*cols)), cols)
+
+
+def test_failed_batch_is_retried_without_duplicates(spark, data_root, scratch):
+    """A batch that dies after writing its outputs but before committing is
+    re-run on restart; its outputs are replaced, never added twice."""
+    import os
+
+    import pytest
+
+    from pulsegrid.streaming.runner import BatchTables
+
+    tables_dir = f"{data_root}/sf0.001"
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    split_files(f"{tables_dir}/payload_log.parquet", src, "payload_log", ["broker_ts", "kafka_partition", "kafka_offset"], 3)
+    work = f"{scratch}/work"
+    original = BatchTables.commit
+    calls = {"n": 0}
+
+    def failing_commit(self, batch_id, **values):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("made-up failure before the commit of the second batch")
+        return original(self, batch_id, **values)
+
+    BatchTables.commit = failing_commit
+    try:
+        with pytest.raises(Exception):
+            stream_ingest.run_ingest(spark, table_stream(spark, src, "payload_log"), work)
+    finally:
+        BatchTables.commit = original
+    tables = stream_ingest.run_ingest(spark, table_stream(spark, src, "payload_log"), work)
+    got = tables.read("events", stream_ingest.EVENT_SCHEMA)
+    want = ingest.decode_payloads(spark, tables_dir)
+    cols = want.columns
+    assert got.count() == want.count()
+    assert normalized(spark_rows(got.select(*cols)), cols) == normalized(spark_rows(want), cols)
