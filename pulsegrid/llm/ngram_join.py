@@ -15,8 +15,9 @@ Steps, all of them spread over the cluster:
    gives the global order and the cost estimates; being hashed makes it
    approximate, which affects speed and never the result.
 2. Prefix shingles are shuffled; those held by one class only are dropped.
-3. Every class is verified against one pivot it shares shingles with. This
-   joins large groups of near copies without comparing all their members.
+3. Every class is verified against one pivot it shares shingles with, in rounds
+   for as long as that links many. This joins large groups of near copies
+   without comparing all their members.
 4. Every remaining pair of classes that shares enough prefix shingles and is
    not yet in one group is verified. Nothing is capped, so no link that could
    join two groups is missed.
@@ -26,6 +27,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +42,17 @@ from pulsegrid.llm.storage import stored
 COUNTERS = 1 << 20
 SLICES = 64
 # Largest number of shared prefix shingles that a document may ask for.
-MAX_MATCHES = 8
+MAX_MATCHES = 16
+# Other documents that any shingle is expected to meet at least.
+LEAST_EXPECTED = 0.05
 # Cost of verifying one pair, in units of reading one list entry.
 VERIFY_COST = 20.0
 # Expected list length above which a shingle's list is split over several tasks.
 LIST_ROWS = 1_000_000
+# Members of a list's main group that the others are verified against in one round.
+PIVOTS = 4
+# Share of pivot pairs that must link for another round of pivots.
+PIVOT_YIELD = 0.01
 # Sets already emitted by a task are remembered up to this many.
 REMEMBERED = 500_000
 
@@ -128,7 +136,8 @@ def choose_prefix(expected: np.ndarray, size: int, percent: int) -> tuple[int, i
 
 def _prefixes(counts, width: int, percent: int):
     """Per task: the prefix shingles of each distinct set it holds."""
-    schema = pa.schema([("shingle", pa.int64()), ("part", pa.int32()), ("key", pa.int64()), ("matches", pa.int32())])
+    schema = pa.schema([("shingle", pa.int64()), ("part", pa.int32()), ("key", pa.int64()), ("matches", pa.int32()),
+                        ("size", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = counts.value
@@ -147,13 +156,14 @@ def _prefixes(counts, width: int, percent: int):
                 seen.add(digests)
                 found = frequency[(shingles & np.uint64(COUNTERS - 1)).astype(np.int64)]
                 order = np.argsort(found, kind="stable")
-                expected = np.maximum(found[order] - 2 * usual - 1, 0.0)
+                expected = np.maximum(found[order] - 2 * usual - 1, LEAST_EXPECTED)
                 length, matches = choose_prefix(expected, len(shingles), percent)
                 chosen = order[:length]
                 parts = (found[chosen] // LIST_ROWS).astype(np.int64) + 1
                 out.append(
                     (shingles[chosen].view(np.int64), (digests[0] % parts).astype(np.int32) * (parts > 1) - (parts == 1),
-                     np.full(length, digests[0]), np.full(length, matches, np.int32))
+                     np.full(length, digests[0]), np.full(length, matches, np.int32),
+                     np.full(length, len(shingles), np.int32))
                 )
             if out:
                 columns = [np.concatenate(c) for c in zip(*out, strict=True)]
@@ -165,20 +175,38 @@ def _prefixes(counts, width: int, percent: int):
 
 
 def _set_rows(width: int):
-    """Per task: the digests and the packed shingle set of each document."""
+    """Per task: the packed shingle set of each document whose text has the expected digests."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
-            rows = [(*_digests(s), s.tobytes()) for s in shingle_sets(_texts(batch.column(1)), width)]
-            keys, checks, packed = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.int64()), pa.array(checks, pa.int64()), pa.array(packed, pa.binary())],
-                names=["row_id", "key", "check", "packed"],
-            )
+            keep, packed = [], []
+            nodes = batch.column(1).to_pylist()
+            for place, (node, s) in enumerate(zip(nodes, shingle_sets(_texts(batch.column(0)), width), strict=True)):
+                # Repeated rows follow each other.
+                if node != last and _digests(s) == (node["key"], node["check"]):
+                    keep.append(place)
+                    packed.append(s.tobytes())
+                    last = node
+            chosen = batch.column(1).take(pa.array(keep, pa.int64()))
+            yield pa.RecordBatch.from_arrays([chosen, pa.array(packed, pa.binary())], names=["node", "packed"])
 
     return run
 
 
+def _sets_of(keys: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """The packed shingle sets of the classes with these keys, read from one document each."""
+    wanted = classes.join(keys.distinct(), "key", "left_semi").select(
+        F.col("first").alias("row_id"), F.struct(F.col("first").alias("row_id"), "key", "check").alias("node")
+    )
+    node = "struct<row_id: bigint, key: bigint, check: bigint>"
+    return stored(
+        docs.join(wanted, "row_id").select("text", "node")
+        .mapInArrow(_set_rows(width), f"node {node}, packed binary").select(F.col("node.key").alias("key"), "node", "packed"),
+        "shingle_sets",
+    )
+
+
 def _similar(percent: int):
     """Per task: keep the pairs whose sets reach the threshold."""
 
@@ -208,33 +236,66 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _open_pairs(lists: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of keys in different groups that share enough prefix shingles.
+def _with_sets(sets: DataFrame | None, pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """``sets`` and those that ``pairs`` need besides."""
+    keys = pairs.select(F.explode(F.array("key_a", "key_b")).alias("key"))
+    if sets is None:
+        return _sets_of(keys, classes, docs, width)
+    return sets.unionAll(_sets_of(keys.join(sets.select("key"), "key", "left_anti"), classes, docs, width))
+
+
+def _mixed_lists(lists: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """List entries with their group, for lists that hold several groups.
 
-    In each shingle's list, the group with the most members is only compared
-    with the members of other groups, never with itself.
+    ``main`` is the group with the most members in the list, and ``pivots`` some
+    of those members, others in each turn.
     """
     rows = lists.join(groups, "key", "left").select(
-        "shingle", "key", "matches", F.coalesce("grp", "key").alias("grp")
+        "shingle", "key", "matches", "size", F.coalesce("grp", "key").alias("grp")
     )
+    drawn = [F.min_by("key", F.xxhash64("key", F.lit(turn * PIVOTS + i))) for i in range(PIVOTS)]
     main = (
-        rows.groupBy("shingle", "grp").count().groupBy("shingle")
-        .agg(F.max_by("grp", F.struct("count", "grp")).alias("main"), F.count("*").alias("n"))
-        .where("n > 1").select("shingle", "main")
+        rows.groupBy("shingle", "grp").agg(F.count("*").alias("n"), F.array(*drawn).alias("first"))
+        .groupBy("shingle")
+        .agg(F.max_by(F.struct("grp", "first"), F.struct("n", "grp")).alias("most"), F.count("*").alias("groups"))
+        .where("groups > 1").select("shingle", F.col("most.grp").alias("main"), F.col("most.first").alias("pivots"))
     )
-    mixed = rows.join(main, "shingle")
-    minor = mixed.where("grp != main").select(
-        "shingle", F.col("key").alias("key_a"), F.col("grp").alias("grp_a"), F.col("matches").alias("matches_a")
-    )
-    other = mixed.select(
-        "shingle", "main", F.col("key").alias("key_b"), F.col("grp").alias("grp_b"), F.col("matches").alias("matches_b")
+    return rows.join(main, "shingle")
+
+
+def _nearest_pivots(entries: DataFrame) -> DataFrame:
+    """For each key and draw the pivot with which it shares most prefix shingles, if they are enough."""
+    return (
+        entries.select("key", "matches", F.posexplode("pivots").alias("draw", "pivot"))
+        .groupBy("key", "draw", "pivot").agg(F.count("*").alias("shared"), F.max("matches").alias("matches"))
+        .where("shared >= matches")
+        .groupBy("key", "draw").agg(F.max_by("pivot", F.struct("shared", "pivot")).alias("key_b"))
+        .select(F.col("key").alias("key_a"), "key_b").distinct()
     )
+
+
+def _open_pairs(mixed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of keys in different groups that share enough prefix shingles.
+
+    In each list the main group is only compared with members of other groups,
+    never with itself. Of two sets, let the first be the one whose prefix ends
+    earlier in the global order. What they share beyond it lies outside the
+    first's prefix, so the prefixes must share the rest of the overlap that
+    their sizes ask for. That is at least the smaller number of matches.
+    """
+    columns = ["key", "grp", "size", F.expr(f"({percent} * size + 99) div 100 - matches").alias("outside")]
+    minor = mixed.where("grp != main").select("shingle", F.struct(*columns).alias("a"))
+    other = mixed.select("shingle", "main", F.struct(*columns).alias("b"))
+    overlap = F.expr(f"({percent} * (a.size + b.size) + {99 + percent}) div {100 + percent}")
     return (
         minor.join(other, "shingle")
-        .where("grp_a != grp_b and (grp_b = main or key_a < key_b)")
-        .groupBy(F.least("key_a", "key_b").alias("key_a"), F.greatest("key_a", "key_b").alias("key_b"))
-        .agg(F.count("*").alias("shared"), F.min(F.least("matches_a", "matches_b")).alias("needed"))
-        .where("shared >= needed").select("key_a", "key_b")
+        .where("a.grp != b.grp and (b.grp = main or a.key < b.key)")
+        .where(f"100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)")
+        .select(
+            F.least("a.key", "b.key").alias("key_a"), F.greatest("a.key", "b.key").alias("key_b"),
+            (overlap - F.greatest("a.outside", "b.outside")).alias("needed"),
+        )
+        .groupBy("key_a", "key_b", "needed").count().where("count >= needed").select("key_a", "key_b")
     )
 
 
@@ -273,35 +334,33 @@ def ngram_groups(
     in_list = Window.partitionBy("shingle", "part")
     lists = stored(
         narrow.where("row_id is not null").select("text")
-        .mapInArrow(_prefixes(counts, width, percent), "shingle bigint, part int, key bigint, matches int")
+        .mapInArrow(_prefixes(counts, width, percent), "shingle bigint, part int, key bigint, matches int, size int")
         .withColumn("pivot", F.min("key").over(in_list))
         .withColumn("last", F.max("key").over(in_list))
         .where("pivot != last or part >= 0")
-        .select("shingle", "key", "matches", "pivot")
+        .select("shingle", "key", "matches", "size", "pivot")
         .distinct(),
         "shingle_lists",
     )
     classes = (
         members.where("size > 0 and row_id is not null").groupBy("key", "check").agg(F.min("row_id").alias("first"))
     )
-    wanted = classes.join(lists.select("key").distinct(), "key", "left_semi")
-    sets = stored(
-        narrow.join(wanted.select(F.col("first").alias("row_id")).distinct(), "row_id", "left_semi")
-        .mapInArrow(_set_rows(width), "row_id bigint, key bigint, check bigint, packed binary")
-        .join(wanted.select(F.col("first").alias("row_id"), "key", "check"), ["row_id", "key", "check"], "left_semi")
-        .dropDuplicates(["key", "check"])
-        .select("key", F.struct("row_id", "key", "check").alias("node"), "packed"),
-        "shingle_sets",
-    )
-
-    nearest = (
-        lists.where("key != pivot").groupBy("key", "pivot").count()
-        .groupBy("key").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("key_b"))
-        .withColumnRenamed("key", "key_a")
-    )
-    links = stored(_verified(nearest, sets, percent), "links")
-    groups = connected_components(links).select(F.col("node.key").alias("key"), F.col("label.key").alias("grp"))
-    more = stored(_verified(_open_pairs(lists, groups), sets, percent), "links")
+    sets, links, entries = None, None, lists.where("key != pivot").withColumn("pivots", F.array("pivot"))
+    for turn in count():
+        pairs = stored(_nearest_pivots(entries), "pairs")
+        sets = _with_sets(sets, pairs, classes, narrow, width)
+        new = stored(_verified(pairs, sets, percent), "links")
+        links = new if links is None else links.unionAll(new)
+        groups = stored(
+            connected_components(links).select(F.col("node.key").alias("key"), F.col("label.key").alias("grp")), "groups"
+        )
+        mixed = _mixed_lists(lists, groups, turn)
+        # Pivots are worth another round as long as a good part of them links.
+        if new.count() <= PIVOT_YIELD * pairs.count():
+            break
+        entries = mixed.where("grp != main")
+    rest = stored(_open_pairs(mixed, percent), "pairs")
+    more = stored(_verified(rest, _with_sets(sets, rest, classes, narrow, width), percent), "links")
     found = connected_components(links.unionAll(more)).select(
         F.col("node.key").alias("key"), F.col("node.check").alias("check"), F.col("label.row_id").alias("smallest")
     )
