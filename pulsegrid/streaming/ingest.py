@@ -16,22 +16,6 @@ QUARANTINE_SCHEMA = (
     "kafka_partition INT, kafka_offset BIGINT, broker_ts TIMESTAMP, record_value STRING, reason STRING"
 )
 
-# How far behind the newest broker time a re-delivered copy may still arrive.
-REDELIVERY_HORIZON = "1 hour"
-
-
-def distinct_stream_records(stream: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Drop re-delivered copies of records across micro-batches.
-
-    Copies are identical, broker time included, so the broker time joins the
-    key and the watermark on it lets the state forget keys older than the
-    horizon: the de-duplication state stays bounded.
-    """
-    return stream.withWatermark("broker_ts", horizon).dropDuplicates(
-        ["kafka_partition", "kafka_offset", "broker_ts"]
-    )
-
-
 def ingest_batches(tables: BatchTables):
     """foreachBatch handler: decode one micro-batch into events and quarantine."""
 
@@ -40,7 +24,7 @@ def ingest_batches(tables: BatchTables):
         if batch.isEmpty() or tables.committed(batch_id):
             batch.unpersist()
             return
-        decoded = records.decoded_payloads(records.distinct_records(batch)).persist()
+        decoded = records.decoded_payloads(tables.new_records(batch, batch_id)).persist()
         tables.write(records.accepted_payloads(decoded), "events", batch_id)
         tables.write(records.rejected_payloads(decoded), "quarantine", batch_id)
         decoded.unpersist()
@@ -59,9 +43,7 @@ def run_ingest(
     record is lost or written twice.
     """
     tables = BatchTables(spark, work_dir)
-    run_until_drained(
-        distinct_stream_records(source), ingest_batches(tables), tables.path("_checkpoint")
-    )
+    run_until_drained(source, ingest_batches(tables), tables.path("_checkpoint"))
     return tables
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.config import DEFAULT, JobConfig
 from pulsegrid.functions.encode import reading_json
-from pulsegrid.functions.readings import ARRIVAL_ORDER
+from pulsegrid.functions.readings import ARRIVAL_ORDER, event_timestamp
 from pulsegrid.functions.windows import first_window_end, floor_to
 from pulsegrid.operators import lateness, metrics, records
 from pulsegrid.operators.percentiles import (
@@ -42,10 +42,9 @@ from pulsegrid.operators.percentiles import (
     split_hot,
     with_window_bounds,
 )
-from pulsegrid.operators.scan import exclusive_running
+from pulsegrid.operators.scan import running_max_before
 from pulsegrid.plans.serving import write_metric_layouts
 from pulsegrid.session import default_segments, new_work_dir, write_clock
-from pulsegrid.streaming.ingest import distinct_stream_records
 from pulsegrid.streaming.metrics import METRIC_SCHEMA, PARTIAL_SCHEMA
 from pulsegrid.streaming.runner import BatchTables, run_until_drained, table_stream
 
@@ -61,11 +60,9 @@ DEAD_LETTER_SCHEMA = (
 )
 
 
-def seeded_trace(readings: DataFrame, prior_max, segments: int | None, cfg: JobConfig) -> DataFrame:
+def seeded_trace(readings: DataFrame, prior_max, cfg: JobConfig) -> DataFrame:
     """Arrival trace of one micro-batch, continuing from the committed M."""
-    traced = exclusive_running(
-        readings, [], list(ARRIVAL_ORDER), "event_ms", "max", segments, "prior_max_ms"
-    )
+    traced = running_max_before(readings, "broker_ts", ARRIVAL_ORDER, "event_ms", "prior_max_ms")
     if prior_max is not None:
         traced = traced.withColumn(
             "prior_max_ms", F.greatest(F.col("prior_max_ms"), F.lit(int(prior_max)))
@@ -79,7 +76,7 @@ def _batch_readings(tables: BatchTables, batch: DataFrame, batch_id: int):
     The decoded micro-batch is used by several writes, so it is persisted for
     the duration of the batch; its size is bounded by the trigger.
     """
-    decoded = records.decoded_payloads(records.distinct_records(batch)).persist()
+    decoded = records.decoded_payloads(tables.new_records(batch, batch_id)).persist()
     tables.write(records.rejected_payloads(decoded), "quarantine", batch_id)
     return decoded, records.accepted_payloads(decoded)
 
@@ -110,7 +107,7 @@ def dead_letter_batches(tables: BatchTables, cfg: JobConfig = DEFAULT):
         last = tables.last_commit()
         prior = None if last is None else last["max_ms"]
         decoded, readings = _batch_readings(tables, batch, batch_id)
-        traced = seeded_trace(readings, prior, default_segments(tables.spark), cfg)
+        traced = seeded_trace(readings, prior, cfg)
         classified = lateness.classify(traced, cfg)
         _dead_letters(tables, classified, batch_id)
         top = readings.agg(F.max("event_ms").alias("m")).first()["m"]
@@ -127,7 +124,7 @@ def run_dead_letter_stream(
 ) -> BatchTables:
     tables = BatchTables(spark, work_dir)
     run_until_drained(
-        distinct_stream_records(source), dead_letter_batches(tables, cfg), tables.path("_checkpoint")
+        source, dead_letter_batches(tables, cfg), tables.path("_checkpoint")
     )
     return tables
 
@@ -221,7 +218,7 @@ def strict_job_batches(tables: BatchTables, cfg: JobConfig = DEFAULT, clock=None
             else tables.read_batch("state", STATE_SCHEMA, last["batch"])
         )
         decoded, readings = _batch_readings(tables, batch, batch_id)
-        traced = seeded_trace(readings, prior, segments, cfg)
+        traced = seeded_trace(readings, prior, cfg)
         classified = lateness.classify(traced, cfg).persist()
         _dead_letters(tables, classified, batch_id)
         top = classified.agg(F.max("event_ms").alias("m")).first()["m"]
@@ -240,7 +237,7 @@ def strict_job_batches(tables: BatchTables, cfg: JobConfig = DEFAULT, clock=None
                 "device_id",
                 first_window_end(F.col("event_ms"), cfg.slide_ms).alias("_base"),
                 lateness.first_joined_slot(cfg).alias("_lo"),
-                (lateness.first_fired_slot(cfg) - 1).alias("_hi"),
+                F.least(lateness.first_fired_slot(cfg) - 1, F.lit(cfg.windows_per_event)).alias("_hi"),
             )
             .where(F.col("_lo") <= F.col("_hi"))
             .select(
@@ -308,7 +305,7 @@ def run_strict_job(
     """Run the strict job from ``source`` (payload-log shape) until drained."""
     tables = BatchTables(spark, work_dir)
     run_until_drained(
-        distinct_stream_records(source),
+        source,
         strict_job_batches(tables, cfg, clock),
         tables.path("_checkpoint"),
     )
@@ -335,7 +332,7 @@ def cpu_p95_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def native_windows(decoded_stream: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Spark's own watermark and sliding windows over decoded readings (update output)."""
     readings = decoded_stream.where(F.col("reason").isNull()).withColumn(
-        "event_time", F.timestamp_millis("event_ms")
+        "event_time", event_timestamp(F.col("event_ms"))
     )
     delay = f"{cfg.out_of_order_minutes + cfg.allowed_lateness_minutes} minutes"
     window = F.window("event_time", f"{cfg.window_minutes} minutes", f"{cfg.slide_minutes} minutes")

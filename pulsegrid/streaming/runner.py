@@ -12,16 +12,21 @@ folders the job itself created below it are ever replaced.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.readings import RECORD_KEY
 from pulsegrid.sources.tables import SCHEMAS
 
+COMMIT_SCHEMA = "committed_batch BIGINT, max_ms BIGINT"
+RECORD_SCHEMA = "kafka_partition INT, kafka_offset BIGINT"
+
 
 def table_stream(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
-    """Stream the Parquet files ``<name>*.parquet`` of ``folder`` with the table's schema.
+    """Stream the Parquet files or folders ``<name>*.parquet`` of ``folder`` with the table's schema.
 
     Files are taken in modification-time order, ``max_files_per_trigger`` per
     micro-batch; the Kafka source takes their place in production.
@@ -29,8 +34,7 @@ def table_stream(
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", int(max_files_per_trigger))
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{name}*.parquet")
     )
 
 
@@ -62,11 +66,16 @@ class BatchTables:
         df.write.mode("overwrite").parquet(f"{self.path(table)}/batch={int(batch_id)}")
 
     def _commits(self) -> DataFrame | None:
-        path = self.path("_commits")
+        return self._stored("_commits", f"{COMMIT_SCHEMA}, batch INT")
+
+    def _stored(self, table: str, schema: str) -> DataFrame | None:
+        """A table's rows, or None if nothing was written yet. Any other error stops the batch."""
         try:
-            return self.spark.read.parquet(path)
-        except Exception:
-            return None
+            return self.spark.read.schema(schema).parquet(self.path(table))
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def committed(self, batch_id: int) -> bool:
         commits = self._commits()
@@ -92,9 +101,8 @@ class BatchTables:
 
     def read(self, table: str, schema: str, committed_only: bool = True) -> DataFrame:
         """All committed batches of ``table`` (an empty frame when none exist)."""
-        try:
-            rows = self.spark.read.schema(f"{schema}, batch INT").parquet(self.path(table))
-        except Exception:
+        rows = self._stored(table, f"{schema}, batch INT")
+        if rows is None:
             return self.spark.createDataFrame([], schema)
         if committed_only:
             commits = self._commits()
@@ -104,7 +112,18 @@ class BatchTables:
         return rows.drop("batch")
 
     def read_batch(self, table: str, schema: str, batch_id: int) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.path(table)}/batch={int(batch_id)}")
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        """The rows of one batch, which must have been written."""
+        return self.spark.read.schema(schema).parquet(f"{self.path(table)}/batch={int(batch_id)}")
+
+    def new_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's records, each once, without those of committed batches.
+
+        Records may arrive any time late, so nothing is forgotten. Only stored
+        keys within the batch's range of offsets are read.
+        """
+        fresh = batch.dropDuplicates(list(RECORD_KEY))
+        low, high = batch.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
+        seen = self.read("_records", RECORD_SCHEMA).where(F.col("kafka_offset").between(low, high))
+        fresh = fresh.join(seen, list(RECORD_KEY), "left_anti").persist()
+        self.write(fresh.select(*RECORD_KEY), "_records", batch_id)
+        return fresh
