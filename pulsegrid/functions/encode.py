@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_MILLIS_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
-
-
 def reading_json(device_id: Column, event_ms: Column, cpu_usage: Column) -> Column:
     """Compact wire JSON of a reading: deviceId, timestamp (epoch ms), cpuUsage, in that order."""
     return F.to_json(
@@ -22,11 +19,16 @@ def reading_json(device_id: Column, event_ms: Column, cpu_usage: Column) -> Colu
 def iso_utc_millis(ts: Column) -> Column:
     """ISO-8601 text of a timestamp in UTC with millisecond precision.
 
-    ``date_format`` renders in the session time zone, so the instant is first
-    shifted by that zone's offset; the result does not depend on the session.
+    Seconds are counted from 1970 on a clock without a time zone, so neither
+    the session's zone nor its clock changes matter.
     """
-    return F.date_format(
-        F.to_utc_timestamp(ts, F.current_timezone()), ISO_MILLIS_UTC
+    ms = F.unix_millis(ts)
+    part = F.pmod(ms, F.lit(1000))
+    seconds = F.call_function("div", ms - part, F.lit(1000))
+    clock = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return F.concat(
+        F.replace(clock.cast("string"), F.lit(" "), F.lit("T")),
+        F.lit("."), F.lpad(part.cast("string"), 3, "0"), F.lit("Z"),
     )
 
 

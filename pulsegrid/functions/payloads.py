@@ -22,22 +22,25 @@ REASON_TIMESTAMP = "timestamp"
 REASON_USAGE = "usage"
 
 # A string timestamp: optional minus sign, then digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # A string usage: a decimal number, optionally signed, with optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # JSON text whose first non-blank character opens an object.
 OBJECT_TEXT = r"^[ \t\r\n]*\{"
 
+# Follows the payload in the parsed text, so that anything else after the object shows.
+END_MARK = "end-of-record"
+
 _NUMERIC_KINDS = ("BIGINT", "DOUBLE", "FLOAT")
 
 
 def _field_kind(parsed: Column, field: str) -> Column:
     """JSON type of one top-level field: STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID or null."""
-    return F.schema_of_variant(F.variant_get(parsed, f"$.{field}", "variant"))
+    return F.schema_of_variant(F.variant_get(parsed, f"$[0].{field}", "variant"))
 
 
 def _field_text(parsed: Column, field: str) -> Column:
-    return F.try_variant_get(parsed, f"$.{field}", "string")
+    return F.try_variant_get(parsed, f"$[0].{field}", "string")
 
 
 def decode_payloads_frame(df: DataFrame, value_col: str = "record_value") -> DataFrame:
@@ -52,8 +55,16 @@ def decode_payloads_frame(df: DataFrame, value_col: str = "record_value") -> Dat
     re-evaluate the parse in every branch.
     """
     value = F.col(value_col)
-    parsed = df.withColumn("_json", F.try_parse_json(value)).withColumn(
-        "_is_object", F.coalesce(F.col("_json").isNotNull() & value.rlike(OBJECT_TEXT), F.lit(False))
+    parsed = df.withColumn(
+        "_json", F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{END_MARK}"]')))
+    ).withColumn(
+        "_is_object",
+        F.coalesce(
+            value.rlike(OBJECT_TEXT)
+            & (F.try_variant_get(F.col("_json"), "$[1]", "string") == END_MARK)
+            & F.try_variant_get(F.col("_json"), "$[2]", "string").isNull(),
+            F.lit(False),
+        ),
     )
     j = F.col("_json")
     fields = (

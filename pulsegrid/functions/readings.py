@@ -12,6 +12,8 @@ STATUS_USAGE = "usage"
 
 # Arrival order of records: broker time, then partition, then offset.
 ARRIVAL_ORDER = ("broker_ts", "kafka_partition", "kafka_offset")
+# Timestamps count microseconds in 64 bits.
+MAX_TIMESTAMP_MS = (2**63 - 1) // 1000
 RECORD_KEY = ("kafka_partition", "kafka_offset")
 
 
@@ -34,5 +36,14 @@ def reading_status(device_id: Column, event_ms: Column, cpu_usage: Column) -> Co
     )
 
 
+def event_timestamp(event_ms: Column) -> Column:
+    """Event time as a timestamp; null where it lies beyond what a timestamp holds.
+
+    Units are never checked, so microseconds or nanoseconds may arrive as
+    milliseconds. Such readings stay valid.
+    """
+    return F.when(F.abs(event_ms.cast("decimal(20,0)")) <= MAX_TIMESTAMP_MS, F.timestamp_millis(event_ms))
+
+
 def is_valid_reading(device_id: Column, event_ms: Column, cpu_usage: Column) -> Column:
     return device_id.isNotNull() & event_ms.isNotNull() & finite(cpu_usage)

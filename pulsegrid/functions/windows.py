@@ -18,7 +18,7 @@ def floor_to(ms: Column, unit_ms: int) -> Column:
 
 def floor_units(ms: Column, unit_ms: int) -> Column:
     """floor(ms / unit_ms) as a long."""
-    return F.floor(floor_to(ms, unit_ms) / F.lit(unit_ms)).cast("bigint")
+    return F.call_function("div", floor_to(ms, unit_ms), F.lit(unit_ms))
 
 
 def first_window_end(ms: Column, slide_ms: int) -> Column:

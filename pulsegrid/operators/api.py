@@ -40,7 +40,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         "received_at",
         "http_method",
         route.alias("route"),
-        F.when(route == "device", F.try_url_decode(device_raw)).alias("device_key"),
+        F.when(route == "device", F.try_url_decode(F.replace(device_raw, F.lit("+"), F.lit("%2B")))).alias("device_key"),
         F.when((route == "top") & ~too_big, F.coalesce(digits.try_cast("int"), F.lit(0))).alias(
             "top_n"
         ),

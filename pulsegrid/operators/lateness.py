@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pulsegrid.config import DEFAULT, MINUTE_MS, JobConfig
 from pulsegrid.functions.readings import ARRIVAL_ORDER
 from pulsegrid.functions.windows import first_window_end, floor_units
-from pulsegrid.operators.scan import exclusive_running
+from pulsegrid.operators.scan import exclusive_running, running_max_before
 
 ON_TIME = "on_time"
 REVISING = "revising"
@@ -37,16 +37,14 @@ def _slides(cfg: JobConfig, ms: int) -> int:
     return ms // cfg.slide_ms
 
 
-def arrival_trace(readings: DataFrame, segments: int, cfg: JobConfig = DEFAULT) -> DataFrame:
+def arrival_trace(readings: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Add ``prior_max_ms`` (M) and ``watermark_ms`` to valid, de-duplicated readings.
 
     M is a running maximum over the global arrival order (broker time,
-    partition, offset), computed with a range-segmented scan so no task holds
-    more than one segment of the stream.
+    partition, offset), carried from second to second so that no task orders
+    more than the readings of one second.
     """
-    traced = exclusive_running(
-        readings, [], list(ARRIVAL_ORDER), "event_ms", "max", segments, "prior_max_ms"
-    )
+    traced = running_max_before(readings, "broker_ts", ARRIVAL_ORDER, "event_ms", "prior_max_ms")
     return traced.withColumn(
         "watermark_ms", F.col("prior_max_ms") - F.lit(cfg.watermark_offset_ms)
     )

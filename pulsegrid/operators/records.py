@@ -10,6 +10,7 @@ from pulsegrid.functions.payloads import decode_payloads_frame
 from pulsegrid.functions.readings import (
     RECORD_KEY,
     STATUS_VALID,
+    event_timestamp,
     is_valid_reading,
     reading_status,
 )
@@ -30,7 +31,7 @@ def with_status(readings: DataFrame) -> DataFrame:
     return readings.withColumn(
         "status",
         reading_status(F.col("device_id"), F.col("event_ms"), F.col("cpu_usage")),
-    ).withColumn("event_time", F.timestamp_millis("event_ms"))
+    ).withColumn("event_time", event_timestamp(F.col("event_ms")))
 
 
 def valid_readings(reading_log: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def valid_readings(reading_log: DataFrame) -> DataFrame:
         is_valid_reading(F.col("device_id"), F.col("event_ms"), F.col("cpu_usage"))
     )
     return distinct_records(checked).withColumn(
-        "event_time", F.timestamp_millis("event_ms")
+        "event_time", event_timestamp(F.col("event_ms"))
     )
 
 
@@ -76,7 +77,7 @@ def accepted_payloads(decoded: DataFrame) -> DataFrame:
         "broker_ts",
         "device_id",
         "event_ms",
-        F.timestamp_millis("event_ms").alias("event_time"),
+        event_timestamp(F.col("event_ms")).alias("event_time"),
         "cpu_usage",
     )
 

@@ -172,6 +172,32 @@ def exclusive_running(
     return out.drop(_SEG)
 
 
+def running_max_before(df: DataFrame, time_col: str, order_cols: Sequence[str], value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the greatest ``value_col`` of all rows strictly before each row.
+
+    ``order_cols`` starts with the timestamp ``time_col``. A maximum over
+    earlier rows needs no sort of all rows: the maxima of whole seconds are
+    carried forward in a small table, in two levels (days, then seconds), and
+    only the rows of one second are ordered. Null when nothing precedes.
+    """
+    before = (Window.unboundedPreceding, -1)
+    second = F.unix_seconds(time_col)
+    day = F.call_function("div", F.col("_second"), F.lit(86_400))
+    seconds = df.groupBy(second.alias("_second")).agg(F.max(value_col).alias("_most")).withColumn("_day", day)
+    days = seconds.groupBy("_day").agg(F.max("_most").alias("_day_most")).select(
+        "_day", F.max("_day_most").over(Window.orderBy("_day").rowsBetween(*before)).alias("_days_before")
+    )
+    inside_day = F.max("_most").over(Window.partitionBy("_day").orderBy("_second").rowsBetween(*before))
+    carried = seconds.withColumn("_inside", inside_day).join(days, "_day").select(
+        "_second", F.greatest("_inside", "_days_before").alias(_CARRY)
+    )
+    inside_second = F.max(value_col).over(Window.partitionBy("_second").orderBy(*order_cols).rowsBetween(*before))
+    return (
+        df.withColumn("_second", second).withColumn(out_col, inside_second).join(carried, "_second")
+        .withColumn(out_col, F.greatest(out_col, _CARRY)).drop("_second", _CARRY)
+    )
+
+
 def global_rank(
     df: DataFrame, order_cols: Sequence[ColumnOrName], segments: int | None, out_col: str = "rank"
 ) -> DataFrame:
