@@ -21,7 +21,7 @@ METRIC_COLUMNS = list(metrics.METRIC_COLUMNS)
 def _traced_with_final(spark: SparkSession, tables_dir: str, cfg: JobConfig):
     """The arrival trace and the greatest valid event time (read without a shuffle)."""
     top = final_max_ms(raw_valid(spark, tables_dir))
-    return lateness.arrival_trace(readings(spark, tables_dir), default_segments(spark), cfg), top
+    return lateness.arrival_trace(readings(spark, tables_dir), cfg), top
 
 
 def backfill_values(

@@ -10,7 +10,6 @@ from pulsegrid.functions.readings import is_valid_reading
 from pulsegrid.operators.lateness import arrival_trace
 from pulsegrid.operators.metrics import resolve_upserts
 from pulsegrid.operators.records import valid_readings
-from pulsegrid.session import default_segments
 from pulsegrid.sources import tables
 
 
@@ -31,7 +30,7 @@ def raw_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def traced(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Valid readings with M (``prior_max_ms``) and the watermark, in arrival order."""
-    return arrival_trace(readings(spark, tables_dir), default_segments(spark), cfg)
+    return arrival_trace(readings(spark, tables_dir), cfg)
 
 
 def final_max_ms(valid: DataFrame):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulsegrid.config import DEFAULT, JobConfig
 from pulsegrid.operators import lateness
 from pulsegrid.operators.records import encode_readings
-from pulsegrid.plans.common import traced
+from pulsegrid.plans.common import raw_valid, traced
 from pulsegrid.sources.topics import KafkaTopic, write_records_folder, write_records_kafka
 
 
@@ -87,4 +87,4 @@ def allowed_lateness_what_if(
 
 def watermark_lag_by_minute(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Per arrival minute, the watermark and how far it trails arrival time."""
-    return lateness.watermark_by_minute(traced(spark, tables_dir, cfg), cfg)
+    return lateness.watermark_by_minute(raw_valid(spark, tables_dir), cfg)

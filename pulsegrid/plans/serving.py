@@ -46,6 +46,9 @@ def write_metric_layouts(
         .write.mode(mode)
         .parquet(by_device_path)
     )
+    # The second layout copies the first: computing the rows again could give
+    # them another write time.
+    resolved = resolved.sparkSession.read.schema(resolved.select(*cols).schema).parquet(by_device_path)
     utc_day = F.to_date(F.to_utc_timestamp(F.col("window_end"), F.current_timezone()))
     by_window = [F.col("window_end").desc(), F.col("device_id").desc()]
     (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.config import DEFAULT, JobConfig
+from pulsegrid.functions.windows import first_window_end
 from pulsegrid.operators import percentiles
 from pulsegrid.operators.metrics import check_top_n, ranking_order, top_n
 from pulsegrid.plans.common import final_max_ms, raw_valid, readings
@@ -87,11 +88,23 @@ def latest_fired_top_devices(
 ) -> DataFrame:
     """Top devices by 95th percentile in the most recent emitted window, from raw readings."""
     n = check_top_n(n)
-    fired = fired_windows(spark, tables_dir, cfg)
-    latest = fired.agg(F.max("window_end").alias("window_end")).where(
-        F.col("window_end").isNotNull()
-    )
-    at_latest = fired.join(F.broadcast(latest), "window_end", "left_semi")
+    raw = raw_valid(spark, tables_dir)
+    top = final_max_ms(raw)
+    if top is None:
+        at_latest = fired_windows(spark, tables_dir, cfg)
+    else:
+        # Only the readings of the latest emitted window that holds any are needed.
+        last_fired = (top - cfg.fire_delay_ms) // cfg.slide_ms * cfg.slide_ms
+        first_end = first_window_end(F.col("event_ms"), cfg.slide_ms)
+        end = raw.where(first_end <= last_fired).agg(
+            F.max(F.least(first_end - cfg.slide_ms + cfg.window_ms, F.lit(last_fired)))
+        ).first()[0]
+        end = last_fired if end is None else end
+        inside = (F.col("event_ms") >= end - cfg.window_ms) & (F.col("event_ms") < end)
+        exact = percentiles.sliding_exact(
+            readings(spark, tables_dir).where(inside), default_segments(spark), cfg, bound=raw.where(inside)
+        )
+        at_latest = exact.where(F.col("window_end_ms") == end).select(*METRIC_KEY, F.col("value").alias("percentile95"))
     return top_n(at_latest, n, ranking_order(), default_segments(spark)).select(
         "rank", "device_id", "window_end", "percentile95"
     )

@@ -15,7 +15,7 @@ SQL = reference_sql()
 
 def traced(spark, folder):
     top = final_max_ms(raw_valid(spark, folder))
-    return arrival_trace(readings(spark, folder), 5), top
+    return arrival_trace(readings(spark, folder)), top
 
 
 def test_emissions_hot_path(spark, data_root):
