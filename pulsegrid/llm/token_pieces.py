@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Chunks remembered per task; the older half is forgotten when it is full.
+# Chunks remembered per worker; the older half is forgotten when it is full.
 REMEMBERED = 200_000
 # Texts tokenised together, in bytes.
 GROUP_BYTES = 1 << 20
@@ -35,7 +36,7 @@ class ChunkEncoder:
     def _learn(self, chunks: set[bytes]) -> None:
         known = {c: self.older[c] for c in chunks if c in self.older}
         new = [c for c in chunks if c not in known]
-        encoded = self.tokenizer.encode_batch([c.decode() for c in new], add_special_tokens=False)
+        encoded = self.tokenizer.encode_batch_fast([c.decode() for c in new], add_special_tokens=False)
         if len(self.recent) > REMEMBERED:
             self.older, self.recent = self.recent, {}
         self.recent.update(known)
@@ -55,12 +56,18 @@ class ChunkEncoder:
             yield b"".join(map(find, chunks))
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> ChunkEncoder:
+    """One encoder per Python worker, so that its memory serves all tasks of the worker."""
+    return ChunkEncoder(path)
+
+
 def _cut(tokenizer: str, end_id: int, capacity: int, with_ids: bool):
     names = ["row_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer)
+        encoder = _encoder(tokenizer)
         for batch in batches:
             keys, texts = batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())
             rows, first = [], 0
