@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.expressions import GAP, WORD, let, window_hashes, words
+from pulsegrid.llm.expressions import WORD, let, window_hashes, words
 from pulsegrid.llm.storage import stored
 
 SYMBOLS = "#*$%&|<>"
