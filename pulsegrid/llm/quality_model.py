@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.expressions import GAP, WORD, let, words
+from pulsegrid.llm.storage import stored
 
 # Words that mark abusive text.
 INSULTS = (
@@ -188,7 +189,8 @@ def fit_quality_model(
         featuresCol="_hashed", labelCol="label", weightCol="weight", probabilityCol="_good", rawPredictionCol="_raw",
         predictionCol="_class", maxIter=25, regParam=0.0003, standardization=False,
     )
-    return QualityModel(hasher, learner.fit(labelled))
+    # Fitting reads its rows several times.
+    return QualityModel(hasher, learner.fit(stored(labelled, "training_rows")))
 
 
 def score_documents(
