@@ -1,4 +1,4 @@
-"""Connected components of a link table, computed with joins."""
+"""Connected components of a link table, whole or in part, computed with joins."""
 
 from __future__ import annotations
 
@@ -52,6 +52,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def partial_components(links: DataFrame) -> DataFrame:
+    """Map every node of ``links`` to a small node that it can reach, in a fixed number of joins.
+
+    A label is the smallest node within two links, followed once more. So equal
+    labels mean one component, while a component may hold several labels.
+    That suffices where groups only save work. Returns ``node``, ``label``.
+    """
+    pairs = links.where("a != b")
+    near = pairs.selectExpr("a AS node", "b AS next").unionAll(pairs.selectExpr("b AS node", "a AS next"))
+    nearest = near.groupBy("node").agg(F.min("next").alias("next")).select("node", F.least("node", "next").alias("label"))
+    labels = stored(
+        near.join(nearest.withColumnRenamed("node", "next"), "next").groupBy("node").agg(F.min("label").alias("label")),
+        "labels",
+    )
+    above = labels.select(F.col("node").alias("label"), F.col("label").alias("top"))
+    return labels.join(above, "label", "left").select("node", F.least("label", "top").alias("label"))
+
+
+def merged_components(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels``, as ``connected_components`` returns them, after ``links`` joined some of them."""
+    hooks = labels.select(F.col("node").alias("hi"), F.col("label").alias("up"))
+    moved = connected_components(_relabel(_relabel(links, hooks, "a"), hooks, "b"))
+    known = _relabel(labels, moved.select(F.col("node").alias("hi"), F.col("label").alias("up")), "label")
+    return known.select("node", "label").unionAll(moved.join(labels, "node", "left_anti").select("node", "label"))
+
+
 def _relabel(df: DataFrame, hooks: DataFrame, column: str) -> DataFrame:
     moved = hooks.select(F.col("hi").alias(column), F.col("up").alias("_up"))
     others = [c for c in df.columns if c != column]

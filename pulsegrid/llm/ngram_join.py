@@ -15,9 +15,9 @@ Steps, all of them spread over the cluster:
    gives the global order and the cost estimates; being hashed makes it
    approximate, which affects speed and never the result.
 2. Prefix shingles are shuffled; those held by one class only are dropped.
-3. Every class is verified against one pivot it shares shingles with, in rounds
-   for as long as that links many. This joins large groups of near copies
-   without comparing all their members.
+3. Every class is verified against a few pivots it shares shingles with, in two
+   rounds. This joins large groups of near copies without comparing all their
+   members.
 4. Every remaining pair of classes that shares enough prefix shingles and is
    not yet in one group is verified. Nothing is capped, so no link that could
    join two groups is missed.
@@ -27,14 +27,13 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.components import connected_components
+from pulsegrid.llm.components import connected_components, merged_components, partial_components
 from pulsegrid.llm.shingles import mix, shingle_sets
 from pulsegrid.llm.storage import stored
 
@@ -51,11 +50,15 @@ VERIFY_COST = 20.0
 LIST_ROWS = 1_000_000
 # Members of a list's main group that the others are verified against in one round.
 PIVOTS = 4
-# Share of pivot pairs that must link for another round of pivots.
-PIVOT_YIELD = 0.01
+# Rounds of pivots before the remaining pairs are compared.
+PIVOT_ROUNDS = 2
 # Sets already emitted by a task are remembered up to this many.
 REMEMBERED = 500_000
 
+# 64-bit words of a set's parity bits.
+PARITY_WORDS = 8
+_PARITIES = [f"parity{i}" for i in range(PARITY_WORDS)]
+
 _CHECK_SEED = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -66,6 +69,16 @@ def _digests(shingles: np.ndarray) -> tuple[int, int]:
     return int(key.view(np.int64)), int(check.view(np.int64))
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """For each hash bucket whether the set has an odd number of shingles in it, as packed bits.
+
+    Two sets differ by at least as many shingles as their parities differ by bits.
+    """
+    buckets = 64 * PARITY_WORDS
+    odd = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % buckets, minlength=buckets) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _texts(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.binary()).to_pylist()
 
@@ -74,27 +87,31 @@ def _scan(width: int):
     """Per task: a row with size and digests for each document, then its shingle counts."""
     schema = pa.schema(
         [("row_id", pa.int64()), ("size", pa.int64()), ("key", pa.int64()), ("check", pa.int64()),
-         ("slice", pa.int32()), ("counts", pa.binary())]
+         ("slice", pa.int32()), ("counts", pa.binary()), *[(p, pa.int64()) for p in _PARITIES]]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
-            rows = []
+            rows, parities = [], [np.zeros((0, PARITY_WORDS), np.int64)]
             for shingles in shingle_sets(_texts(batch.column(1)), width):
+                parities.append(_parities(shingles)[None])
                 np.add.at(counts, (shingles & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
                 rows.append((len(shingles), *_digests(shingles)))
             n = len(rows)
             sizes, keys, checks = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.array(checks, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
+                 pa.array(checks, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()),
+                 *map(pa.array, np.concatenate(parities).T)],
                 schema=schema,
             )
         parts = [zlib.compress(part.tobytes(), 1) for part in np.split(counts, SLICES)]
         nulls = [pa.nulls(SLICES, pa.int64())] * 4
         yield pa.RecordBatch.from_arrays(
-            [*nulls, pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], schema=schema
+            [*nulls, pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary()),
+             *[pa.nulls(SLICES, pa.int64())] * PARITY_WORDS],
+            schema=schema,
         )
 
     return run
@@ -281,9 +298,11 @@ def _open_pairs(mixed: DataFrame, percent: int) -> DataFrame:
     never with itself. Of two sets, let the first be the one whose prefix ends
     earlier in the global order. What they share beyond it lies outside the
     first's prefix, so the prefixes must share the rest of the overlap that
-    their sizes ask for. That is at least the smaller number of matches.
+    their sizes ask for. That is at least the smaller number of matches. Pairs
+    whose parities differ by more bits than similar sets may differ by shingles
+    are left out before they are counted.
     """
-    columns = ["key", "grp", "size", F.expr(f"({percent} * size + 99) div 100 - matches").alias("outside")]
+    columns = ["key", "grp", "size", *_PARITIES, F.expr(f"({percent} * size + 99) div 100 - matches").alias("outside")]
     minor = mixed.where("grp != main").select("shingle", F.struct(*columns).alias("a"))
     other = mixed.select("shingle", "main", F.struct(*columns).alias("b"))
     overlap = F.expr(f"({percent} * (a.size + b.size) + {99 + percent}) div {100 + percent}")
@@ -291,6 +310,8 @@ def _open_pairs(mixed: DataFrame, percent: int) -> DataFrame:
         minor.join(other, "shingle")
         .where("a.grp != b.grp and (b.grp = main or a.key < b.key)")
         .where(f"100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)")
+        .where(sum(F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in _PARITIES)
+               <= F.col("a.size") + F.col("b.size") - 2 * overlap)
         .select(
             F.least("a.key", "b.key").alias("key_a"), F.greatest("a.key", "b.key").alias("key_b"),
             (overlap - F.greatest("a.outside", "b.outside")).alias("needed"),
@@ -317,7 +338,9 @@ def ngram_groups(
     narrow = docs.select(F.col(id_col).cast("bigint").alias("row_id"), F.col(text_col).cast("string").alias("text"))
     scanned = stored(
         narrow.mapInArrow(
-            _scan(width), "row_id bigint, size bigint, key bigint, check bigint, slice int, counts binary"
+            _scan(width),
+            "row_id bigint, size bigint, key bigint, check bigint, slice int, counts binary, "
+            + ", ".join(f"{p} bigint" for p in _PARITIES),
         ),
         "shingle_scan",
     )
@@ -346,22 +369,20 @@ def ngram_groups(
         members.where("size > 0 and row_id is not null").groupBy("key", "check").agg(F.min("row_id").alias("first"))
     )
     sets, links, entries = None, None, lists.where("key != pivot").withColumn("pivots", F.array("pivot"))
-    for turn in count():
+    for turn in range(PIVOT_ROUNDS):
         pairs = stored(_nearest_pivots(entries), "pairs")
         sets = _with_sets(sets, pairs, classes, narrow, width)
         new = stored(_verified(pairs, sets, percent), "links")
         links = new if links is None else links.unionAll(new)
-        groups = stored(
-            connected_components(links).select(F.col("node.key").alias("key"), F.col("label.key").alias("grp")), "groups"
-        )
+        # Groups only choose the next pivots until the last round, so parts of components do.
+        linked = connected_components(links) if turn == PIVOT_ROUNDS - 1 else partial_components(links)
+        groups = stored(linked.select(F.col("node.key").alias("key"), F.col("label.key").alias("grp")), "groups")
         mixed = _mixed_lists(lists, groups, turn)
-        # Pivots are worth another round as long as a good part of them links.
-        if new.count() <= PIVOT_YIELD * pairs.count():
-            break
         entries = mixed.where("grp != main")
-    rest = stored(_open_pairs(mixed, percent), "pairs")
+    parities = scanned.where("size > 0 and row_id is not null").groupBy("key").agg(*[F.min(p).alias(p) for p in _PARITIES])
+    rest = stored(_open_pairs(mixed.join(parities, "key"), percent), "pairs")
     more = stored(_verified(rest, _with_sets(sets, rest, classes, narrow, width), percent), "links")
-    found = connected_components(links.unionAll(more)).select(
+    found = merged_components(linked, more).select(
         F.col("node.key").alias("key"), F.col("node.check").alias("check"), F.col("label.row_id").alias("smallest")
     )
     named = classes.join(found, ["key", "check"], "left").select(
