@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import records
-from pulsegrid.plans.common import readings
+from pulsegrid.plans.common import final_max_ms, raw_valid, readings
 from pulsegrid.sources import tables
 from pulsegrid.sources.topics import KafkaTopic, write_records_folder, write_records_kafka
 
@@ -136,3 +136,26 @@ def retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
+
+
+def device_silence_gaps(spark: SparkSession, tables_dir: str, gap_minutes: int = 5) -> DataFrame:
+    """Stretches of event time longer than ``gap_minutes`` in which a device sent no reading.
+
+    A stretch still open at the greatest event time of all devices has no
+    ``next_ms``. Two readings within one block of ``gap_minutes`` are never too
+    far apart, so only each block's first and last event time are compared.
+    """
+    valid = raw_valid(spark, tables_dir)
+    gap_ms = int(gap_minutes) * 60_000
+    block = F.expr(f"event_ms div {gap_ms} - int(event_ms % {gap_ms} < 0)")
+    blocks = valid.groupBy("device_id", block.alias("block")).agg(
+        F.min("event_ms").alias("first_ms"), F.max("event_ms").alias("last_ms")
+    )
+    following = F.lead("first_ms").over(Window.partitionBy("device_id").orderBy("block"))
+    until = F.coalesce("next_ms", F.lit(final_max_ms(valid)).cast("bigint")).cast("decimal(20,0)")
+    return (
+        blocks.select("device_id", "last_ms", following.alias("next_ms"))
+        .withColumn("silent_ms", until - F.col("last_ms").cast("decimal(20,0)"))
+        .where(F.col("silent_ms") > gap_ms)
+        .select("device_id", "last_ms", "next_ms", (F.col("silent_ms").cast("double") / 60_000).alias("silent_minutes"))
+    )

@@ -16,6 +16,7 @@ BATCH_JOBS = {
     "partition_event_time_frontier": ingest.partition_event_time_frontier,
     "future_clock_readings": ingest.future_clock_readings,
     "retry_duplicates": ingest.retry_duplicates,
+    "device_silence_gaps": ingest.device_silence_gaps,
     "cpu_p95_backfill": backfill.cpu_p95_backfill,
     "backfill_merge_metrics": backfill.backfill_merge_metrics,
     "watermark_trace": lateness.watermark_trace,

@@ -47,6 +47,7 @@ ODD = [
     "dead_letter_affected_metrics",
     "api_error_rate",
     "retry_duplicates",
+    "device_silence_gaps",
     "key_payload_mismatch",
     "devices_absent_latest_window",
 ]
