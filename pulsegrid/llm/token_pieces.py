@@ -34,23 +34,22 @@ class ChunkEncoder:
         self.older: dict[bytes, bytes] = {}
 
     def _learn(self, chunks: set[bytes]) -> None:
+        """Add ``chunks`` to the recent ones."""
         known = {c: self.older[c] for c in chunks if c in self.older}
         new = [c for c in chunks if c not in known]
         encoded = self.tokenizer.encode_batch_fast([c.decode() for c in new], add_special_tokens=False)
-        if len(self.recent) > REMEMBERED:
-            self.older, self.recent = self.recent, {}
         self.recent.update(known)
         self.recent.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(new, encoded, strict=True))
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [t.split() for t in texts]
+        # Nothing is forgotten after this, so that all chunks of these texts are at hand, however many they are.
+        if len(self.recent) > REMEMBERED:
+            self.older, self.recent = self.recent, {}
         missing = {c for chunks in split for c in chunks if c not in self.recent}
         if missing:
-            kept = self.recent
             self._learn(missing)
-            if self.recent is not kept:
-                self._learn({c for chunks in split for c in chunks if c not in self.recent})
         find = self.recent.__getitem__
         for chunks in split:
             yield b"".join(map(find, chunks))

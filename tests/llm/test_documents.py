@@ -13,7 +13,8 @@ from pulsegrid.llm.lattice_lm import Lattice, lattice_scores
 from pulsegrid.llm.mixing import document_sizes, mix_sizes, repeat_documents, repeating_weights
 from pulsegrid.llm.packing import pack_pieces, sequence_tokens
 from pulsegrid.llm.quality_model import keep_scored_documents, score_documents
-from pulsegrid.llm.token_pieces import token_pieces
+from pulsegrid.llm import token_pieces as tokenising
+from pulsegrid.llm.token_pieces import ChunkEncoder, token_pieces
 
 DOCS = "doc_id bigint, text string, source string"
 ODD = [(1, None, "a"), (2, "", None), (3, "word " * 3000, "a"), (4, "one two\none two\n\n", "b"), (4, "one two\none two\n\n", "b"), (None, "x y", "b")]
@@ -68,6 +69,15 @@ def test_packing_keeps_every_token(spark):
     assert pack_pieces(pieces.where("false")).count() == 0
 
 
+def test_encoder_takes_more_new_chunks_than_it_remembers(monkeypatch):
+    monkeypatch.setattr(tokenising, "REMEMBERED", 20)
+    encoder = ChunkEncoder(path("word_bpe_49k.json"))
+    for text in (" ".join(f"a{i}" for i in range(30)), "a1 " + " ".join(f"b{i}" for i in range(30)), "a1 b2 c3"):
+        assert b"".join(encoder.encode([text.encode()])) == b"".join(
+            i.to_bytes(4, "little") for i in encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        )
+
+
 def test_model_rejects_junk_and_keeps_clean_text(spark):
     draw, words = random.Random(3), [f"lorem{c}" for c in "abcdefghijklmnopqrstuvwxyz"]
     clean = [(i, " ".join(draw.choices(words, k=60)), "a") for i in range(300)]
