@@ -29,8 +29,9 @@ INSULTS = (
 )
 BAD, GOOD, ABSTAIN = 1, 0, 2
 FEATURES = 1 << 17
-# Least score of a document that stays: doubtful ones do.
-THRESHOLD = 0.25
+# Least score of a document that stays. On reviewed documents that were held out, lower values keep
+# more junk, such as repeated words; higher ones reject more short clean texts than junk.
+THRESHOLD = 0.7
 # Largest number of documents that the linear scorer is fitted on.
 TRAINING_ROWS = 20_000
 EM_STEPS = 200

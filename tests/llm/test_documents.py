@@ -78,6 +78,16 @@ def test_encoder_takes_more_new_chunks_than_it_remembers(monkeypatch):
         )
 
 
+def test_model_rejects_most_reviewed_junk_and_keeps_clean_documents(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").where("doc_id % 4 = 0")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").withColumn("good", F.expr("quality = 1 and coalesce(toxic, 0) = 0"))
+    held_out = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)) == 0
+    scored = score_documents(docs, labels.where(~held_out).select("doc_id", "good")).join(labels.where(held_out), "doc_id")
+    kept = F.avg(F.col("kept").cast("int"))
+    assert scored.where("quality = 0").agg(kept).first()[0] < 0.05
+    assert scored.where("good").agg(kept).first()[0] > 0.95
+
+
 def test_model_rejects_junk_and_keeps_clean_text(spark):
     draw, words = random.Random(3), [f"lorem{c}" for c in "abcdefghijklmnopqrstuvwxyz"]
     clean = [(i, " ".join(draw.choices(words, k=60)), "a") for i in range(300)]
