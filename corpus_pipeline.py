@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsegrid.llm.host_rules import keep_good_documents
 from pulsegrid.llm.mixing import repeat_documents, repeating_weights
 from pulsegrid.llm.ngram_join import ngram_groups
-from pulsegrid.llm.packing import pack_pieces
+from pulsegrid.llm.packing import packed_documents
 from pulsegrid.llm.quality_model import keep_scored_documents
 from pulsegrid.llm.queries import WEIGHT_PATTERN, read, reviews, vocabulary
 from pulsegrid.llm.storage import stored
-from pulsegrid.llm.token_pieces import token_pieces
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,8 +41,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents' tokens into sequences of 4096."""
-    pieces = token_pieces(docs, vocabulary("word_bpe_49k.json"))
-    return pack_pieces(pieces).withColumnRenamed("row_id", "doc_id")
+    return packed_documents(docs, vocabulary("word_bpe_49k.json"))
 
 
 STAGES = [

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.storage import stored
+from pulsegrid.llm.token_pieces import token_pieces
 
 BLOCK_PIECES = 4000
 ISLANDS = 3
@@ -119,12 +120,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     a piece longer than ``capacity`` or without length is an error of the
     caller. An empty table gives an empty result.
     """
-    dealt = stored(pieces.withColumn("_slot", F.rand(7)), "pieces")
+    numbered = pieces.withColumn("_slot", F.rand(7)).withColumn("_row", F.monotonically_increasing_id())
+    dealt = stored(numbered, "pieces")
     blocks = max(1, -(-dealt.where(F.col("length") < capacity).count() // BLOCK_PIECES))
     block = F.when(F.col("length") < capacity, F.floor(F.col("_slot") * blocks)).otherwise(F.lit(-1))
     placed = dealt.withColumn("_block", block.cast("bigint"))
-    order = Window.partitionBy("_block").orderBy("_slot", *pieces.columns)
-    open_pieces = stored(placed.where("_block >= 0").withColumn("_no", F.row_number().over(order)), "open_pieces")
+    order = Window.partitionBy("_block").orderBy("_slot", "_row")
+    # The search needs lengths only; the tokens move once, when their places are known.
+    open_pieces = stored(
+        placed.where("_block >= 0").select("_block", "_slot", "_row", "length").withColumn("_no", F.row_number().over(order)),
+        "open_pieces",
+    )
     state = open_pieces.select(
         F.col("_block").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"),
         F.col("_no").alias("no"), "length", F.lit(None).cast("bigint").alias("own"), F.lit(None).cast("bigint").alias("guest"),
@@ -144,15 +150,22 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         F.col("block").alias("_block"), F.col("no").alias("_no"), (F.col("block") * BLOCK_PIECES * 4 + F.col("own")).alias("sequence_id")
     )
     before = Window.partitionBy("sequence_id").orderBy("_no").rowsBetween(Window.unboundedPreceding, -1)
-    packed = open_pieces.join(chosen, ["_block", "_no"]).withColumn(
-        "offset", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("bigint")
+    places = open_pieces.join(chosen, ["_block", "_no"]).select(
+        "_row", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("bigint").alias("offset")
     )
-    alone = placed.where("_block < 0").withColumn("sequence_id", -1 - F.monotonically_increasing_id())
+    packed = placed.where("_block >= 0").join(places, "_row")
+    alone = placed.where("_block < 0").withColumn("sequence_id", -1 - F.col("_row"))
     return packed.select(*pieces.columns, "sequence_id", "offset").unionAll(
         alone.select(*pieces.columns, "sequence_id", F.lit(0).cast("bigint").alias("offset"))
     )
 
 
+def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096) -> DataFrame:
+    """Tokenise documents and pack them: each piece with its place, its ``ids`` and their checksum ``ids_crc32``."""
+    packed = pack_pieces(token_pieces(docs, tokenizer, capacity, with_ids=True), capacity)
+    return packed.withColumnRenamed("row_id", "doc_id").withColumn("ids_crc32", F.crc32("ids"))
+
+
 def sequence_tokens(packed: DataFrame) -> DataFrame:
     """The ids of each sequence in order, from packed pieces that carry their ``ids``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))

@@ -11,9 +11,8 @@ from pulsegrid.llm.host_rules import judge_documents
 from pulsegrid.llm.lattice_lm import lattice_scores
 from pulsegrid.llm.mixing import document_sizes, mix_sizes, repeating_weights
 from pulsegrid.llm.ngram_join import ngram_groups
-from pulsegrid.llm.packing import pack_pieces
+from pulsegrid.llm.packing import packed_documents
 from pulsegrid.llm.quality_model import score_documents
-from pulsegrid.llm.token_pieces import token_pieces
 
 WEIGHT_PATTERN = (5.0, 2.0, 1.0)
 
@@ -41,8 +40,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into as few sequences of 4096 tokens as possible."""
-    pieces = token_pieces(read(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json"))
-    return pack_pieces(pieces).withColumnRenamed("row_id", "doc_id")
+    return packed_documents(read(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,16 +62,17 @@ def _encoder(path: str) -> ChunkEncoder:
 
 
 def _cut(tokenizer: str, end_id: int, capacity: int, with_ids: bool):
-    names = ["row_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
+    names = ["row_id", "piece", "start", "length", "ids" if with_ids else "ids_crc32"]
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
         for batch in batches:
             keys, texts = batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())
-            rows, first = [], 0
+            kinds = [batch.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), pa.binary() if with_ids else pa.int64()]
+            first = 0
             while first < len(keys):
-                last, size = first, 0
+                rows, last, size = [], first, 0
                 while last < len(keys) and size < GROUP_BYTES:
                     size += len(texts[last].as_py() or b"")
                     last += 1
@@ -80,13 +81,11 @@ def _cut(tokenizer: str, end_id: int, capacity: int, with_ids: bool):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[at : at + 4 * capacity]
-                        rows.append((key, piece, at // 4, len(part) // 4, zlib.crc32(part)) + (part,) * with_ids)
+                        rows.append((key, piece, at // 4, len(part) // 4, part if with_ids else zlib.crc32(part)))
                 first = last
-            kinds = [batch.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            columns = list(zip(*rows, strict=True)) or [()] * len(names)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds, strict=False)], names=names
-            )
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names
+                )
 
     return run
 
@@ -100,11 +99,11 @@ def token_pieces(
     ``tokenizer`` is the path of a tokenizer file that every executor can read;
     it must drop white space. Each document's ids are followed by ``end_id``.
     Only longer documents are cut. Returns ``row_id``, ``piece``, ``start``,
-    ``length``, ``ids_crc32`` and, if asked for, ``ids`` (little-endian
-    unsigned 32-bit). A null or empty text is the end id alone.
+    ``length`` and either ``ids`` (little-endian unsigned 32-bit) or only their
+    checksum, ``ids_crc32``. A null or empty text is the end id alone.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"row_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids binary" * with_ids
+    schema = f"row_id {kind}, piece int, start bigint, length bigint, " + ("ids binary" if with_ids else "ids_crc32 bigint")
     return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(
         _cut(tokenizer, end_id, capacity, with_ids), schema
     )

@@ -3,16 +3,20 @@
 import math
 import os
 import random
+import struct
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import packing
 from pulsegrid.llm.chat_windows import chat_windows, format_turn, parse_window, unescape
 from pulsegrid.llm.host_rules import host_verdicts, judge_documents, keep_good_documents
 from pulsegrid.llm.lattice_lm import Lattice, lattice_scores
 from pulsegrid.llm.mixing import document_sizes, mix_sizes, repeat_documents, repeating_weights
 from pulsegrid.llm.packing import pack_pieces, sequence_tokens
 from pulsegrid.llm.quality_model import keep_scored_documents, score_documents
+from pulsegrid.llm.queries import packed_sequences
 from pulsegrid.llm import token_pieces as tokenising
 from pulsegrid.llm.token_pieces import ChunkEncoder, token_pieces
 
@@ -69,6 +73,19 @@ def test_packing_keeps_every_token(spark):
     assert pack_pieces(pieces.where("false")).count() == 0
 
 
+def test_packed_table_holds_the_tokens(spark, scratch):
+    docs = spark.createDataFrame([(1, "one two three", "a"), (2, "word " * 5000, "a"), (3, None, "b")], DOCS)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    tokenizer = ChunkEncoder(path("word_bpe_49k.json")).tokenizer
+    expected = {r.doc_id: tokenizer.encode(r.text or "", add_special_tokens=False).ids + [1] for r in docs.collect()}
+    for packed in (packed_sequences(spark, scratch), packing(spark, docs, scratch)):
+        found = {}
+        for r in packed.orderBy("doc_id", "piece").collect():
+            assert r.ids_crc32 == zlib.crc32(r.ids) and len(r.ids) == 4 * r.length
+            found.setdefault(r.doc_id, []).extend(struct.unpack(f"<{r.length}I", r.ids))
+        assert found == expected
+
+
 def test_encoder_takes_more_new_chunks_than_it_remembers(monkeypatch):
     monkeypatch.setattr(tokenising, "REMEMBERED", 20)
     encoder = ChunkEncoder(path("word_bpe_49k.json"))
