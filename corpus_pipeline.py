@@ -7,7 +7,8 @@ work folder and hands the next stage the written table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from pulsegrid.llm.host_rules import keep_good_documents
 from pulsegrid.llm.mixing import repeat_documents, repeating_weights
@@ -29,9 +30,17 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    copies = ngram_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    Rows are told apart by id and text, so an id may repeat or be null. Of rows
+    equal in both, one stays.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.col("doc_id").isNull(), "text"))
+    ids = keyed.groupBy("_key").agg(F.min("doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))
+    kept = ngram_groups(keyed, "_key").join(ids, "_key").groupBy("component_id").agg(first.alias("first")).select("first._key")
+    equal = Window.partitionBy("_key").orderBy("doc_id")
+    return keyed.join(kept, "_key", "left_semi").withColumn("_nth", F.row_number().over(equal)).where("_nth = 1").select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import packing
+from corpus_pipeline import near_duplicates, packing
 from pulsegrid.llm.chat_windows import chat_windows, format_turn, parse_window, unescape
 from pulsegrid.llm.host_rules import host_verdicts, judge_documents, keep_good_documents
 from pulsegrid.llm.lattice_lm import Lattice, lattice_scores
@@ -62,6 +62,14 @@ def test_mix_meets_targets_and_repeats_rows(spark):
     assert mix_sizes(document_sizes(nothing), repeating_weights(nothing, "source", (1,))).count() == 0
 
 
+def test_near_duplicates_are_dropped_row_by_row(spark):
+    one, other, third = (" ".join(f"{c}{i}" for i in range(20)) for c in "xyz")
+    rows = [(1, one), (2, one), (2, other), (3, third), (3, third), (None, one), (None, third), (4, ""), (5, None)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in rows], DOCS)
+    kept = near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == [(1, one), (2, other), (3, third), (4, ""), (5, "")]
+
+
 def test_packing_keeps_every_token(spark):
     pieces = token_pieces(spark.createDataFrame(ODD, DOCS), path("word_bpe_49k.json"), capacity=512, with_ids=True)
     packed = pack_pieces(pieces, 512)
