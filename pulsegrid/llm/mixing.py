@@ -208,18 +208,23 @@ def repeat_documents(
 ) -> DataFrame:
     """The rows of ``docs``, each repeated as often as the mix takes it.
 
-    Rows that share id, source and size take the smallest number of copies
-    chosen for any of them. Rows with a null id are judged by source and size.
+    Rows that share id, source and size each take a number of copies of their
+    own, so that repeated rows and null ids count in full.
     """
+    def key(row_id: Column, source: Column, size: Column) -> Column:
+        return F.xxhash64(row_id, row_id.isNull(), source, source.isNull(), size.cast("bigint"))
+
+    # Of the rows with one key, the first _more[c] take more than c copies.
     plan = (
         mix_sizes(document_sizes(docs, id_col, text_col, source_col), weights, share, max_copies)
-        .groupBy("row_id", "source", "size").agg(F.min("copies").alias("_copies")).where("_copies > 0")
+        .groupBy(key(F.col("row_id"), F.col("source"), F.col("size")).alias("_mix"))
+        .agg(F.array(*[F.count_if(F.col("copies") > c) for c in range(max_copies)]).alias("_more"))
+        .where(F.col("_more")[0] > 0)
     )
-    keyed = docs.withColumn("_mix_size", word_count(F.col(text_col)))
-    match = (
-        keyed[id_col].eqNullSafe(plan["row_id"]) & keyed[source_col].cast("string").eqNullSafe(plan["source"])
-        & (keyed["_mix_size"] == plan["size"])
+    keyed = docs.withColumn("_mix", key(F.col(id_col), F.col(source_col).cast("string"), word_count(F.col(text_col))))
+    equal = Window.partitionBy("_mix").orderBy(F.xxhash64(text_col))
+    return (
+        keyed.join(plan, "_mix").withColumn("_nth", F.row_number().over(equal))
+        .withColumn("_copies", F.size(F.filter("_more", lambda rows: rows >= F.col("_nth"))))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).select(*docs.columns)
     )
-    return keyed.join(plan, match).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    ).select(*[keyed[c] for c in docs.columns])

@@ -62,6 +62,15 @@ def test_mix_meets_targets_and_repeats_rows(spark):
     assert mix_sizes(document_sizes(nothing), repeating_weights(nothing, "source", (1,))).count() == 0
 
 
+def test_repeated_rows_take_their_own_copies(spark):
+    rows = [(1, "w " * 10, "a")] * 40 + [(None, "v " * 10, "b")] * 40 + [(i, "u " * 10, "c") for i in range(2, 42)]
+    docs = spark.createDataFrame(rows, DOCS)
+    weights = repeating_weights(docs, "source", (5, 2, 1))
+    planned = mix_sizes(document_sizes(docs), weights).groupBy("source").agg(F.sum("copies")).collect()
+    taken = repeat_documents(docs, weights).groupBy("source").count().collect()
+    assert dict(map(tuple, taken)) == dict(map(tuple, planned)) and len(taken) == 3
+
+
 def test_near_duplicates_are_dropped_row_by_row(spark):
     one, other, third = (" ".join(f"{c}{i}" for i in range(20)) for c in "xyz")
     rows = [(1, one), (2, one), (2, other), (3, third), (3, third), (None, one), (None, third), (4, ""), (5, None)]
