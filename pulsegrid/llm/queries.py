@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegrid.llm.collocations import collocations
 from pulsegrid.llm.host_rules import judge_documents
+from pulsegrid.llm.language_id import identify_languages
 from pulsegrid.llm.lattice_lm import lattice_scores
 from pulsegrid.llm.mixing import document_sizes, mix_sizes, repeating_weights
 from pulsegrid.llm.ngram_join import ngram_groups
@@ -68,3 +70,15 @@ def lattice_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents")
     train = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2
     return lattice_scores(docs, vocabulary("piece_bpe_32k.model"), train)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most strongly bound phrases of each language."""
+    return collocations(read(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; one document in five is held out."""
+    docs = read(spark, tables_dir, "documents")
+    train = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 0
+    return identify_languages(docs, vocabulary("piece_bpe_32k.model"), train)
