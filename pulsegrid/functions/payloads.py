@@ -50,10 +50,14 @@ def decode_payloads_frame(df: DataFrame, value_col: str = "record_value") -> Dat
     ``malformed``, ``device``, ``timestamp`` or ``usage``. The typed fields
     are null unless the payload is valid.
 
+    Of a repeated field the last value counts. For that the
+    session setting ``spark.sql.variant.allowDuplicateKeys`` is switched on.
+
     The work is staged in three projections -- parse once, read each field
     once, then derive -- because conditional expressions would otherwise
     re-evaluate the parse in every branch.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     value = F.col(value_col)
     parsed = df.withColumn(
         "_json", F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{END_MARK}"]')))

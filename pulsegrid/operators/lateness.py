@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.config import DEFAULT, MINUTE_MS, JobConfig
 from pulsegrid.functions.readings import ARRIVAL_ORDER
-from pulsegrid.functions.windows import first_window_end, floor_units
+from pulsegrid.functions.windows import first_window_end, floor_units, with_windows
 from pulsegrid.operators.scan import exclusive_running, running_max_before
 
 ON_TIME = "on_time"
@@ -45,9 +45,7 @@ def arrival_trace(readings: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     more than the readings of one second.
     """
     traced = running_max_before(readings, "broker_ts", ARRIVAL_ORDER, "event_ms", "prior_max_ms")
-    return traced.withColumn(
-        "watermark_ms", F.col("prior_max_ms") - F.lit(cfg.watermark_offset_ms)
-    )
+    return traced.withColumn("watermark_ms", F.try_subtract("prior_max_ms", F.lit(cfg.watermark_offset_ms)))
 
 
 def with_lag(traced: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -72,22 +70,23 @@ def lateness_class(cfg: JobConfig = DEFAULT):
     )
 
 
+def _slot_after(slots: int, cfg: JobConfig):
+    """Index of the first window that is less than ``slots`` behind M; one above the last if none is."""
+    first = F.greatest(F.lit(1), F.col("lag_minutes") - F.lit(slots) + 1)
+    # A lag can pass 32 bits, so it is limited first.
+    return F.coalesce(F.least(first, F.lit(cfg.windows_per_event + 1)), F.lit(1)).cast("int")
+
+
 def first_joined_slot(cfg: JobConfig = DEFAULT):
     """Index j (1-based) of the earliest window the reading joins; > windows means none."""
     expire = _slides(cfg, cfg.expiry_delay_ms)
-    lag = F.col("lag_minutes")
-    return F.when(lag.isNull(), F.lit(1)).otherwise(
-        F.greatest(F.lit(1), lag - F.lit(expire) + 1)
-    ).cast("int")
+    return _slot_after(expire, cfg)
 
 
 def first_fired_slot(cfg: JobConfig = DEFAULT):
     """Index j of the earliest window that had not fired when the reading arrived."""
     fire = _slides(cfg, cfg.fire_delay_ms)
-    lag = F.col("lag_minutes")
-    return F.when(lag.isNull(), F.lit(1)).otherwise(
-        F.greatest(F.lit(1), lag - F.lit(fire) + 1)
-    ).cast("int")
+    return _slot_after(fire, cfg)
 
 
 def classify(traced: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -119,7 +118,7 @@ def missed_pairs(traced: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     """
     expire = _slides(cfg, cfg.expiry_delay_ms)
     windows = cfg.windows_per_event
-    lagged = with_lag(traced, cfg)
+    lagged = with_lag(with_windows(traced), cfg)
     last_missed = F.least(F.col("lag_minutes") - F.lit(expire), F.lit(windows))
     late = lagged.where(F.col("lag_minutes").isNotNull() & (last_missed >= 1))
     first_end = first_window_end(F.col("event_ms"), cfg.slide_ms)
@@ -213,9 +212,9 @@ def watermark_by_minute(traced: DataFrame, cfg: JobConfig = DEFAULT) -> DataFram
         per_minute, [], ["_minute_ms"], "_minute_max", "max", segments, "_before"
     )
     high = F.greatest(F.col("_before"), F.col("_minute_max"))
-    watermark = high - F.lit(cfg.watermark_offset_ms)
+    watermark = F.try_subtract(high, F.lit(cfg.watermark_offset_ms))
     return scanned.select(
         F.timestamp_millis("_minute_ms").alias("minute_start"),
         watermark.alias("watermark_ms"),
-        (F.col("_minute_ms") + F.lit(MINUTE_MS) - watermark).alias("lag_ms"),
+        F.try_subtract(F.col("_minute_ms") + F.lit(MINUTE_MS), watermark).alias("lag_ms"),
     )

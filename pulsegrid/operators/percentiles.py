@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.config import DEFAULT, JobConfig
-from pulsegrid.functions.windows import floor_to
+from pulsegrid.functions.windows import floor_to, with_windows
 from pulsegrid.operators.scan import exclusive_running
 
 # KLL accuracy parameter. Its normalised rank error is about 0.3% at 99%
@@ -38,6 +38,12 @@ def quantile_position(n: Column, q: float) -> Column:
     return F.least(F.floor(F.lit(float(q)) * n.cast("double")), n - 1).cast("bigint")
 
 
+def band_positions(n: Column, band: tuple[float, float]) -> tuple[Column, Column]:
+    """Zero-based ranks between which an approximate quantile of ``n`` values may lie."""
+    low, high = (F.lit(float(q)) * n.cast("double") for q in band)
+    return F.greatest(F.floor(low), F.lit(0)).cast("bigint"), F.least(F.ceil(high), n - 1).cast("bigint")
+
+
 def window_ends_of(ms: Column, cfg: JobConfig = DEFAULT) -> Column:
     """Array of window ends (epoch ms) of every window holding time ``ms``.
 
@@ -54,7 +60,7 @@ def window_ends_of(ms: Column, cfg: JobConfig = DEFAULT) -> Column:
 
 def window_pairs(readings: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     """(device_id, window_end_ms, value) for every reading and window holding it."""
-    return readings.select(
+    return with_windows(readings).select(
         "device_id",
         F.explode(window_ends_of(F.col("event_ms"), cfg)).alias("window_end_ms"),
         F.col("cpu_usage").alias("value"),
@@ -66,14 +72,22 @@ def _pick_sorted(values: Column, q: float) -> Column:
     return F.element_at(values, (quantile_position(n, q) + 1).cast("int"))
 
 
-def _hot_quantiles(hot_pairs: DataFrame, groups, q: float, segments: int | None) -> DataFrame:
+def _hot_quantiles(hot_pairs: DataFrame, groups, q: float, segments: int | None, band=None) -> DataFrame:
     hist = hot_pairs.groupBy(*groups, "value").agg(F.count(F.lit(1)).alias("cnt"))
     scanned = exclusive_running(
         hist, groups, ["value"], "cnt", "sum", segments, "_before", total_col="n"
     )
-    k = quantile_position(F.col("n"), q)
-    picked = scanned.where((F.col("_before") <= k) & (k < F.col("_before") + F.col("cnt")))
-    return picked.select(*groups, F.col("n").cast("bigint").alias("n"), "value")
+    n = F.col("n")
+
+    def holds(k: Column) -> Column:
+        return (F.col("_before") <= k) & (k < F.col("_before") + F.col("cnt"))
+
+    if band is None:
+        return scanned.where(holds(quantile_position(n, q))).select(*groups, n.cast("bigint").alias("n"), "value")
+    places = dict(zip(("value", "low", "high"), (quantile_position(n, q), *band_positions(n, band)), strict=True))
+    return scanned.groupBy(*groups).agg(
+        F.max("n").cast("bigint").alias("n"), *[F.max(F.when(holds(k), F.col("value"))).alias(name) for name, k in places.items()]
+    )
 
 
 def exact_quantiles(
@@ -83,12 +97,14 @@ def exact_quantiles(
     segments: int | None,
     hot_window_rows: int = HOT_WINDOW_ROWS,
     sizes: DataFrame | None = None,
+    band: tuple[float, float] | None = None,
 ) -> DataFrame:
     """Exact quantile of ``value`` per group of ``pairs``.
 
     ``sizes`` (group columns and ``n``) may be passed when the caller can
     count the groups more cheaply than a pass over ``pairs``. Returns one row
-    per group: the group columns, ``n`` and ``value``.
+    per group: the group columns, ``n`` and ``value``, and with ``band`` the
+    values ``low`` and ``high`` at its ends.
     """
     groups = list(group_cols)
     if sizes is None:
@@ -101,14 +117,10 @@ def exact_quantiles(
     sorted_values = ordinary.groupBy(*groups).agg(
         F.sort_array(F.collect_list("value")).alias("_values")
     )
-    small = sorted_values.select(
-        *groups,
-        F.size("_values").cast("bigint").alias("n"),
-        _pick_sorted(F.col("_values"), q).alias("value"),
-    )
+    small = _picked(sorted_values, groups, q, band)
     if not has_hot:
         return small
-    large = _hot_quantiles(pairs.join(hot, groups, "left_semi"), groups, q, segments)
+    large = _hot_quantiles(pairs.join(hot, groups, "left_semi"), groups, q, segments, band)
     return small.unionByName(large)
 
 
@@ -119,21 +131,29 @@ def pane_lists(readings: DataFrame, cfg: JobConfig = DEFAULT, extra_keys=()) ->
     and window instead of one per reading and window.
     """
     pane = floor_to(F.col("event_ms"), cfg.pane_ms)
-    return readings.groupBy("device_id", pane.alias("pane_ms"), *extra_keys).agg(
+    return with_windows(readings).groupBy("device_id", pane.alias("pane_ms"), *extra_keys).agg(
         F.collect_list("cpu_usage").alias("vals"), F.count(F.lit(1)).alias("cnt")
     )
 
 
-def pick_from_lists(fanned: DataFrame, groups, q: float) -> DataFrame:
-    """Per group: merge the fanned-out value lists, sort, and take the rank-k value."""
+def _picked(sorted_values: DataFrame, groups, q: float, band) -> DataFrame:
+    values = F.col("_values")
+    n = F.size(values).cast("bigint")
+    ends = [] if band is None else [
+        F.element_at(values, (k + 1).cast("int")).alias(name) for name, k in zip(("low", "high"), band_positions(n, band), strict=True)
+    ]
+    return sorted_values.select(*groups, n.alias("n"), _pick_sorted(values, q).alias("value"), *ends)
+
+
+def pick_from_lists(fanned: DataFrame, groups, q: float, band: tuple[float, float] | None = None) -> DataFrame:
+    """Per group: merge the fanned-out value lists, sort, and take the rank-k value.
+
+    With ``band`` also the values ``low`` and ``high`` at its ends.
+    """
     merged = fanned.groupBy(*groups).agg(
         F.sort_array(F.flatten(F.collect_list("vals"))).alias("_values")
     )
-    return merged.select(
-        *groups,
-        F.size("_values").cast("bigint").alias("n"),
-        _pick_sorted(F.col("_values"), q).alias("value"),
-    )
+    return _picked(merged, groups, q, band)
 
 
 def split_hot(
@@ -153,7 +173,7 @@ def split_hot(
     """
     pane = floor_to(F.col("event_ms"), cfg.pane_ms)
     source = readings if bound is None else bound
-    counts = source.groupBy("device_id", pane.alias("pane_ms")).agg(
+    counts = with_windows(source).groupBy("device_id", pane.alias("pane_ms")).agg(
         F.count(F.lit(1)).alias("readings")
     )
     sizes = fan_out_panes(counts, cfg).groupBy("device_id", "window_end_ms").agg(
@@ -163,7 +183,7 @@ def split_hot(
     if hot.isEmpty():
         return None, readings
     big = counts.where(F.col("readings") > F.lit(int(hot_window_rows))).select("device_id", "pane_ms")
-    keep = readings.withColumn("pane_ms", pane).join(big, ["device_id", "pane_ms"], "left_anti")
+    keep = with_windows(readings).withColumn("pane_ms", pane).join(big, ["device_id", "pane_ms"], "left_anti")
     return hot, keep.drop("pane_ms")
 
 
@@ -215,7 +235,7 @@ def pane_sketches(readings: DataFrame, cfg: JobConfig = DEFAULT, k: int = KLL_K)
     same windows.
     """
     pane = floor_to(F.col("event_ms"), cfg.pane_ms)
-    return readings.groupBy("device_id", pane.alias("pane_ms")).agg(
+    return with_windows(readings).groupBy("device_id", pane.alias("pane_ms")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.expr(f"kll_sketch_agg_double(cpu_usage, {int(k)})").alias("sketch"),
     )

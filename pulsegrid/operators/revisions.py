@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.config import DEFAULT, JobConfig
-from pulsegrid.functions.windows import first_window_end, floor_to
+from pulsegrid.functions.windows import first_window_end, floor_to, with_windows
 from pulsegrid.operators.lateness import first_fired_slot, first_joined_slot, with_lag
 from pulsegrid.operators.percentiles import (
     HOT_WINDOW_ROWS,
@@ -36,7 +36,7 @@ def joined_pairs(traced: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
 
     Only the joined slots fan out, so too-late readings add nothing.
     """
-    lagged = with_lag(traced, cfg)
+    lagged = with_lag(with_windows(traced), cfg)
     lo = first_joined_slot(cfg)
     fired_from = first_fired_slot(cfg)
     windows = cfg.windows_per_event
@@ -79,7 +79,7 @@ def _slot_fan_out(panes: DataFrame, lo, hi, cfg: JobConfig) -> DataFrame:
 
 
 def _with_slots(traced: DataFrame, cfg: JobConfig) -> DataFrame:
-    lagged = with_lag(traced, cfg)
+    lagged = with_lag(with_windows(traced), cfg)
     return lagged.withColumn("_first", first_joined_slot(cfg)).withColumn(
         "_fired_from", first_fired_slot(cfg)
     )
@@ -92,12 +92,14 @@ def final_window_values(
     cfg: JobConfig = DEFAULT,
     hot_window_rows: int = HOT_WINDOW_ROWS,
     bound: DataFrame | None = None,
+    band: tuple[float, float] | None = None,
 ) -> DataFrame:
     """Exact percentile of all joined readings per fired window.
 
     Readings are gathered per (device, pane, first joined slot) and the lists
     fan out to the joined windows only. Columns: device_id, window_end_ms, n,
-    value, window_start, window_end.
+    value, window_start, window_end, and with ``band`` the values ``low`` and
+    ``high`` at its ends.
     """
     hot, ordinary = split_hot(traced, cfg, hot_window_rows, bound)
     slotted = _with_slots(ordinary, cfg)
@@ -107,11 +109,11 @@ def final_window_values(
     )
     if hot is not None:
         fanned = fanned.join(hot, KEY, "left_anti")
-    picked = pick_from_lists(fanned, KEY, cfg.quantile)
+    picked = pick_from_lists(fanned, KEY, cfg.quantile, band)
     if hot is not None:
         pairs = fired_only(joined_pairs(traced, cfg), final_max_ms, cfg).select(*KEY, "value")
         picked = picked.unionByName(
-            exact_quantiles(pairs.join(hot, KEY, "left_semi"), KEY, cfg.quantile, segments, 0)
+            exact_quantiles(pairs.join(hot, KEY, "left_semi"), KEY, cfg.quantile, segments, 0, band=band)
         )
     return with_window_bounds(picked, cfg)
 

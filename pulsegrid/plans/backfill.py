@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.config import DEFAULT, JobConfig
+from pulsegrid.functions.windows import with_windows
 from pulsegrid.operators import lateness, metrics, percentiles, revisions
 from pulsegrid.operators.records import encode_readings, validated_readings
 from pulsegrid.plans.common import final_max_ms, raw_valid, readings, resolved_metrics
@@ -16,6 +17,9 @@ from pulsegrid.sources import tables
 from pulsegrid.sources.topics import write_records_folder
 
 METRIC_COLUMNS = list(metrics.METRIC_COLUMNS)
+# Quantiles between which a stored 95th percentile agrees, and the tolerance for two decimals.
+AUDIT_BAND = (0.94, 0.96)
+ROUNDING = 0.0055
 
 
 def _traced_with_final(spark: SparkSession, tables_dir: str, cfg: JobConfig):
@@ -155,6 +159,43 @@ def backfill_merge_metrics(spark: SparkSession, tables_dir: str, cfg: JobConfig
     )
 
 
+def audit_metrics(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Compare stored percentiles with expected ones that carry a band of accepted values.
+
+    ``status`` is ``unexpected`` where only the stored row exists, ``missing``
+    where it is absent or null, and otherwise ``agrees`` or ``differs``. Stored
+    values have two decimals, hence ``ROUNDING``.
+    """
+    both = stored.select("device_id", "window_end", F.col("percentile95").alias("stored_p95"), F.lit(True).alias("is_stored")).join(
+        expected.select("device_id", "window_end", F.col("value").alias("expected_p95"), "low", "high"),
+        ["device_id", "window_end"], "full_outer",
+    )
+    value = F.col("stored_p95")
+    inside = ~F.isnan(value) & value.between(F.col("low") - ROUNDING, F.col("high") + ROUNDING)
+    status = (
+        F.when(F.col("expected_p95").isNull(), "unexpected").when(value.isNull(), "missing")
+        .when(inside, "agrees").otherwise("differs")
+    )
+    return both.select("device_id", "window_end", "expected_p95", "stored_p95", status.alias("status"))
+
+
+def stored_metrics_audit(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Name the stored windows that are missing, unexpected or wrong, judged by the archive.
+
+    The archive is replayed with the stream's lateness rules. A stored percentile
+    may be approximate: it agrees between the values one per cent of the ranks
+    below and above.
+    """
+    trace, top = _traced_with_final(spark, tables_dir, cfg)
+    if top is None:
+        expected = spark.createDataFrame([], "device_id STRING, window_end TIMESTAMP, value DOUBLE, low DOUBLE, high DOUBLE")
+    else:
+        expected = revisions.final_window_values(
+            trace, int(top), default_segments(spark), cfg, bound=raw_valid(spark, tables_dir), band=AUDIT_BAND
+        )
+    return audit_metrics(resolved_metrics(spark, tables_dir), expected)
+
+
 def write_merged_layouts(
     spark: SparkSession, tables_dir: str, out_dir: str, cfg: JobConfig = DEFAULT, clock=None
 ) -> None:
@@ -179,7 +220,7 @@ def dead_letter_affected_metrics(spark: SparkSession, tables_dir: str) -> DataFr
     window length in minutes, whatever the stored windows' size.
     """
     minute = 60_000
-    late = dedupe_dead_letters(spark, tables_dir).select(
+    late = with_windows(dedupe_dead_letters(spark, tables_dir)).select(
         "device_id",
         "event_ms",
         (F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(minute))).alias("_minute"),

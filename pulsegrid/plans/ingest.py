@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.readings import event_timestamp
 from pulsegrid.operators import records
 from pulsegrid.plans.common import final_max_ms, raw_valid, readings
 from pulsegrid.sources import tables
@@ -100,8 +101,8 @@ def partition_event_time_frontier(spark: SparkSession, tables_dir: str) -> DataF
     return per.select(
         "kafka_partition",
         "readings",
-        F.timestamp_millis("_max_ms").alias("max_event_time"),
-        (lead - F.col("_max_ms")).alias("lag_ms"),
+        event_timestamp(F.col("_max_ms")).alias("max_event_time"),
+        F.try_subtract(lead, F.col("_max_ms")).alias("lag_ms"),
     )
 
 
@@ -109,7 +110,7 @@ def future_clock_readings(
     spark: SparkSession, tables_dir: str, ahead_limit_ms: int = 300_000
 ) -> DataFrame:
     """Readings stamped more than ``ahead_limit_ms`` ahead of their arrival."""
-    ahead = F.col("event_ms") - F.unix_millis("broker_ts")
+    ahead = F.try_subtract("event_ms", F.unix_millis("broker_ts"))
     return (
         readings(spark, tables_dir)
         .where(ahead > F.lit(int(ahead_limit_ms)))

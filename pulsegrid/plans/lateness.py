@@ -7,11 +7,22 @@ from pyspark.sql import functions as F
 
 from pulsegrid.config import DEFAULT, JobConfig
 from pulsegrid.operators import lateness
-from pulsegrid.operators.records import encode_readings
+from pulsegrid.operators.records import accepted_payloads, decoded_payloads, distinct_records, encode_readings
+from pulsegrid.operators.triggers import trigger_figures
 from pulsegrid.plans.common import raw_valid, traced
+from pulsegrid.sources import tables
 from pulsegrid.sources.topics import KafkaTopic, write_records_folder, write_records_kafka
 
 
+def stream_job_lag_report(
+    spark: SparkSession, tables_dir: str, trigger_minutes: int = 1, cfg: JobConfig = DEFAULT
+) -> DataFrame:
+    """What the streaming job would do in each micro-batch of ``trigger_minutes``, to choose its trigger interval."""
+    payloads = tables.payload_log(spark, tables_dir)
+    found = accepted_payloads(decoded_payloads(distinct_records(payloads)))
+    return trigger_figures(payloads, lateness.arrival_trace(found, cfg), trigger_minutes, cfg)
+
+
 def watermark_trace(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Each valid reading with the greatest event time seen before it and the watermark."""
     return traced(spark, tables_dir, cfg).select(

@@ -18,6 +18,8 @@ BATCH_JOBS = {
     "retry_duplicates": ingest.retry_duplicates,
     "device_silence_gaps": ingest.device_silence_gaps,
     "cpu_p95_backfill": backfill.cpu_p95_backfill,
+    "stored_metrics_audit": backfill.stored_metrics_audit,
+    "stream_job_lag_report": lateness.stream_job_lag_report,
     "backfill_merge_metrics": backfill.backfill_merge_metrics,
     "watermark_trace": lateness.watermark_trace,
     "classify_lateness": lateness.classify_lateness,

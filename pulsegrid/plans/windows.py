@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.config import DEFAULT, JobConfig
-from pulsegrid.functions.windows import first_window_end
+from pulsegrid.functions.windows import first_window_end, with_windows
 from pulsegrid.operators import percentiles
 from pulsegrid.operators.metrics import check_top_n, ranking_order, top_n
 from pulsegrid.plans.common import final_max_ms, raw_valid, readings
@@ -17,7 +17,7 @@ METRIC_KEY = ("device_id", "window_start", "window_end")
 
 def window_assignment(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Each valid reading placed into every window that contains it."""
-    rows = readings(spark, tables_dir).select(
+    rows = with_windows(readings(spark, tables_dir)).select(
         "kafka_partition",
         "kafka_offset",
         "device_id",
@@ -89,7 +89,7 @@ def latest_fired_top_devices(
     """Top devices by 95th percentile in the most recent emitted window, from raw readings."""
     n = check_top_n(n)
     raw = raw_valid(spark, tables_dir)
-    top = final_max_ms(raw)
+    top, raw = final_max_ms(raw), with_windows(raw)
     if top is None:
         at_latest = fired_windows(spark, tables_dir, cfg)
     else:
@@ -133,7 +133,7 @@ def window_coverage(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAU
     then fanned out to the windows, so no reading is copied 30 times.
     """
     pane = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(cfg.pane_ms))
-    panes = readings(spark, tables_dir).groupBy("device_id", pane.alias("pane_ms")).agg(
+    panes = with_windows(readings(spark, tables_dir)).groupBy("device_id", pane.alias("pane_ms")).agg(
         F.count(F.lit(1)).alias("readings")
     )
     per_window = (

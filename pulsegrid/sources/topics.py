@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 
 
+INPUT_TOPIC = "iot.device.events.dev"
+DEAD_LETTER_TOPIC = "iot.cpu.metrics.tooLate"
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic with its connection options."""
 
     bootstrap_servers: str
-    topic: str
+    topic: str = INPUT_TOPIC
     options: dict = field(default_factory=dict)
 
 
@@ -48,6 +52,11 @@ def kafka_records(df: DataFrame) -> DataFrame:
     )
 
 
+def kafka_source(spark: SparkSession, topic: KafkaTopic) -> DataFrame:
+    """The records of a live topic, from the latest offset on a cold start."""
+    return kafka_records(kafka_stream_reader(spark, topic).load())
+
+
 def write_records_kafka(records: DataFrame, topic: KafkaTopic) -> None:
     """Write ``record_key``/``record_value`` rows to Kafka, waiting for all replicas."""
     writer = (

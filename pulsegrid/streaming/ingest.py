@@ -19,19 +19,13 @@ QUARANTINE_SCHEMA = (
 def ingest_batches(tables: BatchTables):
     """foreachBatch handler: decode one micro-batch into events and quarantine."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        if batch.isEmpty() or tables.committed(batch_id):
-            batch.unpersist()
-            return
-        decoded = records.decoded_payloads(tables.new_records(batch, batch_id)).persist()
+    def process(batch: DataFrame, batch_id: int, keep) -> None:
+        decoded = keep(records.decoded_payloads(tables.new_records(batch, batch_id, keep)))
         tables.write(records.accepted_payloads(decoded), "events", batch_id)
         tables.write(records.rejected_payloads(decoded), "quarantine", batch_id)
-        decoded.unpersist()
-        batch.unpersist()
         tables.commit(batch_id)
 
-    return handle
+    return tables.handler(process)
 
 
 def run_ingest(

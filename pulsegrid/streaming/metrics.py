@@ -45,21 +45,16 @@ def _previous_state(tables: BatchTables) -> DataFrame:
 def _folding_handler(tables: BatchTables, fold, outputs):
     """Generic handler: state' = fold(state, batch partials); write state and outputs; commit."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        if batch.isEmpty() or tables.committed(batch_id):
-            batch.unpersist()
-            return
+    def process(batch: DataFrame, batch_id: int, keep) -> None:
         state = _previous_state(tables)
         partial = metrics.upsert_partials(batch)
         new_state = fold(state, partial)
         tables.write(new_state, "state", batch_id)
         stored = tables.read_batch("state", PARTIAL_SCHEMA, batch_id)
         outputs(stored, batch_id)
-        batch.unpersist()
         tables.commit(batch_id)
 
-    return handle
+    return tables.handler(process)
 
 
 def _merge(state: DataFrame, partial: DataFrame) -> DataFrame:

@@ -26,13 +26,16 @@ engine, there is no dead-letter output, and unfired windows are emitted early
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pulsegrid.config import DEFAULT, JobConfig
 from pulsegrid.functions.encode import reading_json
 from pulsegrid.functions.readings import ARRIVAL_ORDER, event_timestamp
-from pulsegrid.functions.windows import first_window_end, floor_to
+from pulsegrid.functions.windows import first_window_end, floor_to, with_windows
 from pulsegrid.operators import lateness, metrics, records
 from pulsegrid.operators.percentiles import (
     HOT_WINDOW_ROWS,
@@ -45,6 +48,7 @@ from pulsegrid.operators.percentiles import (
 from pulsegrid.operators.scan import running_max_before
 from pulsegrid.plans.serving import write_metric_layouts
 from pulsegrid.session import default_segments, new_work_dir, write_clock
+from pulsegrid.sources.topics import KafkaTopic, write_records_kafka
 from pulsegrid.streaming.metrics import METRIC_SCHEMA, PARTIAL_SCHEMA
 from pulsegrid.streaming.runner import BatchTables, run_until_drained, table_stream
 
@@ -53,6 +57,12 @@ LOG_SCHEMA = (
     "batch_id BIGINT, device_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
     "percentile95 DOUBLE, last_updated TIMESTAMP"
 )
+FIGURES_SCHEMA = (
+    "batch_id BIGINT, readings BIGINT, windows_fired BIGINT, windows_revised BIGINT, "
+    "dead_letters BIGINT, open_windows BIGINT"
+)
+# Reject reason of readings stamped too far ahead of their arrival.
+REASON_FUTURE = "future"
 # Dead-letter records as written: the topic record plus its source position.
 DEAD_LETTER_SCHEMA = (
     "kafka_partition INT, kafka_offset BIGINT, broker_ts TIMESTAMP, record_key STRING, "
@@ -67,22 +77,32 @@ def seeded_trace(readings: DataFrame, prior_max, cfg: JobConfig) -> DataFrame:
         traced = traced.withColumn(
             "prior_max_ms", F.greatest(F.col("prior_max_ms"), F.lit(int(prior_max)))
         )
-    return traced.withColumn("watermark_ms", F.col("prior_max_ms") - F.lit(cfg.watermark_offset_ms))
+    return traced.withColumn("watermark_ms", F.try_subtract("prior_max_ms", F.lit(cfg.watermark_offset_ms)))
 
 
-def _batch_readings(tables: BatchTables, batch: DataFrame, batch_id: int):
-    """Decode one micro-batch, write its rejects; return (decoded, readings).
+def _batch_readings(
+    tables: BatchTables, batch: DataFrame, batch_id: int, keep, ahead_limit_ms: int | None = None
+) -> DataFrame:
+    """Decode one micro-batch, write its rejects to quarantine and return its readings.
 
-    The decoded micro-batch is used by several writes, so it is persisted for
-    the duration of the batch; its size is bounded by the trigger.
+    With ``ahead_limit_ms`` a reading stamped further ahead of its arrival is
+    rejected too: one fast clock would make every normal reading after it late.
+    The decoded micro-batch is used by several writes, so it is kept until the
+    batch ends; its size is bounded by the trigger.
     """
-    decoded = records.decoded_payloads(tables.new_records(batch, batch_id)).persist()
+    decoded = records.decoded_payloads(tables.new_records(batch, batch_id, keep))
+    if ahead_limit_ms is not None:
+        ahead = F.try_subtract("event_ms", F.unix_millis("broker_ts")) > F.lit(int(ahead_limit_ms))
+        decoded = decoded.withColumn("reason", F.coalesce("reason", F.when(ahead, F.lit(REASON_FUTURE))))
+    decoded = keep(decoded)
     tables.write(records.rejected_payloads(decoded), "quarantine", batch_id)
-    return decoded, records.accepted_payloads(decoded)
+    return records.accepted_payloads(decoded)
 
 
-def _dead_letters(tables: BatchTables, classified: DataFrame, batch_id: int) -> None:
-    """Write the batch's too-late readings as keyless JSON records (at least once)."""
+def _dead_letters(
+    tables: BatchTables, classified: DataFrame, batch_id: int, topic: KafkaTopic | None = None
+) -> None:
+    """Write the batch's too-late readings as keyless JSON records, and to ``topic`` if given (at least once)."""
     late = classified.where(F.col("class") == lateness.TOO_LATE)
     letters = late.select(
         "kafka_partition",
@@ -94,38 +114,33 @@ def _dead_letters(tables: BatchTables, classified: DataFrame, batch_id: int) ->
         ),
     )
     tables.write(letters, "dead_letters", batch_id)
+    if topic is not None:
+        write_records_kafka(tables.read_batch("dead_letters", DEAD_LETTER_SCHEMA, batch_id), topic)
 
 
-def dead_letter_batches(tables: BatchTables, cfg: JobConfig = DEFAULT):
+def dead_letter_batches(tables: BatchTables, cfg: JobConfig = DEFAULT, topic: KafkaTopic | None = None):
     """foreachBatch handler that routes too-late readings to the dead-letter output."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        if batch.isEmpty() or tables.committed(batch_id):
-            batch.unpersist()
-            return
+    def process(batch: DataFrame, batch_id: int, keep) -> None:
         last = tables.last_commit()
         prior = None if last is None else last["max_ms"]
-        decoded, readings = _batch_readings(tables, batch, batch_id)
+        readings = _batch_readings(tables, batch, batch_id, keep)
         traced = seeded_trace(readings, prior, cfg)
         classified = lateness.classify(traced, cfg)
-        _dead_letters(tables, classified, batch_id)
+        _dead_letters(tables, classified, batch_id, topic)
         top = readings.agg(F.max("event_ms").alias("m")).first()["m"]
         new_max = top if prior is None else (prior if top is None else max(prior, top))
-        decoded.unpersist()
-        batch.unpersist()
         tables.commit(batch_id, max_ms=new_max)
 
-    return handle
+    return tables.handler(process)
 
 
 def run_dead_letter_stream(
-    spark: SparkSession, source: DataFrame, work_dir: str, cfg: JobConfig = DEFAULT
+    spark: SparkSession, source: DataFrame, work_dir: str, cfg: JobConfig = DEFAULT, topic: KafkaTopic | None = None
 ) -> BatchTables:
+    """Route too-late readings from ``source`` to the dead-letter output, and to ``topic`` if given."""
     tables = BatchTables(spark, work_dir)
-    run_until_drained(
-        source, dead_letter_batches(tables, cfg), tables.path("_checkpoint")
-    )
+    run_until_drained(source, dead_letter_batches(tables, cfg, topic), tables.path("_checkpoint"))
     return tables
 
 
@@ -200,15 +215,14 @@ def _window_values(
     return values
 
 
-def strict_job_batches(tables: BatchTables, cfg: JobConfig = DEFAULT, clock=None):
+def strict_job_batches(
+    tables: BatchTables, cfg: JobConfig = DEFAULT, clock=None, ahead_limit_ms: int | None = None,
+    dead_letter_topic: KafkaTopic | None = None,
+):
     """foreachBatch handler of the strict percentile job."""
     spark = tables.spark
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        if batch.isEmpty() or tables.committed(batch_id):
-            batch.unpersist()
-            return
+    def process(batch: DataFrame, batch_id: int, keep) -> None:
         segments = default_segments(spark)
         last = tables.last_commit()
         prior = None if last is None else last["max_ms"]
@@ -217,14 +231,14 @@ def strict_job_batches(tables: BatchTables, cfg: JobConfig = DEFAULT, clock=None
             if last is None
             else tables.read_batch("state", STATE_SCHEMA, last["batch"])
         )
-        decoded, readings = _batch_readings(tables, batch, batch_id)
+        readings = _batch_readings(tables, batch, batch_id, keep, ahead_limit_ms)
         traced = seeded_trace(readings, prior, cfg)
-        classified = lateness.classify(traced, cfg).persist()
-        _dead_letters(tables, classified, batch_id)
+        classified = keep(lateness.classify(traced, cfg))
+        _dead_letters(tables, classified, batch_id, dead_letter_topic)
         top = classified.agg(F.max("event_ms").alias("m")).first()["m"]
         new_max = top if prior is None else (prior if top is None else max(prior, top))
 
-        accepted = classified.where(F.col("class") != lateness.TOO_LATE)
+        accepted = with_windows(classified.where(F.col("class") != lateness.TOO_LATE))
         joined_new = accepted.select(
             "device_id",
             "event_ms",
@@ -252,7 +266,7 @@ def strict_job_batches(tables: BatchTables, cfg: JobConfig = DEFAULT, clock=None
             )
             .distinct()
         )
-        all_state = state.unionByName(joined_new).persist()
+        all_state = keep(state.unionByName(joined_new))
         if new_max is None:
             values = spark.createDataFrame([], "device_id STRING, window_end_ms BIGINT, n BIGINT, value DOUBLE")
         else:
@@ -290,13 +304,79 @@ def strict_job_batches(tables: BatchTables, cfg: JobConfig = DEFAULT, clock=None
             f"{tables.path('by_window_end')}/batch={batch_id}",
             mode="overwrite",
         )
-        classified.unpersist()
-        all_state.unpersist()
-        decoded.unpersist()
-        batch.unpersist()
+        repeated = written.join(previous, ["device_id", "window_end"], "left_semi").count()
+        figures = classified.agg(
+            F.lit(int(batch_id)).cast("bigint").alias("batch_id"), F.count("*").alias("readings"),
+            F.lit(written.count() - repeated).cast("bigint").alias("windows_fired"),
+            F.lit(repeated).cast("bigint").alias("windows_revised"),
+            F.count_if(F.col("class") == lateness.TOO_LATE).alias("dead_letters"),
+            F.lit(_open_windows(kept, new_max, cfg)).cast("bigint").alias("open_windows"),
+        )
+        tables.write(figures, "figures", batch_id)
         tables.commit(batch_id, max_ms=new_max)
 
-    return handle
+    return tables.handler(process)
+
+
+def _open_windows(state: DataFrame, new_max: int | None, cfg: JobConfig) -> int:
+    """Windows that hold a reading and have not expired."""
+    minutes = state.groupBy("device_id", floor_to(F.col("event_ms"), cfg.slide_ms).alias("event_ms")).agg(
+        F.min("first_slot").alias("first_slot"), F.lit(0.0).alias("cpu_usage")
+    )
+    windows = _pairs(minutes, cfg)
+    if new_max is not None:
+        windows = windows.where(F.col("window_end_ms") + F.lit(cfg.expiry_delay_ms) > F.lit(int(new_max)))
+    return windows.select("device_id", "window_end_ms").distinct().count()
+
+
+def batch_figures(tables: BatchTables) -> DataFrame:
+    """Per committed micro-batch its readings, windows fired and revised, dead letters and open windows."""
+    return tables.read("figures", FIGURES_SCHEMA)
+
+
+def start_live_job(
+    spark: SparkSession, source: DataFrame, work_dir: str, trigger: str = "1 minute", cfg: JobConfig = DEFAULT,
+    ahead_limit_ms: int | None = None, dead_letter_topic: KafkaTopic | None = None, clock=None,
+) -> StreamingQuery:
+    """Start the strict job on ``source`` with a micro-batch every ``trigger``; it runs until stopped.
+
+    ``kafka_source`` gives the live topic's records. Readings stamped more than
+    ``ahead_limit_ms`` ahead of their arrival go to quarantine as ``future``: they
+    join no window, never move M and are no dead letters. Started again with the
+    same ``work_dir``, the job resumes after the last committed batch.
+    """
+    tables = BatchTables(spark, work_dir)
+    batches = strict_job_batches(tables, cfg, clock, ahead_limit_ms, dead_letter_topic)
+    return (
+        source.writeStream.foreachBatch(batches).option("checkpointLocation", tables.path("_checkpoint"))
+        .trigger(processingTime=trigger).start()
+    )
+
+
+def stop_between_batches(query: StreamingQuery, timeout_s: float = 600) -> None:
+    """Stop a running job once its current micro-batch has ended.
+
+    After ``timeout_s`` it is stopped anyway; the unfinished batch is then
+    repeated when the job starts again.
+    """
+    give_up = time.monotonic() + timeout_s
+    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < give_up:
+        time.sleep(0.05)
+    query.stop()
+
+
+def cpu_p95_live_job(
+    spark: SparkSession, tables_dir: str, trigger: str = "5 seconds", ahead_limit_ms: int = 300_000
+) -> DataFrame:
+    """Run the live job on the stored topic until it has caught up, stop it, and return the metric table."""
+    work_dir = new_work_dir(spark, "cpu_p95_live_job")
+    source = table_stream(spark, tables_dir, "payload_log")
+    query = start_live_job(spark, source, work_dir, trigger, ahead_limit_ms=ahead_limit_ms)
+    try:
+        query.processAllAvailable()
+    finally:
+        stop_between_batches(query)
+    return final_metrics(BatchTables(spark, work_dir))
 
 
 def run_strict_job(

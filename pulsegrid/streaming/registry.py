@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pulsegrid.streaming import ingest, metrics, percentile_job
+from pulsegrid.streaming import changes, ingest, metrics, percentile_job
 
 STREAM_JOBS = {
     "ingest_stream_decode": ingest.ingest_stream_decode,
+    "metric_change_feed": changes.metric_change_feed,
+    "cpu_p95_live_job": percentile_job.cpu_p95_live_job,
     "metric_stream_upsert": metrics.metric_stream_upsert,
     "stream_latest_per_device": metrics.stream_latest_per_device,
     "stream_top_devices": metrics.stream_top_devices,

@@ -12,30 +12,34 @@ folders the job itself created below it are ever replaced.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.readings import RECORD_KEY
 from pulsegrid.sources.tables import SCHEMAS
+from pulsegrid.streaming.offsets import OFFSETS_SCHEMA, merge_intervals, record_intervals, without_offsets
 
 COMMIT_SCHEMA = "committed_batch BIGINT, max_ms BIGINT"
-RECORD_SCHEMA = "kafka_partition INT, kafka_offset BIGINT"
 
 
 def table_stream(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files or folders ``<name>*.parquet`` of ``folder`` with the table's schema.
 
-    Files are taken in modification-time order, ``max_files_per_trigger`` per
-    micro-batch; the Kafka source takes their place in production.
+    A micro-batch takes all files that have landed, so that the times at which
+    they were written don't matter: its records are put in arrival order.
+    ``max_files_per_trigger`` cuts it into smaller ones in modification-time
+    order, for files that were written in arrival order. The Kafka source takes
+    their place in production.
     """
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", int(max_files_per_trigger))
-        .parquet(f"{folder.rstrip('/')}/{name}*.parquet")
-    )
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def run_until_drained(stream: DataFrame, handle_batch, checkpoint: str, name: str | None = None):
@@ -105,25 +109,50 @@ class BatchTables:
         if rows is None:
             return self.spark.createDataFrame([], schema)
         if committed_only:
-            commits = self._commits()
-            if commits is None:
+            # Batches commit in order, so all up to the newest commit are complete.
+            last = self.last_commit()
+            if last is None:
                 return self.spark.createDataFrame([], schema)
-            rows = rows.join(F.broadcast(commits.select("batch")), "batch", "left_semi")
+            rows = rows.where(F.col("batch") <= last["batch"])
         return rows.drop("batch")
 
     def read_batch(self, table: str, schema: str, batch_id: int) -> DataFrame:
         """The rows of one batch, which must have been written."""
         return self.spark.read.schema(schema).parquet(f"{self.path(table)}/batch={int(batch_id)}")
 
-    def new_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def new_records(self, batch: DataFrame, batch_id: int, keep) -> DataFrame:
         """The batch's records, each once, without those of committed batches.
 
-        Records may arrive any time late, so nothing is forgotten. Only stored
-        keys within the batch's range of offsets are read.
+        Records may arrive any time late, so nothing is forgotten; what was seen
+        is stored as intervals of offsets.
         """
-        fresh = batch.dropDuplicates(list(RECORD_KEY))
-        low, high = batch.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
-        seen = self.read("_records", RECORD_SCHEMA).where(F.col("kafka_offset").between(low, high))
-        fresh = fresh.join(seen, list(RECORD_KEY), "left_anti").persist()
-        self.write(fresh.select(*RECORD_KEY), "_records", batch_id)
+        last = self.last_commit()
+        if last is None:
+            seen = self.spark.createDataFrame([], OFFSETS_SCHEMA)
+        else:
+            seen = self.read_batch("_offsets", OFFSETS_SCHEMA, last["batch"])
+        fresh = keep(without_offsets(batch.dropDuplicates(list(RECORD_KEY)), seen))
+        every = seen.unionByName(record_intervals(fresh))
+        self.write(merge_intervals(every, "kafka_partition").coalesce(1), "_offsets", batch_id)
         return fresh
+
+    def handler(self, process):
+        """foreachBatch handler that calls ``process(batch, batch_id, keep)`` once for each batch with rows.
+
+        ``process`` ends with the commit. ``keep`` caches a DataFrame until the
+        batch ends, in whatever way.
+        """
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            with ExitStack() as cached:
+
+                def keep(df: DataFrame) -> DataFrame:
+                    df = df.persist()
+                    cached.callback(df.unpersist)
+                    return df
+
+                batch = keep(batch)
+                if not (batch.isEmpty() or self.committed(batch_id)):
+                    process(batch, batch_id, keep)
+
+        return handle

@@ -58,14 +58,14 @@ def test_metric_stream_matches_batch(spark, data_root, scratch):
     os.makedirs(src)
     split_files(f"{tables_dir}/metric_log.parquet", src, "metric_log", ["batch_id"], 3)
     work = f"{scratch}/work"
-    tables = stream_metrics.run_metric_upserts(spark, table_stream(spark, src, "metric_log"), work)
+    tables = stream_metrics.run_metric_upserts(spark, table_stream(spark, src, "metric_log", 1), work)
     got = stream_metrics.committed_layout(tables, "by_device")
     want = metrics.resolve_upserts(spark.read.parquet(f"{tables_dir}/metric_log.parquet"))
     cols = list(metrics.METRIC_COLUMNS)
     assert normalized(spark_rows(got.select(*cols)), cols) == normalized(spark_rows(want.select(*cols)), cols)
     by_window = stream_metrics.committed_layout(tables, "by_window_end")
     assert normalized(spark_rows(by_window.select(*cols)), cols) == normalized(spark_rows(want.select(*cols)), cols)
-    latest = stream_metrics.run_latest_per_device(spark, table_stream(spark, src, "metric_log"), f"{scratch}/w2")
+    latest = stream_metrics.run_latest_per_device(spark, table_stream(spark, src, "metric_log", 1), f"{scratch}/w2")
     last = latest.last_commit()
     got_latest = latest.read_batch("latest", stream_metrics.METRIC_SCHEMA, last["batch"])
     want_latest = metrics.latest_per_device(want)
@@ -109,10 +109,10 @@ def test_strict_job_one_reading_per_batch_with_restart(spark, scratch):
     work = f"{scratch}/work"
     for i in range(3):
         add_file(i)
-    percentile_job.run_strict_job(spark, table_stream(spark, src, "payload_log"), work)
+    percentile_job.run_strict_job(spark, table_stream(spark, src, "payload_log", 1), work)
     for i in range(3, 6):
         add_file(i)
-    tables = percentile_job.run_strict_job(spark, table_stream(spark, src, "payload_log"), work)
+    tables = percentile_job.run_strict_job(spark, table_stream(spark, src, "payload_log", 1), work)
     final = {r["window_end"].strftime("%H:%M"): r["percentile95"] for r in percentile_job.final_metrics(tables).collect()}
     assert final == {"01:01": 90.0, **{f"01:0{m}": 99.0 for m in range(2, 7)}}
     letters = percentile_job.decoded_dead_letters(tables).collect()
@@ -126,7 +126,7 @@ def test_dead_letter_stream_matches_batch_classes(spark, data_root, scratch):
     src = f"{scratch}/src"
     os.makedirs(src)
     split_files(f"{tables_dir}/payload_log.parquet", src, "payload_log", ["broker_ts", "kafka_partition", "kafka_offset"], 3)
-    tables = percentile_job.run_dead_letter_stream(spark, table_stream(spark, src, "payload_log"), f"{scratch}/w")
+    tables = percentile_job.run_dead_letter_stream(spark, table_stream(spark, src, "payload_log", 1), f"{scratch}/w")
     got = percentile_job.decoded_dead_letters(tables)
     whole = percentile_job.dead_letter_stream(spark, tables_dir)
     cols = ["kafka_partition", "kafka_offset", "device_id", "event_ms", "cpu_usage"]
@@ -194,7 +194,7 @@ def test_strict_job_over_several_batches_equals_replay_sql(spark, data_root, scr
         ["broker_ts", "kafka_partition", "kafka_offset"],
         4,
     )
-    tables = percentile_job.run_strict_job(spark, table_stream(spark, src, "payload_log"), f"{scratch}/w")
+    tables = percentile_job.run_strict_job(spark, table_stream(spark, src, "payload_log", 1), f"{scratch}/w")
     got = percentile_job.final_metrics(tables)
     sql = (resources.files("pulsegrid.streaming") / "sql" / "stream_job_window_values.sql").read_text()
     cols = ["device_id", "window_start", "window_end", "percentile95"]
@@ -212,7 +212,7 @@ def test_leaderboard_stream_over_several_batches(spark, data_root, scratch):
     src = f"{scratch}/src"
     os.makedirs(src)
     split_files(f"{tables_dir}/metric_log.parquet", src, "metric_log", ["batch_id"], 3)
-    tables = stream_metrics.run_top_devices(spark, table_stream(spark, src, "metric_log"), f"{scratch}/w", 5)
+    tables = stream_metrics.run_top_devices(spark, table_stream(spark, src, "metric_log", 1), f"{scratch}/w", 5)
     last = tables.last_commit()
     got = tables.read_batch("leaderboard", stream_metrics.LEADERBOARD_SCHEMA, last["batch"])
     want = serving.top_devices_latest_window(spark, tables_dir, 5)
@@ -246,10 +246,10 @@ def test_failed_batch_is_retried_without_duplicates(spark, data_root, scratch):
     BatchTables.commit = failing_commit
     try:
         with pytest.raises(Exception):
-            stream_ingest.run_ingest(spark, table_stream(spark, src, "payload_log"), work)
+            stream_ingest.run_ingest(spark, table_stream(spark, src, "payload_log", 1), work)
     finally:
         BatchTables.commit = original
-    tables = stream_ingest.run_ingest(spark, table_stream(spark, src, "payload_log"), work)
+    tables = stream_ingest.run_ingest(spark, table_stream(spark, src, "payload_log", 1), work)
     got = tables.read("events", stream_ingest.EVENT_SCHEMA)
     want = ingest.decode_payloads(spark, tables_dir)
     cols = want.columns
