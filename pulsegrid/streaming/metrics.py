@@ -14,20 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import metrics
-from pulsegrid.plans.serving import write_metric_layouts
 from pulsegrid.session import default_segments, new_work_dir
+from pulsegrid.streaming.metric_store import METRIC_SCHEMA, PARTIAL_SCHEMA, MetricStore
 from pulsegrid.streaming.runner import BatchTables, run_until_drained, table_stream
 
-PARTIAL_SCHEMA = (
-    "device_id STRING, window_end TIMESTAMP, "
-    "_value STRUCT<batch_id: BIGINT, percentile95: DOUBLE>, "
-    "_start STRUCT<batch_id: BIGINT, window_start: TIMESTAMP>, "
-    "_updated STRUCT<batch_id: BIGINT, last_updated: TIMESTAMP>"
-)
-METRIC_SCHEMA = (
-    "device_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
-    "percentile95 DOUBLE, last_updated TIMESTAMP"
-)
 LEADERBOARD_SCHEMA = (
     "rank INT, device_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
     "percentile95 DOUBLE, last_updated TIMESTAMP"
@@ -64,32 +54,22 @@ def _merge(state: DataFrame, partial: DataFrame) -> DataFrame:
 def run_metric_upserts(spark: SparkSession, source: DataFrame, work_dir: str) -> BatchTables:
     """Keep both metric layouts current while upserts stream in.
 
-    After each batch the resolved table is rewritten in the by-device and
-    by-window-end layouts of that batch; readers take the newest committed
-    batch.
+    Each batch writes the window dates that it changes; readers take the newest
+    committed files of every date.
     """
     tables = BatchTables(spark, work_dir)
+    store = MetricStore(tables)
 
-    def outputs(state: DataFrame, batch_id: int) -> None:
-        resolved = metrics.finish_partials(state)
-        write_metric_layouts(
-            resolved,
-            f"{tables.path('by_device')}/batch={batch_id}",
-            f"{tables.path('by_window_end')}/batch={batch_id}",
-            mode="overwrite",
-        )
+    def process(batch: DataFrame, batch_id: int, keep) -> None:
+        store.upsert(batch, batch_id, keep)
+        tables.commit(batch_id)
 
-    run_until_drained(source, _folding_handler(tables, _merge, outputs), tables.path("_checkpoint"))
+    run_until_drained(source, tables.handler(process), tables.path("_checkpoint"))
     return tables
 
 
 def committed_layout(tables: BatchTables, layout: str) -> DataFrame:
-    last = tables.last_commit()
-    if last is None:
-        return tables.spark.createDataFrame([], METRIC_SCHEMA)
-    return tables.spark.read.schema(METRIC_SCHEMA).parquet(
-        f"{tables.path(layout)}/batch={last['batch']}"
-    )
+    return MetricStore(tables).read(layout)
 
 
 def metric_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

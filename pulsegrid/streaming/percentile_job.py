@@ -46,10 +46,9 @@ from pulsegrid.operators.percentiles import (
     with_window_bounds,
 )
 from pulsegrid.operators.scan import running_max_before
-from pulsegrid.plans.serving import write_metric_layouts
 from pulsegrid.session import default_segments, new_work_dir, write_clock
 from pulsegrid.sources.topics import KafkaTopic, write_records_kafka
-from pulsegrid.streaming.metrics import METRIC_SCHEMA, PARTIAL_SCHEMA
+from pulsegrid.streaming.metric_store import MetricStore
 from pulsegrid.streaming.runner import BatchTables, run_until_drained, table_stream
 
 STATE_SCHEMA = "device_id STRING, event_ms BIGINT, cpu_usage DOUBLE, first_slot INT"
@@ -287,28 +286,12 @@ def strict_job_batches(
             last_end = floor_to(F.col("event_ms"), cfg.slide_ms) + F.lit(cfg.window_ms)
             kept = all_state.where(last_end + F.lit(cfg.expiry_delay_ms) > F.lit(int(new_max)))
         tables.write(kept, "state", batch_id)
-        # Fold this batch's emissions into the stored partial state of the
-        # metric table (one row per device and window), then rewrite layouts.
-        previous = (
-            spark.createDataFrame([], PARTIAL_SCHEMA)
-            if last is None
-            else tables.read_batch("metric_state", PARTIAL_SCHEMA, last["batch"])
-        )
-        written = spark.read.schema(LOG_SCHEMA).parquet(f"{tables.path('metric_log')}/batch={batch_id}")
-        folded = metrics.merge_partials(previous.unionByName(metrics.upsert_partials(written)))
-        tables.write(folded, "metric_state", batch_id)
-        resolved = metrics.finish_partials(tables.read_batch("metric_state", PARTIAL_SCHEMA, batch_id))
-        write_metric_layouts(
-            resolved,
-            f"{tables.path('by_device')}/batch={batch_id}",
-            f"{tables.path('by_window_end')}/batch={batch_id}",
-            mode="overwrite",
-        )
-        repeated = written.join(previous, ["device_id", "window_end"], "left_semi").count()
+        written = tables.read_batch("metric_log", LOG_SCHEMA, batch_id)
+        fired, again = MetricStore(tables).upsert(written, batch_id, keep)
         figures = classified.agg(
             F.lit(int(batch_id)).cast("bigint").alias("batch_id"), F.count("*").alias("readings"),
-            F.lit(written.count() - repeated).cast("bigint").alias("windows_fired"),
-            F.lit(repeated).cast("bigint").alias("windows_revised"),
+            F.lit(fired).cast("bigint").alias("windows_fired"),
+            F.lit(again).cast("bigint").alias("windows_revised"),
             F.count_if(F.col("class") == lateness.TOO_LATE).alias("dead_letters"),
             F.lit(_open_windows(kept, new_max, cfg)).cast("bigint").alias("open_windows"),
         )
@@ -393,13 +376,8 @@ def run_strict_job(
 
 
 def final_metrics(tables: BatchTables) -> DataFrame:
-    """The committed by-device layout of the newest batch."""
-    last = tables.last_commit()
-    if last is None:
-        return tables.spark.createDataFrame([], METRIC_SCHEMA)
-    return tables.spark.read.schema(METRIC_SCHEMA).parquet(
-        f"{tables.path('by_device')}/batch={last['batch']}"
-    )
+    """The committed metric table, read from its by-device layout."""
+    return MetricStore(tables).read()
 
 
 def cpu_p95_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import json
 import os
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tables import UTC, at, ms, readings, write
@@ -14,6 +15,7 @@ from pulsegrid.operators.metrics import resolve_upserts
 from pulsegrid.plans import backfill, ingest, lateness, windows
 from pulsegrid.sources.tables import METRIC_LOG, SCHEMAS
 from pulsegrid.streaming import changes, percentile_job
+from pulsegrid.streaming import metrics as metrics_stream
 from pulsegrid.streaming.offsets import OFFSETS_SCHEMA, merge_intervals, record_intervals
 from pulsegrid.streaming.runner import BatchTables, table_stream
 
@@ -202,3 +204,25 @@ def test_repeated_fields_are_accepted(spark, scratch):
     write(spark, scratch, "payload_log", [(0, 1, at(2, 0), None, twice)])
     assert [(r.device_id, r.event_ms, r.cpu_usage) for r in ingest.decode_payloads(spark, scratch).collect()] == [("a", 5, 1.5)]
     assert ingest.quarantine_payloads(spark, scratch).where(F.lit(True)).count() == 0
+
+
+def test_a_batch_writes_only_the_dates_it_changes(spark, scratch):
+    day = dt.timedelta(days=1)
+
+    def writes(batch, *rows):
+        return [(batch, d, end - dt.timedelta(minutes=30), end, v, at(2, 0)) for d, end, v in rows]
+
+    parts = [
+        writes(1, ("a", at(1, 0), 1.0), ("b", at(1, 0), 2.0), ("a", at(1, 0) + day, 3.0), ("a", at(1, 1) + day, 4.0)),
+        writes(2, ("a", at(1, 0) + day, 5.0), ("a", at(1, 1) + day, None)),
+    ]
+    for n, part in enumerate(parts):
+        spark.createDataFrame(part, METRIC_LOG).coalesce(1).write.parquet(f"{scratch}/metric_log-{n}.parquet")
+        tables = metrics_stream.run_metric_upserts(spark, table_stream(spark, scratch, "metric_log"), f"{scratch}/work")
+    for layout in ("by_device", "by_window_end"):
+        folders = {b: sorted(f for f in os.listdir(f"{scratch}/work/{layout}/batch={b}") if f.startswith("window_date")) for b in (0, 1)}
+        assert folders == {0: ["window_date=2024-01-01", "window_date=2024-01-02"], 1: ["window_date=2024-01-02"]}
+        rows = {(r.device_id, r.window_end.day, r.window_end.minute): r.percentile95 for r in metrics_stream.committed_layout(tables, layout).collect()}
+        assert rows == {("a", 1, 0): 1.0, ("b", 1, 0): 2.0, ("a", 2, 0): 5.0, ("a", 2, 1): 4.0}
+    device = pq.read_table(f"{scratch}/work/by_device/batch=1/window_date=2024-01-02").to_pylist()
+    assert [r["window_end"].minute for r in device] == [1, 0]
