@@ -11,6 +11,11 @@ readings joined so far.
 
 from __future__ import annotations
 
+from bisect import insort
+from collections.abc import Iterator
+from math import floor
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -133,36 +138,42 @@ def _band_from_histogram(pre: DataFrame, bands: DataFrame, segments: int | None)
     )
 
 
-def _revision_values(n0, lo, band, revs, q: float):
-    """Array of the percentile after each revising reading.
+def _emitted_values(q: float):
+    """Per window its percentile at the firing and after each revising reading.
 
-    For the i-th revision the multiset is S0 plus the first i revising values;
-    its value at rank k_i lies in ``band`` (S0's ranks lo..hi) merged with
-    those revising values, at position ``k_i - lo``.
+    After the i-th revision the value at rank k_i of all readings so far is
+    wanted. It lies in ``_band``, the pre-fire values from rank ``_lo`` on, merged
+    with the first i revising values; these are inserted one by one into the
+    sorted band.
     """
-    r = F.size(revs)
 
-    def value_at(i):
-        n_i = n0 + i
-        k_i = F.least(F.floor(F.lit(float(q)) * n_i.cast("double")), n_i - 1).cast("bigint")
-        merged = F.sort_array(F.concat(band, F.slice(revs.getField("value"), 1, i)))
-        return F.element_at(merged, (k_i - lo + 1).cast("int"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = []
+            columns = (batch.column(name).to_pylist() for name in ("_n0", "_lo", "_first", "_band", "_values"))
+            for n0, lo, first, band, revising in zip(*columns, strict=True):
+                found = [first] if n0 else []
+                for n, value in enumerate(revising, n0 + 1):
+                    insort(band, value)
+                    found.append(band[min(floor(q * n), n - 1) - lo])
+                values.append(found)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(name) for name in KEY), pa.array(values, pa.list_(pa.float64()))], names=[*KEY, "values"]
+            )
 
-    return F.when(r > 0, F.transform(F.sequence(F.lit(1), r), value_at)).otherwise(
-        F.array().cast("array<double>")
-    )
+    return run
 
 
 def _emission_rows(per_window: DataFrame, q: float) -> DataFrame:
     """Rows (KEY, emission, percentile95) from per-window n0, firing value, band and revisions."""
-    n0 = F.col("_n0")
-    lo = F.coalesce(F.col("_lo"), F.lit(0).cast("bigint"))
-    values = _revision_values(n0, lo, F.col("_band"), F.col("_revs"), q)
-    firing = F.when(n0 > 0, F.array(F.col("_first"))).otherwise(F.array().cast("array<double>"))
-    return per_window.select(
-        *KEY,
-        F.posexplode(F.concat(firing, values)).alias("_pos", "percentile95"),
-    ).select(*KEY, (F.col("_pos") + 1).cast("int").alias("emission"), "percentile95")
+    rows = per_window.select(
+        *KEY, "_n0", F.coalesce("_lo", F.lit(0).cast("bigint")).alias("_lo"), "_first", "_band",
+        F.col("_revs.value").alias("_values"),
+    )
+    emitted = rows.mapInArrow(_emitted_values(q), "device_id string, window_end_ms bigint, values array<double>")
+    return emitted.select(*KEY, F.posexplode("values").alias("_pos", "percentile95")).select(
+        *KEY, (F.col("_pos") + 1).cast("int").alias("emission"), "percentile95"
+    )
 
 
 def _band_bounds(n0, r, q: float):

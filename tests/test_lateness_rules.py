@@ -96,3 +96,25 @@ def test_what_if_reproduces_classes(spark, scratch):
     rows = {r["allowed_lateness_min"]: r for r in lateness.allowed_lateness_what_if(spark, folder).collect()}
     assert (rows[5]["partial"], rows[5]["too_late"], rows[5]["missed_pairs"]) == (3, 1, 65)
     assert rows[60]["partial"] == 0 and rows[60]["too_late"] == 0
+
+
+def test_many_revisions_of_one_window(spark, scratch):
+    """Thousands of late readings revise the same window, and each shows in its percentile."""
+    import random
+    from bisect import insort
+
+    rng = random.Random(2)
+    first = [("X", at(1, 0, 0), rng.random()) for _ in range(500)]
+    late = [("X", at(1, 0, 0), rng.random()) for _ in range(8000)]
+    folder = readings(spark, scratch, [*first, ("Y", at(1, 6, 0), 1.0), *late])
+    found = {
+        r["emission"]: r["percentile95"]
+        for r in backfill.window_revisions(spark, folder).where("device_id = 'X'").collect()
+        if r["window_end"].minute == 1
+    }
+    values, expected = sorted(v for _, _, v in first), {}
+    for emission, value in enumerate([None, *(v for _, _, v in late)], 1):
+        if value is not None:
+            insort(values, value)
+        expected[emission] = values[min(int(0.95 * len(values)), len(values) - 1)]
+    assert found == expected
