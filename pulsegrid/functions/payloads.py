@@ -12,7 +12,7 @@ so the checks stay in the JVM and inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Reject reasons, in the order the checks are applied.
@@ -43,6 +43,11 @@ def _field_text(parsed: Column, field: str) -> Column:
     return F.try_variant_get(parsed, f"$[0].{field}", "string")
 
 
+def accept_repeated_fields(spark: SparkSession) -> None:
+    """Let the parser take the last value of a repeated field instead of rejecting the payload."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def decode_payloads_frame(df: DataFrame, value_col: str = "record_value") -> DataFrame:
     """Add ``device_id``, ``event_ms``, ``cpu_usage`` and ``reason`` to ``df``.
 
@@ -57,7 +62,7 @@ def decode_payloads_frame(df: DataFrame, value_col: str = "record_value") -> Dat
     once, then derive -- because conditional expressions would otherwise
     re-evaluate the parse in every branch.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    accept_repeated_fields(df.sparkSession)
     value = F.col(value_col)
     parsed = df.withColumn(
         "_json", F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{END_MARK}"]')))

@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.payloads import accept_repeated_fields
 from pulsegrid.functions.readings import RECORD_KEY
 from pulsegrid.sources.tables import SCHEMAS
 from pulsegrid.streaming.offsets import OFFSETS_SCHEMA, merge_intervals, record_intervals, without_offsets
@@ -62,6 +63,9 @@ class BatchTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # A stream copies the session's settings when it starts. If they differed later on, cached
+        # payloads would not be recognised and be decoded again for every output.
+        accept_repeated_fields(spark)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
