@@ -61,7 +61,7 @@ def change_batches(tables: BatchTables):
     """foreachBatch handler that adds the changes of every complete ``batch_id`` to the feed.
 
     A micro-batch may end inside a ``batch_id``, so the writes of the greatest one
-    wait for the next micro-batch.
+    wait for the next micro-batch. ``complete_feed`` takes them as whole.
     """
 
     def process(batch: DataFrame, batch_id: int, keep) -> None:
