@@ -18,7 +18,10 @@ Steps, all of them spread over the cluster:
 3. Every class is verified against a few pivots it shares shingles with, in two
    rounds. This joins large groups of near copies without comparing all their
    members.
-4. Every remaining pair of classes that shares enough prefix shingles and is
+4. Sets that meet a large group are rewritten as their differences from the
+   group's centre. Near copies share the centre's shingles but few differences,
+   so the prefixes of the differences leave few pairs to look at.
+5. Every remaining pair of classes that shares enough prefix shingles and is
    not yet in one group is verified. Nothing is capped, so no link that could
    join two groups is missed.
 """
@@ -52,6 +55,10 @@ LIST_ROWS = 1_000_000
 PIVOTS = 4
 # Rounds of pivots before the remaining pairs are compared.
 PIVOT_ROUNDS = 2
+# Sets that meet one group from which on they are compared by their differences from its centre.
+LARGE_GROUP = 50
+# Members that vote on a group's centre.
+VOTERS = 15
 # Sets already emitted by a task are remembered up to this many.
 REMEMBERED = 500_000
 
@@ -253,9 +260,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _with_sets(sets: DataFrame | None, pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """``sets`` and those that ``pairs`` need besides."""
-    keys = pairs.select(F.explode(F.array("key_a", "key_b")).alias("key"))
+def _keys_of(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("key_a", "key_b")).alias("key"))
+
+
+def _with_sets(sets: DataFrame | None, keys: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """``sets`` and those of ``keys`` besides."""
     if sets is None:
         return _sets_of(keys, classes, docs, width)
     return sets.unionAll(_sets_of(keys.join(sets.select("key"), "key", "left_anti"), classes, docs, width))
@@ -291,27 +301,156 @@ def _nearest_pivots(entries: DataFrame) -> DataFrame:
     )
 
 
+def _centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each group its voters' shingles, ascending, with votes for less votes against; lone votes are left out."""
+    for batch in batches:
+        shingles, margins = [], []
+        for voters in batch.column("voters"):
+            sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in voters.values]
+            held, votes = np.unique(np.concatenate(sets), return_counts=True)
+            counted = (votes > 1) | (len(sets) == 1)
+            shingles.append(held[counted].tobytes())
+            margins.append((2 * votes - len(sets))[counted].astype(np.int32).tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("main"), pa.array(shingles, pa.binary()), pa.array(margins, pa.binary())],
+            names=["main", "held", "margins"],
+        )
+
+
+def differences(shingles: np.ndarray, held: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """The shingles by which a set differs from a centre, those that few members are expected to share first.
+
+    The centre holds the shingles with a positive margin. The order is the same
+    for all sets: shingles without votes, then those with the clearest vote.
+    """
+    if not len(held):
+        return shingles
+    at = np.minimum(np.searchsorted(held, shingles), len(held) - 1)
+    known = held[at] == shingles
+    has = np.zeros(len(held), bool)
+    has[at[known]] = True
+    differs = np.flatnonzero((margins > 0) != has)
+    ranked = differs[np.argsort(-np.abs(margins[differs]), kind="stable")]
+    return np.concatenate([shingles[~known], held[ranked]])
+
+
+def _near_centre(percent: int):
+    """Per task: differences from the centre, for sets that share at least half of their union with it.
+
+    ``excess`` is 100 + percent times the differences, less 100 - percent times
+    the size. Two sets are similar when the sum of both excesses is at most
+    2 * (100 + percent) times the number of differences that they share.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep, excess, found = [], [], []
+            columns = [batch.column(c) for c in ("packed", "held", "margins")]
+            for place, (packed, held, margins) in enumerate(zip(*columns, strict=True)):
+                own = np.frombuffer(packed.as_buffer(), np.uint64)
+                votes = np.frombuffer(margins.as_buffer(), np.int32)
+                apart = differences(own, np.frombuffer(held.as_buffer(), np.uint64), votes)
+                if 3 * len(apart) <= len(own) + np.count_nonzero(votes > 0):
+                    keep.append(place)
+                    excess.append((100 + percent) * len(apart) - (100 - percent) * len(own))
+                    found.append(apart.view(np.int64))
+            chosen = batch.select(["main", "key", "grp", "size"]).take(pa.array(keep, pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [*chosen.columns, pa.array(excess, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
+                names=["main", "key", "grp", "size", "excess", "apart"],
+            )
+
+    return run
+
+
+def _met_groups(mixed: DataFrame) -> DataFrame:
+    """Large main groups with the sets that meet them in any list, and the group's ``voters``."""
+    met = mixed.select("main", "key", "grp", "size").distinct()
+    drawn = [F.min_by("key", F.when(F.expr("grp = main"), F.xxhash64("key", F.lit(i)))) for i in range(VOTERS)]
+    large = met.groupBy("main").agg(F.count("*").alias("n"), F.array_distinct(F.array(*drawn)).alias("voters"))
+    return stored(met.join(large.where(F.col("n") >= LARGE_GROUP).drop("n"), "main"), "met_groups")
+
+
+def _near_sets(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The sets near the centre of a large group that they meet, as differences from it."""
+    packed = sets.select("key", "packed")
+    voters = met.groupBy("main").agg(F.first("voters").alias("voters")).select("main", F.explode("voters").alias("key"))
+    centres = stored(
+        voters.join(packed, "key").groupBy("main").agg(F.collect_list("packed").alias("voters"))
+        .mapInArrow(_centres, "main bigint, held binary, margins binary"),
+        "centres",
+    )
+    return stored(
+        met.drop("voters").join(packed, "key").join(centres, "main")
+        .mapInArrow(_near_centre(percent), "main bigint, key bigint, grp bigint, size int, excess bigint, apart array<bigint>"),
+        "near_sets",
+    )
+
+
+def _parity_check(percent: int):
+    """Whether the parities of ``a`` and ``b`` differ by no more bits than similar sets may differ by shingles."""
+    overlap = F.expr(f"({percent} * (a.size + b.size) + {99 + percent}) div {100 + percent}")
+    bits = sum(F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in _PARITIES)
+    return bits <= F.col("a.size") + F.col("b.size") - 2 * overlap
+
+
+def _pairs_near_centre(near: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
+    """Pairs of keys in different groups that may be similar, among the sets near one centre.
+
+    Sets whose excess does not outweigh that of the set with the least are
+    similar to that one, so they need no other partner. All other pairs must
+    share differences, at least one for each 2 * (100 + percent) of the sum of
+    their excesses, and so one within the prefixes that this leaves.
+    """
+    least = near.groupBy("main").agg(F.min(F.struct("excess", "key", "grp")).alias("least"))
+    rows = near.join(least, "main").join(parities, "key")
+    close = rows.where("excess + least.excess <= 0 and grp != least.grp").select(
+        F.least("key", "least.key").alias("key_a"), F.greatest("key", "least.key").alias("key_b")
+    )
+    unit = 2 * (100 + percent)
+
+    def prefixes(side: DataFrame, excess: str, name: str) -> DataFrame:
+        length = F.expr(f"cast(greatest(0, size(apart) + 1 - ({excess} + {unit - 1}) div {unit}) as int)")
+        return side.select(
+            "main", F.struct("key", "grp", "size", (F.expr("excess + least.excess > 0")).alias("open"), *_PARITIES).alias(name),
+            F.explode(F.slice("apart", 1, length)).alias("shingle"),
+        )
+
+    left = prefixes(rows.where("excess + least.excess > 0"), "(excess + least.excess)", "a")
+    right = prefixes(rows, "(excess + 1 - least.excess)", "b")
+    pairs = (
+        left.join(right, ["main", "shingle"])
+        .where("a.grp != b.grp and (not b.open or a.key < b.key)")
+        .where(f"100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)")
+        .where(_parity_check(percent))
+        .select(F.least("a.key", "b.key").alias("key_a"), F.greatest("a.key", "b.key").alias("key_b"))
+    )
+    return close.unionAll(pairs).distinct()
+
+
 def _open_pairs(mixed: DataFrame, percent: int) -> DataFrame:
     """Pairs of keys in different groups that share enough prefix shingles.
 
     In each list the main group is only compared with members of other groups,
-    never with itself. Of two sets, let the first be the one whose prefix ends
-    earlier in the global order. What they share beyond it lies outside the
+    never with itself, and two sets near the main group's centre are left to
+    ``_pairs_near_centre``. Of two sets, let the first be the one whose prefix
+    ends earlier in the global order. What they share beyond it lies outside the
     first's prefix, so the prefixes must share the rest of the overlap that
     their sizes ask for. That is at least the smaller number of matches. Pairs
     whose parities differ by more bits than similar sets may differ by shingles
     are left out before they are counted.
     """
     columns = ["key", "grp", "size", *_PARITIES, F.expr(f"({percent} * size + 99) div 100 - matches").alias("outside")]
-    minor = mixed.where("grp != main").select("shingle", F.struct(*columns).alias("a"))
-    other = mixed.select("shingle", "main", F.struct(*columns).alias("b"))
+    minor = mixed.where("grp != main").select("shingle", "near", F.struct(*columns).alias("a"))
+    other = mixed.select("shingle", "main", "near", F.struct(*columns).alias("b"))
     overlap = F.expr(f"({percent} * (a.size + b.size) + {99 + percent}) div {100 + percent}")
+    met = minor.where("not near").drop("near").join(other.drop("near"), "shingle").unionAll(
+        minor.where("near").drop("near").join(other.where("not near").drop("near"), "shingle")
+    )
     return (
-        minor.join(other, "shingle")
-        .where("a.grp != b.grp and (b.grp = main or a.key < b.key)")
+        met.where("a.grp != b.grp and (b.grp = main or a.key < b.key)")
         .where(f"100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)")
-        .where(sum(F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in _PARITIES)
-               <= F.col("a.size") + F.col("b.size") - 2 * overlap)
+        .where(_parity_check(percent))
         .select(
             F.least("a.key", "b.key").alias("key_a"), F.greatest("a.key", "b.key").alias("key_b"),
             (overlap - F.greatest("a.outside", "b.outside")).alias("needed"),
@@ -371,7 +510,7 @@ def ngram_groups(
     sets, links, entries = None, None, lists.where("key != pivot").withColumn("pivots", F.array("pivot"))
     for turn in range(PIVOT_ROUNDS):
         pairs = stored(_nearest_pivots(entries), "pairs")
-        sets = _with_sets(sets, pairs, classes, narrow, width)
+        sets = _with_sets(sets, _keys_of(pairs), classes, narrow, width)
         new = stored(_verified(pairs, sets, percent), "links")
         links = new if links is None else links.unionAll(new)
         # Groups only choose the next pivots until the last round, so parts of components do.
@@ -380,8 +519,16 @@ def ngram_groups(
         mixed = _mixed_lists(lists, groups, turn)
         entries = mixed.where("grp != main")
     parities = scanned.where("size > 0 and row_id is not null").groupBy("key").agg(*[F.min(p).alias(p) for p in _PARITIES])
-    rest = stored(_open_pairs(mixed.join(parities, "key"), percent), "pairs")
-    more = stored(_verified(rest, _with_sets(sets, rest, classes, narrow, width), percent), "links")
+    met = _met_groups(mixed)
+    sets = _with_sets(sets, met.select("key"), classes, narrow, width)
+    near = _near_sets(met, sets, percent)
+    marked = mixed.join(near.select("main", "key", F.lit(True).alias("near")), ["main", "key"], "left")
+    rest = stored(
+        _open_pairs(marked.withColumn("near", F.coalesce("near", F.lit(False))).join(parities, "key"), percent)
+        .unionAll(_pairs_near_centre(near, parities, percent)).distinct(),
+        "pairs",
+    )
+    more = stored(_verified(rest, _with_sets(sets, _keys_of(rest), classes, narrow, width), percent), "links")
     found = merged_components(linked, more).select(
         F.col("node.key").alias("key"), F.col("node.check").alias("check"), F.col("label.row_id").alias("smallest")
     )

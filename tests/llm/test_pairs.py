@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -19,12 +20,12 @@ def shingles(text):
 
 def brute_groups(rows):
     sets = [(i, shingles(t)) for i, t in rows]
-    label = {i: i for i, _ in sets}
-    for _ in sets:
-        for i, a in sets:
-            for j, b in sets:
-                if a and b and 100 * len(a & b) >= 80 * len(a | b):
-                    label[i] = label[j] = min(label[i], label[j])
+    links = [(i, j) for i, a in sets for j, b in sets if i < j and a and b and 100 * len(a & b) >= 80 * len(a | b)]
+    label, before = {i: i for i, _ in sets}, None
+    while label != before:
+        before = dict(label)
+        for i, j in links:
+            label[i] = label[j] = min(label[i], label[j])
     return {i: (len(s), label[i]) for i, s in sets}
 
 
@@ -50,6 +51,24 @@ def test_groups_equal_brute_force(spark):
     assert found == brute_groups(rows)
 
 
+def test_large_groups_with_many_sets_just_outside_equal_brute_force(spark):
+    """Copies of one text with replaced, missing, added and shared edited words, up to and beyond the threshold."""
+    draw = random.Random(11)
+    base, rows = draw.choices(WORDS, k=150), []
+    variant = base[:40] + draw.choices(WORDS, k=6) + base[46:]
+    for i in range(400):
+        edited = list(draw.choice([base, base, variant]))
+        for _ in range(draw.randrange(9)):
+            at = draw.randrange(len(edited))
+            edited[at : at + draw.randrange(3)] = draw.choices(WORDS, k=draw.randrange(3))
+        rows.append((i, " ".join(edited[: len(edited) - draw.choice([0, 0, 0, 12, 25, 40])])))
+    found = ngram_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    expected = brute_groups(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
+    sizes = Counter(label for _, label in expected.values())
+    assert max(sizes.values()) > 100 and len(sizes) > 50
+
+
 def test_groups_of_no_rows_repeated_rows_and_null_ids(spark):
     schema = "doc_id bigint, text string"
     assert ngram_groups(spark.createDataFrame([], schema)).collect() == []
