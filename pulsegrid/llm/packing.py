@@ -153,7 +153,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     places = open_pieces.join(chosen, ["_block", "_no"]).select(
         "_row", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("bigint").alias("offset")
     )
-    packed = placed.where("_block >= 0").join(places, "_row")
+    # The places are hashed, which spares sorting the rows that carry tokens.
+    packed = placed.where("_block >= 0").join(places.hint("shuffle_hash"), "_row")
     alone = placed.where("_block < 0").withColumn("sequence_id", -1 - F.col("_row"))
     return packed.select(*pieces.columns, "sequence_id", "offset").unionAll(
         alone.select(*pieces.columns, "sequence_id", F.lit(0).cast("bigint").alias("offset"))

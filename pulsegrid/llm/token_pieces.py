@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Chunks remembered per worker; the older half is forgotten when it is full.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
+# New chunks tokenised as one text, and words that may stand between them.
+JOINED = 1000
+MARKS = "©®§°£abcdefghijklmnopqrstuvwxyz"
 # Texts tokenised together, in bytes.
 GROUP_BYTES = 1 << 20
 
@@ -30,6 +33,8 @@ class ChunkEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        ids = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in MARKS}
+        self.mark, self.mark_id = next(((m, i[0]) for m, i in ids.items() if len(i) == 1), ("", -1))
         self.recent: dict[bytes, bytes] = {b"": b""}
         self.older: dict[bytes, bytes] = {}
 
@@ -37,9 +42,22 @@ class ChunkEncoder:
         """Add ``chunks`` to the recent ones."""
         known = {c: self.older[c] for c in chunks if c in self.older}
         new = [c for c in chunks if c not in known]
-        encoded = self.tokenizer.encode_batch_fast([c.decode() for c in new], add_special_tokens=False)
         self.recent.update(known)
-        self.recent.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(new, encoded, strict=True))
+        groups = [new[i : i + JOINED] for i in range(0, len(new), JOINED)]
+        between = f" {self.mark} ".encode()
+        encoded = self._ids([between.join(group) for group in groups])
+        for group, ids in zip(groups, encoded, strict=True):
+            marks = 4 * np.flatnonzero(ids == self.mark_id)
+            if len(marks) == len(group) - 1:
+                data, starts, ends = ids.tobytes(), [0, *(marks + 4).tolist()], [*marks.tolist(), 4 * len(ids)]
+                self.recent.update((c, data[i:j]) for c, i, j in zip(group, starts, ends, strict=True))
+            else:
+                # A chunk holds the mark itself.
+                self.recent.update((c, i.tobytes()) for c, i in zip(group, self._ids(group), strict=True))
+
+    def _ids(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        encoded = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return (np.array(e.ids, "<u4") for e in encoded)
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""

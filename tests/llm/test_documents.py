@@ -112,6 +112,13 @@ def test_encoder_takes_more_new_chunks_than_it_remembers(monkeypatch):
         )
 
 
+def test_encoder_splits_chunks_that_hold_the_mark_between_chunks():
+    encoder = ChunkEncoder(path("word_bpe_49k.json"))
+    for text in (f"one {encoder.mark} two", f"x{encoder.mark}y, caf\u00e9 {encoder.mark}{encoder.mark}", "three <|endoftext|>a \u0301b \x00"):
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert b"".join(encoder.encode([text.encode()])) == struct.pack(f"<{len(ids)}I", *ids)
+
+
 def test_model_rejects_most_reviewed_junk_and_keeps_clean_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").where("doc_id % 4 = 0")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").withColumn("good", F.expr("quality = 1 and coalesce(toxic, 0) = 0"))
