@@ -202,16 +202,16 @@ def _set_rows(width: int):
     """Per task: the packed shingle set of each document whose text has the expected digests."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        seen: set[tuple[int, int]] = set()
         for batch in batches:
             keep, packed = [], []
             nodes = batch.column(1).to_pylist()
             for place, (node, s) in enumerate(zip(nodes, shingle_sets(_texts(batch.column(0)), width), strict=True)):
-                # Repeated rows follow each other.
-                if node != last and _digests(s) == (node["key"], node["check"]):
+                digests = node["key"], node["check"]
+                if digests not in seen and _digests(s) == digests:
                     keep.append(place)
                     packed.append(s.tobytes())
-                    last = node
+                    seen.add(digests)
             chosen = batch.column(1).take(pa.array(keep, pa.int64()))
             yield pa.RecordBatch.from_arrays([chosen, pa.array(packed, pa.binary())], names=["node", "packed"])
 
@@ -220,13 +220,18 @@ def _set_rows(width: int):
 
 def _sets_of(keys: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """The packed shingle sets of the classes with these keys, read from one document each."""
-    wanted = classes.join(keys.distinct(), "key", "left_semi").select(
-        F.col("first").alias("row_id"), F.struct(F.col("first").alias("row_id"), "key", "check").alias("node")
+    # Being stored, this table has a known size, so that Spark shuffles the texts only if it is too large to broadcast.
+    wanted = stored(
+        classes.join(keys.distinct(), "key", "left_semi").select(
+            F.col("first").alias("row_id"), F.struct(F.col("first").alias("row_id"), "key", "check").alias("node")
+        ),
+        "wanted_sets",
     )
     node = "struct<row_id: bigint, key: bigint, check: bigint>"
     return stored(
         docs.join(wanted, "row_id").select("text", "node")
-        .mapInArrow(_set_rows(width), f"node {node}, packed binary").select(F.col("node.key").alias("key"), "node", "packed"),
+        .mapInArrow(_set_rows(width), f"node {node}, packed binary").dropDuplicates(["node"])
+        .select(F.col("node.key").alias("key"), "node", "packed"),
         "shingle_sets",
     )
 
