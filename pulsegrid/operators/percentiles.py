@@ -4,11 +4,12 @@ Exact method
     The value at zero-based position ``min(floor(q * n), n - 1)`` of the
     window's n values sorted ascending (``q * n`` in double precision).
     Windows are split by size first. An ordinary window (n at most
-    ``hot_window_rows``) sorts its values in one aggregation buffer, which the
-    threshold bounds. A hot window -- a device carrying a large share of all
-    readings -- is never gathered in one task: its values are counted into a
-    histogram and the k-th value is found with a range-segmented running sum
-    (:mod:`pulsegrid.operators.scan`), spread over many tasks.
+    ``hot_window_rows``) is held by one task, which reads a device's readings in
+    event-time order (:mod:`pulsegrid.operators.sliding`). A hot window -- a
+    device carrying a large share of all readings -- is never gathered in one
+    task: its values are counted into a histogram and the k-th value is found
+    with a range-segmented running sum (:mod:`pulsegrid.operators.scan`), spread
+    over many tasks.
 
 Sketch method
     One KLL sketch per (device, pane); a window merges the sketches of its
@@ -24,13 +25,16 @@ from pyspark.sql import functions as F
 from pulsegrid.config import DEFAULT, JobConfig
 from pulsegrid.functions.windows import floor_to, with_windows
 from pulsegrid.operators.scan import exclusive_running
+from pulsegrid.operators.sliding import sliding_values
 
 # KLL accuracy parameter. Its normalised rank error is about 0.3% at 99%
 # confidence, inside the 1% rank band the approximate results promise.
 KLL_K = 1000
 
-# Windows with more values than this take the distributed (histogram) path.
+# Windows with more values than this take the distributed (histogram) path: those gathered
+# in an aggregation buffer, and those read in event-time order into plain arrays (16 bytes a value).
 HOT_WINDOW_ROWS = 200_000
+HOT_SLIDING_ROWS = 5_000_000
 
 
 def quantile_position(n: Column, q: float) -> Column:
@@ -162,28 +166,37 @@ def split_hot(
     hot_window_rows: int,
     bound: DataFrame | None = None,
 ):
-    """(hot windows or None, readings without big panes) for the pane path.
+    """(hot windows or None, readings of ordinary windows) for the ordinary path.
 
-    A window is hot when all readings of its panes exceed the threshold; a
-    pane over the threshold only occurs inside hot windows, so dropping such
-    panes from the ordinary path loses nothing it needs. Counts may come from
+    A window is hot when its readings exceed the threshold; readings of which all
+    windows are hot are dropped from the ordinary path. Counts may come from
     ``bound`` -- any superset of the readings, such as the valid rows before
     de-duplication -- which only ever marks more windows hot (still exact,
     just slower) and spares a pass through the de-duplicating shuffle.
+
+    A window meets at most two stretches of its own length, so only devices with
+    more than half of the threshold in one stretch are counted window by window.
     """
+    source = with_windows(readings if bound is None else bound)
+    stretch = floor_to(F.col("event_ms"), cfg.window_ms)
+    busy = source.groupBy("device_id", stretch.alias("_stretch")).count().where(F.col("count") > F.lit(hot_window_rows / 2))
+    busy = busy.select("device_id").distinct()
+    if busy.isEmpty():
+        return None, readings
     pane = floor_to(F.col("event_ms"), cfg.pane_ms)
-    source = readings if bound is None else bound
-    counts = with_windows(source).groupBy("device_id", pane.alias("pane_ms")).agg(
+    counts = source.join(busy, "device_id", "left_semi").groupBy("device_id", pane.alias("pane_ms")).agg(
         F.count(F.lit(1)).alias("readings")
     )
-    sizes = fan_out_panes(counts, cfg).groupBy("device_id", "window_end_ms").agg(
-        F.sum("readings").alias("n")
-    )
-    hot = sizes.where(F.col("n") > F.lit(int(hot_window_rows))).select("device_id", "window_end_ms")
+    fanned = fan_out_panes(counts, cfg)
+    sizes = fanned.groupBy("device_id", "window_end_ms").agg(F.sum("readings").alias("n"))
+    is_hot = F.col("n") > F.lit(int(hot_window_rows))
+    hot = sizes.where(is_hot).select("device_id", "window_end_ms")
     if hot.isEmpty():
         return None, readings
-    big = counts.where(F.col("readings") > F.lit(int(hot_window_rows))).select("device_id", "pane_ms")
-    keep = with_windows(readings).withColumn("pane_ms", pane).join(big, ["device_id", "pane_ms"], "left_anti")
+    only_hot = fanned.join(sizes, ["device_id", "window_end_ms"]).groupBy("device_id", "pane_ms").agg(
+        F.bool_and(is_hot).alias("_all")
+    ).where("_all").select("device_id", "pane_ms")
+    keep = with_windows(readings).withColumn("pane_ms", pane).join(only_hot, ["device_id", "pane_ms"], "left_anti")
     return hot, keep.drop("pane_ms")
 
 
@@ -199,13 +212,13 @@ def sliding_exact(
     segments: int | None,
     cfg: JobConfig = DEFAULT,
     q: float | None = None,
-    hot_window_rows: int = HOT_WINDOW_ROWS,
+    hot_window_rows: int = HOT_SLIDING_ROWS,
     only: DataFrame | None = None,
     bound: DataFrame | None = None,
 ) -> DataFrame:
     """Exact quantile per device and sliding window over all given readings.
 
-    Ordinary windows merge per-pane value lists; hot windows go through the
+    Ordinary windows are read in event-time order; hot windows go through the
     histogram and segmented scan. ``only`` (device_id, window_end_ms)
     restricts the output to those windows; ``bound`` is a superset of the
     readings for the hot-window test (see :func:`split_hot`). Columns:
@@ -214,12 +227,11 @@ def sliding_exact(
     q = cfg.quantile if q is None else q
     keys = ["device_id", "window_end_ms"]
     hot, ordinary_readings = split_hot(readings, cfg, hot_window_rows, bound)
-    fanned = fan_out_panes(pane_lists(ordinary_readings, cfg), cfg)
+    picked = sliding_values(ordinary_readings, cfg, q)
     if only is not None:
-        fanned = fanned.join(only.select(*keys), keys, "left_semi")
+        picked = picked.join(only.select(*keys), keys, "left_semi")
     if hot is not None:
-        fanned = fanned.join(hot, keys, "left_anti")
-    picked = pick_from_lists(fanned, keys, q)
+        picked = picked.join(hot, keys, "left_anti")
     if hot is not None:
         hot_pairs = window_pairs(readings, cfg).join(hot, keys, "left_semi")
         if only is not None:
