@@ -11,27 +11,24 @@ readings joined so far.
 
 from __future__ import annotations
 
-from bisect import insort
 from collections.abc import Iterator
-from math import floor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.config import DEFAULT, JobConfig
-from pulsegrid.functions.windows import first_window_end, floor_to, with_windows
+from pulsegrid.functions.windows import first_window_end, with_windows
 from pulsegrid.operators.lateness import first_fired_slot, first_joined_slot, with_lag
 from pulsegrid.operators.percentiles import (
-    HOT_WINDOW_ROWS,
+    HOT_SLIDING_ROWS,
     exact_quantiles,
-    pane_lists,
-    pick_from_lists,
     quantile_position,
     split_hot,
     with_window_bounds,
 )
 from pulsegrid.operators.scan import exclusive_running
+from pulsegrid.operators.sliding import revised_values, sliding_emissions, sliding_values
 
 KEY = ["device_id", "window_end_ms"]
 
@@ -74,15 +71,6 @@ def fired_only(pairs: DataFrame, final_max_ms, cfg: JobConfig = DEFAULT) -> Data
     return pairs.where(F.col("window_end_ms") + F.lit(cfg.fire_delay_ms) <= F.lit(final_max_ms))
 
 
-def _slot_fan_out(panes: DataFrame, lo, hi, cfg: JobConfig) -> DataFrame:
-    """Pane rows -> one row per slot j in [lo, hi], window end ``pane_ms + j * slide``."""
-    slide = F.lit(cfg.slide_ms).cast("bigint")
-    ends = F.sequence(
-        F.col("pane_ms") + lo.cast("bigint") * slide, F.col("pane_ms") + hi.cast("bigint") * slide, slide
-    )
-    return panes.where(lo <= hi).select(*panes.columns, F.explode(ends).alias("window_end_ms"))
-
-
 def _with_slots(traced: DataFrame, cfg: JobConfig) -> DataFrame:
     lagged = with_lag(with_windows(traced), cfg)
     return lagged.withColumn("_first", first_joined_slot(cfg)).withColumn(
@@ -95,26 +83,21 @@ def final_window_values(
     final_max_ms: int,
     segments: int | None,
     cfg: JobConfig = DEFAULT,
-    hot_window_rows: int = HOT_WINDOW_ROWS,
+    hot_window_rows: int = HOT_SLIDING_ROWS,
     bound: DataFrame | None = None,
     band: tuple[float, float] | None = None,
 ) -> DataFrame:
     """Exact percentile of all joined readings per fired window.
 
-    Readings are gathered per (device, pane, first joined slot) and the lists
-    fan out to the joined windows only. Columns: device_id, window_end_ms, n,
-    value, window_start, window_end, and with ``band`` the values ``low`` and
-    ``high`` at its ends.
+    Columns: device_id, window_end_ms, n, value, window_start, window_end, and
+    with ``band`` the values ``low`` and ``high`` at its ends.
     """
     hot, ordinary = split_hot(traced, cfg, hot_window_rows, bound)
-    slotted = _with_slots(ordinary, cfg)
-    panes = pane_lists(slotted, cfg, extra_keys=["_first"])
-    fanned = fired_only(
-        _slot_fan_out(panes, F.col("_first"), F.lit(cfg.windows_per_event), cfg), final_max_ms, cfg
+    picked = sliding_values(
+        _with_slots(ordinary, cfg), cfg, slot="_first", last_end_ms=final_max_ms - cfg.fire_delay_ms, band=band
     )
     if hot is not None:
-        fanned = fanned.join(hot, KEY, "left_anti")
-    picked = pick_from_lists(fanned, KEY, cfg.quantile, band)
+        picked = picked.join(hot, KEY, "left_anti")
     if hot is not None:
         pairs = fired_only(joined_pairs(traced, cfg), final_max_ms, cfg).select(*KEY, "value")
         picked = picked.unionByName(
@@ -139,24 +122,14 @@ def _band_from_histogram(pre: DataFrame, bands: DataFrame, segments: int | None)
 
 
 def _emitted_values(q: float):
-    """Per window its percentile at the firing and after each revising reading.
-
-    After the i-th revision the value at rank k_i of all readings so far is
-    wanted. It lies in ``_band``, the pre-fire values from rank ``_lo`` on, merged
-    with the first i revising values; these are inserted one by one into the
-    sorted band.
-    """
+    """Per window its percentile at the firing and after each revising reading."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = []
             columns = (batch.column(name).to_pylist() for name in ("_n0", "_lo", "_first", "_band", "_values"))
             for n0, lo, first, band, revising in zip(*columns, strict=True):
-                found = [first] if n0 else []
-                for n, value in enumerate(revising, n0 + 1):
-                    insort(band, value)
-                    found.append(band[min(floor(q * n), n - 1) - lo])
-                values.append(found)
+                values.append(revised_values(n0, lo, first, band, revising, q))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(name) for name in KEY), pa.array(values, pa.list_(pa.float64()))], names=[*KEY, "values"]
             )
@@ -188,7 +161,7 @@ def emissions(
     final_max_ms: int,
     segments: int | None,
     cfg: JobConfig = DEFAULT,
-    hot_window_rows: int = HOT_WINDOW_ROWS,
+    hot_window_rows: int = HOT_SLIDING_ROWS,
     bound: DataFrame | None = None,
 ) -> DataFrame:
     """Every emission of every fired window, numbered in arrival order.
@@ -199,58 +172,15 @@ def emissions(
     r of S0's own rank k0 (r = number of revisions), so the revision step
     only ever sees that band of S0.
 
-    An ordinary window gathers its pre-fire values from per-pane lists and
-    its revising readings in arrival order. A hot window (more
-    than ``hot_window_rows`` readings) never gathers its values: its firing
-    value and band come from a value histogram and the segmented scan.
+    The readings of an ordinary window are read in event-time order. A hot
+    window (more than ``hot_window_rows`` readings) never gathers its values:
+    its firing value and band come from a value histogram and the segmented scan.
     """
     q = cfg.quantile
     hot, ordinary = split_hot(traced, cfg, hot_window_rows, bound)
-    slotted = _with_slots(ordinary, cfg)
-    windows = cfg.windows_per_event
-    # pre-fire values: slots from max(first joined, first unfired) to the last
-    pre_from = F.greatest(F.col("_first"), F.col("_fired_from"))
-    pre_panes = pane_lists(slotted.withColumn("_pre_from", pre_from), cfg, extra_keys=["_pre_from"])
-    pre = fired_only(_slot_fan_out(pre_panes, F.col("_pre_from"), F.lit(windows), cfg), final_max_ms, cfg)
-    # revising readings: slots from the first joined to the last already fired
-    late = slotted.where(F.col("_first") < F.col("_fired_from")).select(
-        "device_id",
-        floor_to(F.col("event_ms"), cfg.slide_ms).alias("pane_ms"),
-        F.struct("broker_ts", "kafka_partition", "kafka_offset", F.col("cpu_usage").alias("value")).alias(
-            "_rev"
-        ),
-        "_first",
-        "_fired_from",
-    )
-    revs = fired_only(
-        _slot_fan_out(late, F.col("_first"), F.least(F.col("_fired_from") - 1, F.lit(windows)), cfg),
-        final_max_ms,
-        cfg,
-    )
+    out = sliding_emissions(_with_slots(ordinary, cfg), cfg, "_first", "_fired_from", final_max_ms - cfg.fire_delay_ms)
     if hot is not None:
-        pre = pre.join(hot, KEY, "left_anti")
-        revs = revs.join(hot, KEY, "left_anti")
-    pre_w = pre.groupBy(*KEY).agg(F.sort_array(F.flatten(F.collect_list("vals"))).alias("_pre"))
-    rev_w = revs.groupBy(*KEY).agg(F.sort_array(F.collect_list("_rev")).alias("_revs"))
-    gathered = pre_w.join(rev_w, KEY, "full_outer").select(
-        *KEY,
-        F.coalesce(F.col("_pre"), F.array().cast("array<double>")).alias("_pre"),
-        F.coalesce(F.col("_revs"), F.array().cast(rev_w.schema["_revs"].dataType)).alias("_revs"),
-    )
-    n0 = F.size("_pre").cast("bigint")
-    r = F.size("_revs").cast("bigint")
-    k0, lo, hi = _band_bounds(n0, r, q)
-    per_window = gathered.select(
-        *KEY,
-        n0.alias("_n0"),
-        lo.alias("_lo"),
-        F.when(n0 > 0, F.element_at("_pre", (k0 + 1).cast("int"))).alias("_first"),
-        F.when(n0 > 0, F.slice("_pre", (lo + 1).cast("int"), (hi - lo + 1).cast("int")))
-        .otherwise(F.array().cast("array<double>"))
-        .alias("_band"),
-        "_revs",
-    )
-    out = _emission_rows(per_window, q)
+        out = out.join(hot, KEY, "left_anti")
     if hot is not None:
         pairs = fired_only(joined_pairs(traced, cfg), final_max_ms, cfg)
         out = out.unionByName(_hot_emissions(pairs.join(hot, KEY, "left_semi"), q, segments))

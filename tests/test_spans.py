@@ -7,16 +7,17 @@ from tables import at, readings, write
 
 from pulsegrid.config import JobConfig
 from pulsegrid.operators import sliding
-from pulsegrid.plans import windows
+from pulsegrid.plans import backfill, windows
 
 QUERIES = {
     "sliding_quantile": windows.sliding_quantile,
+    "cpu_p95_backfill": backfill.cpu_p95_backfill,
 }
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_readings_are_not_copied_to_each_window(spark, scratch, name):
-    folder = readings(spark, scratch, [("d", at(1, m), m) for m in range(0, 50, 7)])
+    folder = readings(spark, scratch, [("d", at(1, m), m) for m in (0, 7, 14, 50, 1)])
     write(spark, folder, "metric_log", [])
     result = QUERIES[name](spark, folder)
     plan = result._jdf.queryExecution().optimizedPlan().toString()
