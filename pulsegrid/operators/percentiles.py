@@ -19,13 +19,13 @@ Sketch method
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.config import DEFAULT, JobConfig
 from pulsegrid.functions.windows import floor_to, with_windows
 from pulsegrid.operators.scan import exclusive_running
-from pulsegrid.operators.sliding import sliding_values
+from pulsegrid.operators.sliding import sliding_values, span_length_ms
 
 # KLL accuracy parameter. Its normalised rank error is about 0.3% at 99%
 # confidence, inside the 1% rank band the approximate results promise.
@@ -274,17 +274,36 @@ def sliding_from_sketches(
 ) -> DataFrame:
     """Merge pane sketches into windows and read the quantile.
 
+    A device's panes are grouped by span, as in :mod:`pulsegrid.operators.sliding`,
+    and merged over a moving frame, so that no sketch is copied to each window.
     Columns: device_id, window_end_ms, n, value, window_start, window_end.
     """
     q = cfg.quantile if q is None else q
-    merged = fan_out_panes(panes, cfg).groupBy("device_id", "window_end_ms").agg(
-        F.expr(f"kll_merge_agg_double(sketch, {int(k)})").alias("_merged"),
-        F.sum("readings").alias("n"),
+    length, slide = span_length_ms(cfg), F.lit(cfg.slide_ms).cast("bigint")
+    pane_end = F.col("pane_ms") + F.lit(cfg.pane_ms)
+    first, last = pane_end + F.pmod(-pane_end, slide), floor_to(F.col("pane_ms") + F.lit(cfg.window_ms), cfg.slide_ms)
+    spans = F.sequence(floor_to(first, length), floor_to(last, length), F.lit(length).cast("bigint"))
+    spanned = panes.where(first <= last).select("*", F.explode(spans).alias("span_ms"))
+    # Besides the row of each pane there is one for every later window of which it is the last pane.
+    span = Window.partitionBy("device_id", "span_ms")
+    span_end = F.col("span_ms") + F.lit(length)
+    following = F.lead("pane_ms").over(span.orderBy("pane_ms")) + F.lit(cfg.pane_ms)
+    begin = F.greatest(floor_to(pane_end, cfg.slide_ms) + slide, F.col("span_ms"))
+    until = F.least(last, floor_to(F.least(following, span_end) - 1, cfg.slide_ms))
+    later = F.when(begin <= until, F.sequence(begin, until, slide)).otherwise(F.array().cast("array<bigint>"))
+    places = spanned.withColumn("_later", later).select(
+        "device_id", "span_ms", "readings", "sketch", F.posexplode(F.concat(F.array(pane_end), "_later")).alias("_nth", "_at")
     )
+    is_pane = F.col("_nth") == 0
+    frame = span.orderBy("_at").rangeBetween(cfg.pane_ms - cfg.window_ms, Window.currentRow)
+    merged = places.select(
+        "device_id", "span_ms", "_at", F.when(is_pane, F.col("sketch")).alias("sketch"), F.when(is_pane, F.col("readings")).alias("readings")
+    ).select(
+        "device_id", "span_ms", F.col("_at").alias("window_end_ms"), F.call_function("kll_merge_agg_double", "sketch", F.lit(int(k))).over(frame).alias("_merged"),
+        F.sum("readings").over(frame).alias("n"),
+    ).where((F.col("window_end_ms") >= F.col("span_ms")) & (F.col("window_end_ms") < span_end) & (F.pmod("window_end_ms", slide) == 0))
     value = F.expr(f"kll_sketch_get_quantile_double(_merged, {float(q)!r})")
-    return with_window_bounds(
-        merged.select("device_id", "window_end_ms", "n", value.alias("value")), cfg
-    )
+    return with_window_bounds(merged.select("device_id", "window_end_ms", "n", value.alias("value")), cfg)
 
 
 def sliding_approx(
