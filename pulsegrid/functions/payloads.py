@@ -60,7 +60,9 @@ def decode_payloads_frame(df: DataFrame, value_col: str = "record_value") -> Dat
 
     The work is staged in three projections -- parse once, read each field
     once, then derive -- because conditional expressions would otherwise
-    re-evaluate the parse in every branch.
+    re-evaluate the parse in every branch. The results leave through a generator,
+    since a later filter on them would otherwise move below the projections and
+    repeat the parse for each field that it looks at.
     """
     accept_repeated_fields(df.sparkSession)
     value = F.col(value_col)
@@ -109,11 +111,12 @@ def decode_payloads_frame(df: DataFrame, value_col: str = "record_value") -> Dat
     )
     judged = typed.withColumn("reason", reason)
     valid = F.col("reason").isNull()
-    out = (
-        judged.withColumn("device_id", F.when(valid, F.col("_d_text")))
-        .withColumn("event_ms", F.when(valid, F.col("_event_ms")))
-        .withColumn("cpu_usage", F.when(valid, F.col("_usage")))
-    )
-    return out.drop(
-        "_is_object", "_d_kind", "_d_text", "_t_kind", "_t_text", "_u_kind", "_u_text", "_event_ms", "_usage"
+    decoded = judged.withColumns({
+        "_device_id": F.when(valid, F.col("_d_text")), "_event_ms": F.when(valid, F.col("_event_ms")),
+        "_cpu_usage": F.when(valid, F.col("_usage")),
+    })
+    fields = F.struct(
+        "reason", *[F.col(f"_{name}").alias(name) for name in ("device_id", "event_ms", "cpu_usage")]
     )
+    kept = [c for c in df.columns if c not in ("reason", "device_id", "event_ms", "cpu_usage")]
+    return decoded.select(*kept, F.inline(F.array(fields)))

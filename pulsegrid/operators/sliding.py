@@ -34,6 +34,8 @@ def span_length_ms(cfg: JobConfig) -> int:
 def in_spans(readings: DataFrame, cfg: JobConfig = DEFAULT, slot: str | None = None, extra=()) -> DataFrame:
     """The readings by device and span, in event-time order, with ``span_ms``, the span's first window end.
 
+    ``extra`` columns are kept, and ``cpu_usage`` as ``value`` if there is one.
+
     With ``slot`` (the 1-based index of the first window that a reading joins) spans
     in which it joins none are left out.
     """
@@ -42,9 +44,11 @@ def in_spans(readings: DataFrame, cfg: JobConfig = DEFAULT, slot: str | None = N
     last = floor_to(F.col("event_ms") + F.lit(cfg.window_ms), cfg.slide_ms)
     spans = F.when(first <= last, F.sequence(floor_to(first, span_length_ms(cfg)), floor_to(last, span_length_ms(cfg)), span))
     kept = [] if slot is None else [F.col(slot).alias("slot")]
+    if "cpu_usage" in readings.columns:
+        kept.append(F.col("cpu_usage").alias("value"))
     return (
         with_windows(readings)
-        .select("device_id", F.explode(spans).alias("span_ms"), "event_ms", F.col("cpu_usage").alias("value"), *kept, *extra)
+        .select("device_id", F.explode(spans).alias("span_ms"), "event_ms", *kept, *extra)
         .repartition("device_id", "span_ms").sortWithinPartitions("device_id", "span_ms", "event_ms")
     )
 
@@ -214,3 +218,38 @@ def sliding_emissions(readings: DataFrame, cfg: JobConfig, slot: str, fired_slot
     return spans.mapInArrow(
         _over_windows(cfg, last_end_ms, measure, schema), "device_id string, window_end_ms bigint, emission int, percentile95 double"
     )
+
+
+def sliding_batches(readings: DataFrame, cfg: JobConfig, slot: str, fired_slot: str, batch: str) -> DataFrame:
+    """The batches in which each window opens and may be revised: device_id, window_end_ms, opens, batch_ms.
+
+    ``slot`` and ``fired_slot`` are those of :func:`sliding_emissions`, and ``batch``
+    names the batch in which a reading arrives. Every window has a row for the batch
+    that opens it and one for each later batch with a reading that came after M had
+    passed the window's end by the out-of-order bound.
+    """
+
+    def measure(columns):
+        batches = columns["batch"]
+        joins, fires = _first_ends(columns, "slot", cfg), _first_ends(columns, "fired", cfg)
+        late = np.concatenate(([0], np.cumsum(columns["fired"] > 1))).tolist()
+        in_order = batches.tolist()
+
+        def of_window(end, low, high):
+            if late[high] == late[low]:
+                opens = min(in_order[low:high])
+                return [(end, opens, opens)]
+            joined = joins[low:high] <= end
+            if not joined.any():
+                return []
+            inside = batches[low:high]
+            opens = int(inside[joined].min())
+            again = set(inside[joined & (fires[low:high] > end)].tolist())
+            return [(end, opens, opens), *((end, opens, b) for b in again if b > opens)]
+
+        return of_window
+
+    names = ["window_end_ms", "opens", "batch_ms"]
+    schema = pa.schema([("device_id", pa.string()), *((c, pa.int64()) for c in names)])
+    spans = in_spans(readings, cfg, slot, [F.col(fired_slot).alias("fired"), F.col(batch).alias("batch")])
+    return spans.mapInArrow(_over_windows(cfg, None, measure, schema), "device_id string, " + ", ".join(f"{c} bigint" for c in names))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.config import DEFAULT, MINUTE_MS, JobConfig
-from pulsegrid.functions.windows import first_window_end, floor_to, with_windows
-from pulsegrid.operators.lateness import TOO_LATE, classify, first_joined_slot
+from pulsegrid.functions.windows import FARTHEST_MS, floor_to
+from pulsegrid.operators.lateness import TOO_LATE, classify, first_fired_slot, first_joined_slot
+from pulsegrid.operators.sliding import sliding_batches
+from pulsegrid.session import new_work_dir
 
 
 def _first_reaching(progress: DataFrame, values: DataFrame, delay_ms: int, name: str) -> DataFrame:
@@ -22,6 +24,25 @@ def _first_reaching(progress: DataFrame, values: DataFrame, delay_ms: int, name:
     return marks.withColumn(name, F.min("batch_ms").over(onward)).where("window_end_ms IS NOT NULL").select("window_end_ms", name)
 
 
+def _device_minutes(classified: DataFrame, batch: Column, cfg: JobConfig) -> DataFrame:
+    """The readings of each device, event minute and batch in one row, written once because several steps read it.
+
+    ``event_ms`` is the start of the minute (of the slide, in general), null where
+    no timestamp can name the windows.
+    """
+    named = F.col("event_ms").between(-FARTHEST_MS, FARTHEST_MS)
+    found = classified.select(
+        "device_id", F.when(named, floor_to(F.col("event_ms"), cfg.slide_ms)).alias("minute_ms"), batch, "event_ms", "class",
+        first_joined_slot(cfg).alias("slot"), first_fired_slot(cfg).alias("fired_slot"),
+    ).groupBy("device_id", "minute_ms", "batch_ms").agg(
+        F.count("*").alias("readings"), F.count_if(F.col("class") == TOO_LATE).alias("dead_letters"),
+        F.max("event_ms").alias("top_ms"), F.min("slot").alias("slot"), F.max("fired_slot").alias("fired_slot"),
+    ).withColumnRenamed("minute_ms", "event_ms")
+    path = new_work_dir(found.sparkSession, "device_minutes")
+    found.write.parquet(path)
+    return found.sparkSession.read.schema(found.schema).parquet(path)
+
+
 def trigger_figures(records: DataFrame, traced: DataFrame, trigger_minutes: int = 1, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Per interval of arrival time: readings, windows fired and revised, dead letters and open windows.
 
@@ -35,29 +56,20 @@ def trigger_figures(records: DataFrame, traced: DataFrame, trigger_minutes: int
     if int(trigger_minutes) != trigger_minutes or trigger_minutes < 1:
         raise ValueError("trigger_minutes must be a whole number, 1 at least")
     batch = floor_to(F.unix_millis("broker_ts"), int(trigger_minutes) * MINUTE_MS).alias("batch_ms")
-    classified = classify(traced, cfg)
-    per_batch = classified.groupBy(batch).agg(
-        F.count("*").alias("readings"), F.count_if(F.col("class") == TOO_LATE).alias("dead_letters"), F.max("event_ms").alias("top_ms")
+    minutes = _device_minutes(classify(traced, cfg), batch, cfg)
+    per_batch = minutes.groupBy("batch_ms").agg(
+        F.sum("readings").alias("readings"), F.sum("dead_letters").alias("dead_letters"), F.max("top_ms").alias("top_ms")
     )
     in_order = Window.orderBy("batch_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     progress = records.select(batch).distinct().join(per_batch, "batch_ms", "left").withColumn("max_ms", F.max("top_ms").over(in_order))
 
-    slide = F.lit(cfg.slide_ms).cast("bigint")
-    first_end = first_window_end(F.col("event_ms"), cfg.slide_ms)
-    joined = (
-        with_windows(classified).where(F.col("class") != TOO_LATE)
-        .select("device_id", first_end.alias("first_end"), first_joined_slot(cfg).alias("slot"), batch)
-        .groupBy("device_id", "first_end", "batch_ms").agg(F.min("slot").alias("slot"))
-    )
-    ends = F.sequence(
-        F.col("first_end") + (F.col("slot") - 1) * slide, F.col("first_end") + F.lit(cfg.windows_per_event - 1) * slide, slide
-    )
-    touched = joined.select("device_id", F.explode(ends).alias("window_end_ms"), "batch_ms").distinct()
+    # Windows of all devices that open in the same batch and are touched in the same one are alike.
+    touched = sliding_batches(minutes.where("event_ms IS NOT NULL"), cfg, "slot", "fired_slot", "batch_ms").groupBy(
+        "window_end_ms", "opens", "batch_ms"
+    ).agg(F.count("*").alias("windows"))
     every_end = touched.select("window_end_ms").distinct()
-    opened = F.min("batch_ms").over(Window.partitionBy("device_id", "window_end_ms"))
     lives = (
-        touched.withColumn("opens", opened)
-        .join(_first_reaching(progress, every_end, cfg.fire_delay_ms, "due"), "window_end_ms")
+        touched.join(_first_reaching(progress, every_end, cfg.fire_delay_ms, "due"), "window_end_ms")
         .join(_first_reaching(progress, every_end, cfg.expiry_delay_ms, "expires"), "window_end_ms")
         .withColumn("fires", F.when(F.col("due").isNotNull(), F.greatest("due", "opens")))
     )
@@ -73,8 +85,8 @@ def trigger_figures(records: DataFrame, traced: DataFrame, trigger_minutes: int
         event(F.col("batch_ms") > F.col("fires"), "batch_ms", revised=1), event(first & F.col("fires").isNotNull(), "fires", fired=1),
         event(stays, "opens", change=1), event(stays & F.col("expires").isNotNull(), "expires", change=-1),
     )
-    sums = lives.select(F.explode(F.filter(events, lambda e: e.isNotNull())).alias("e")).select("e.*").groupBy("batch_ms").agg(
-        F.sum("fired").alias("fired"), F.sum("revised").alias("revised"), F.sum("change").alias("change")
+    sums = lives.select("windows", F.explode(F.filter(events, lambda e: e.isNotNull())).alias("e")).groupBy("e.batch_ms").agg(
+        *[F.sum(F.col("windows") * F.col(f"e.{name}")).alias(name) for name in ("fired", "revised", "change")]
     )
     none = F.lit(0).cast("bigint")
     return progress.join(sums, "batch_ms", "left").select(

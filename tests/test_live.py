@@ -134,6 +134,12 @@ def test_lag_report_equals_stepping_through_the_batches(spark, scratch, trigger_
     assert [tuple(r)[1:] for r in lateness.stream_job_lag_report(spark, scratch).collect()] == [(0, 0, 0, 0, 0)]
 
 
+def test_lag_report_does_not_copy_readings_to_each_window(spark, scratch):
+    write(spark, scratch, "payload_log", [(0, 1, at(2, 0), None, payload("a", ms(at(2, 0)), 1.0))])
+    plan = lateness.stream_job_lag_report(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Generate" in line and "window_end_ms" in line and "device_id" in line]
+
+
 def test_change_feed_holds_real_changes_only(spark, scratch):
     end, nan = at(1, 0), float("nan")
     start = end - dt.timedelta(minutes=30)

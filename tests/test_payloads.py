@@ -4,6 +4,7 @@ import json
 
 from tables import at, write
 
+from pulsegrid.operators.records import accepted_payloads, decoded_payloads
 from pulsegrid.plans import ingest
 
 # Payloads made up for the test: valid shapes, odd shapes and broken records.
@@ -96,3 +97,11 @@ def test_validate_statuses(spark, scratch):
     folder = write(spark, scratch, "reading_log", rows)
     got = {r["kafka_offset"]: r["status"] for r in ingest.validate_readings(spark, folder).collect()}
     assert got == {0: "valid", 1: "device", 2: "time", 3: "usage", 4: "usage", 5: "usage", 6: "valid"}
+
+
+def test_filter_on_decoded_fields_parses_each_payload_once(spark):
+    payloads = spark.range(1).selectExpr(
+        "0 AS kafka_partition", "id AS kafka_offset", "current_timestamp() AS broker_ts", "'k' AS record_key", "string(id) AS record_value"
+    )
+    plan = accepted_payloads(decoded_payloads(payloads))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") == 1
