@@ -16,13 +16,13 @@ With ``L = floor(M / slide) - floor(t / slide)`` a reading joins the windows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.config import DEFAULT, MINUTE_MS, JobConfig
 from pulsegrid.functions.readings import ARRIVAL_ORDER
 from pulsegrid.functions.windows import first_window_end, floor_units, with_windows
-from pulsegrid.operators.scan import exclusive_running, running_max_before
+from pulsegrid.operators.scan import exclusive_running, running_max_before, seconds_with_maxima
 
 ON_TIME = "on_time"
 REVISING = "revising"
@@ -49,13 +49,46 @@ def arrival_trace(readings: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
 
 
 def with_lag(traced: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """Add ``lag_minutes``: slides between the minute of M and the reading's own."""
+    """Add ``lag_minutes``, if missing: slides between the minute of M and the reading's own."""
+    if "lag_minutes" in traced.columns:
+        return traced
     lag = floor_units(F.col("prior_max_ms"), cfg.slide_ms) - floor_units(
         F.col("event_ms"), cfg.slide_ms
     )
     return traced.withColumn("lag_minutes", lag.cast("bigint"))
 
 
+def arrival_lag(readings: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Add ``lag_minutes`` to valid readings without moving them; records may be there more than once.
+
+    The lag needs M in whole slides only, and few records raise that. They are
+    gathered by arrival minute, with the M before each minute, and this table is
+    broadcast: one row per minute of arrivals, half a million a year.
+    """
+    slides = floor_units(F.col("event_ms"), cfg.slide_ms)
+    second, minute = F.unix_seconds("broker_ts"), floor_units(F.col("_second"), 60)
+    seconds = seconds_with_maxima(readings, "broker_ts", slides)
+    raises = F.col("before").isNull() | (F.col("_slides") > F.col("before"))
+    rising = seconds.withColumn("_slides", F.col("most")).where(raises).select("_second", "before")
+    first = (
+        readings.select(*ARRIVAL_ORDER, second.alias("_second"), slides.alias("_slides"))
+        .join(F.broadcast(rising), "_second").where(raises)
+        .groupBy("_second", "_slides").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("_at"))
+    )
+    earlier = Window.partitionBy("_second").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    steps = (
+        first.withColumn("before", F.max("_slides").over(earlier)).where(raises)
+        .groupBy(minute.alias("_minute")).agg(F.collect_list(F.struct("_at", "_slides")).alias("_steps"))
+    )
+    minutes = seconds.groupBy(minute.alias("_minute")).agg(F.min_by("before", "_second").alias("_before")).join(steps, "_minute", "left")
+    passed = F.filter("_steps", lambda step: step["_at"] < F.struct(*ARRIVAL_ORDER))
+    reached = F.greatest("_before", F.array_max(F.transform(passed, lambda step: step["_slides"])))
+    return (
+        readings.withColumn("_minute", floor_units(second, 60)).join(F.broadcast(minutes), "_minute")
+        .withColumn("lag_minutes", (reached - slides).cast("bigint")).drop("_minute", "_before", "_steps")
+    )
+
+
 def lateness_class(cfg: JobConfig = DEFAULT):
     """Class of a reading from ``lag_minutes`` (null lag is on time)."""
     fire = _slides(cfg, cfg.fire_delay_ms)

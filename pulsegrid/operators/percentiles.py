@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.config import DEFAULT, JobConfig
 from pulsegrid.functions.windows import floor_to, with_windows
+from pulsegrid.operators.records import distinct_records
 from pulsegrid.operators.scan import exclusive_running
 from pulsegrid.operators.sliding import sliding_values, span_length_ms
 
@@ -215,25 +216,27 @@ def sliding_exact(
     hot_window_rows: int = HOT_SLIDING_ROWS,
     only: DataFrame | None = None,
     bound: DataFrame | None = None,
+    copies: bool = False,
 ) -> DataFrame:
     """Exact quantile per device and sliding window over all given readings.
 
     Ordinary windows are read in event-time order; hot windows go through the
     histogram and segmented scan. ``only`` (device_id, window_end_ms)
     restricts the output to those windows; ``bound`` is a superset of the
-    readings for the hot-window test (see :func:`split_hot`). Columns:
+    readings for the hot-window test (see :func:`split_hot`). With ``copies``
+    the readings may hold a record more than once; it counts once. Columns:
     device_id, window_end_ms, n, value, window_start, window_end.
     """
     q = cfg.quantile if q is None else q
     keys = ["device_id", "window_end_ms"]
     hot, ordinary_readings = split_hot(readings, cfg, hot_window_rows, bound)
-    picked = sliding_values(ordinary_readings, cfg, q)
+    picked = sliding_values(ordinary_readings, cfg, q, copies=copies)
     if only is not None:
         picked = picked.join(only.select(*keys), keys, "left_semi")
     if hot is not None:
         picked = picked.join(hot, keys, "left_anti")
     if hot is not None:
-        hot_pairs = window_pairs(readings, cfg).join(hot, keys, "left_semi")
+        hot_pairs = window_pairs(distinct_records(readings) if copies else readings, cfg).join(hot, keys, "left_semi")
         if only is not None:
             hot_pairs = hot_pairs.join(only.select(*keys), keys, "left_semi")
         picked = picked.unionByName(_hot_quantiles(hot_pairs, keys, q, segments))

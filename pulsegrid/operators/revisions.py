@@ -19,16 +19,18 @@ from pyspark.sql import functions as F
 
 from pulsegrid.config import DEFAULT, JobConfig
 from pulsegrid.functions.windows import first_window_end, with_windows
-from pulsegrid.operators.lateness import first_fired_slot, first_joined_slot, with_lag
+from pulsegrid.operators.lateness import first_fired_slot, first_joined_slot, missed_pairs, with_lag
 from pulsegrid.operators.percentiles import (
     HOT_SLIDING_ROWS,
     exact_quantiles,
     quantile_position,
     split_hot,
+    window_pairs,
     with_window_bounds,
 )
+from pulsegrid.operators.records import distinct_records
 from pulsegrid.operators.scan import exclusive_running
-from pulsegrid.operators.sliding import revised_values, sliding_emissions, sliding_values
+from pulsegrid.operators.sliding import revised_values, sliding_emissions, sliding_repairs, sliding_values
 
 KEY = ["device_id", "window_end_ms"]
 
@@ -86,26 +88,56 @@ def final_window_values(
     hot_window_rows: int = HOT_SLIDING_ROWS,
     bound: DataFrame | None = None,
     band: tuple[float, float] | None = None,
+    copies: bool = False,
 ) -> DataFrame:
     """Exact percentile of all joined readings per fired window.
 
     Columns: device_id, window_end_ms, n, value, window_start, window_end, and
-    with ``band`` the values ``low`` and ``high`` at its ends.
+    with ``band`` the values ``low`` and ``high`` at its ends. With ``copies`` a
+    record may be there more than once; it counts once.
     """
     hot, ordinary = split_hot(traced, cfg, hot_window_rows, bound)
     picked = sliding_values(
-        _with_slots(ordinary, cfg), cfg, slot="_first", last_end_ms=final_max_ms - cfg.fire_delay_ms, band=band
+        _with_slots(ordinary, cfg), cfg, slot="_first", last_end_ms=final_max_ms - cfg.fire_delay_ms, band=band, copies=copies
     )
     if hot is not None:
         picked = picked.join(hot, KEY, "left_anti")
     if hot is not None:
-        pairs = fired_only(joined_pairs(traced, cfg), final_max_ms, cfg).select(*KEY, "value")
+        records = distinct_records(traced) if copies else traced
+        pairs = fired_only(joined_pairs(records, cfg), final_max_ms, cfg).select(*KEY, "value")
         picked = picked.unionByName(
             exact_quantiles(pairs.join(hot, KEY, "left_semi"), KEY, cfg.quantile, segments, 0, band=band)
         )
     return with_window_bounds(picked, cfg)
 
 
+def repaired_window_values(
+    traced: DataFrame,
+    segments: int | None,
+    cfg: JobConfig = DEFAULT,
+    hot_window_rows: int = HOT_SLIDING_ROWS,
+    bound: DataFrame | None = None,
+    copies: bool = False,
+) -> DataFrame:
+    """Windows that some reading missed, with the percentile before and after counting all readings.
+
+    Columns: device_id, window_end_ms, joined_value (of the readings that joined,
+    null if none did), value (of all), window_start, window_end.
+    """
+    hot, ordinary = split_hot(traced, cfg, hot_window_rows, bound)
+    found = sliding_repairs(_with_slots(ordinary, cfg), cfg, "_first", copies)
+    if hot is not None:
+        records = distinct_records(traced) if copies else traced
+        missed = missed_pairs(records, cfg).select(*KEY).distinct().join(hot, KEY, "left_semi")
+        joined, every = (
+            exact_quantiles(pairs.select(*KEY, "value").join(missed, KEY, "left_semi"), KEY, cfg.quantile, segments, 0).drop("n")
+            for pairs in (joined_pairs(records, cfg), window_pairs(records, cfg))
+        )
+        repaired = every.join(joined.withColumnRenamed("value", "joined_value"), KEY, "left")
+        found = found.join(hot, KEY, "left_anti").unionByName(repaired)
+    return with_window_bounds(found, cfg)
+
+
 def _band_from_histogram(pre: DataFrame, bands: DataFrame, segments: int | None) -> DataFrame:
     """Sorted slice of pre-fire values at ranks [lo, hi] for hot windows."""
     hist = pre.groupBy(*KEY, "value").agg(F.count(F.lit(1)).alias("cnt"))
@@ -163,6 +195,7 @@ def emissions(
     cfg: JobConfig = DEFAULT,
     hot_window_rows: int = HOT_SLIDING_ROWS,
     bound: DataFrame | None = None,
+    copies: bool = False,
 ) -> DataFrame:
     """Every emission of every fired window, numbered in arrival order.
 
@@ -175,14 +208,16 @@ def emissions(
     The readings of an ordinary window are read in event-time order. A hot
     window (more than ``hot_window_rows`` readings) never gathers its values:
     its firing value and band come from a value histogram and the segmented scan.
+    With ``copies`` a record may be there more than once; it counts once.
     """
     q = cfg.quantile
     hot, ordinary = split_hot(traced, cfg, hot_window_rows, bound)
-    out = sliding_emissions(_with_slots(ordinary, cfg), cfg, "_first", "_fired_from", final_max_ms - cfg.fire_delay_ms)
+    out = sliding_emissions(_with_slots(ordinary, cfg), cfg, "_first", "_fired_from", final_max_ms - cfg.fire_delay_ms, copies)
     if hot is not None:
         out = out.join(hot, KEY, "left_anti")
     if hot is not None:
-        pairs = fired_only(joined_pairs(traced, cfg), final_max_ms, cfg)
+        records = distinct_records(traced) if copies else traced
+        pairs = fired_only(joined_pairs(records, cfg), final_max_ms, cfg)
         out = out.unionByName(_hot_emissions(pairs.join(hot, KEY, "left_semi"), q, segments))
     return with_window_bounds(out, cfg).select(
         "device_id", "window_start", "window_end", "emission", "percentile95"

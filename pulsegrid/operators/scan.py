@@ -180,21 +180,27 @@ def running_max_before(df: DataFrame, time_col: str, order_cols: Sequence[str],
     carried forward in a small table, in two levels (days, then seconds), and
     only the rows of one second are ordered. Null when nothing precedes.
     """
+    carried = seconds_with_maxima(df, time_col, F.col(value_col)).select("_second", F.col("before").alias(_CARRY))
+    inside_second = F.max(value_col).over(
+        Window.partitionBy("_second").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        df.withColumn("_second", F.unix_seconds(time_col)).withColumn(out_col, inside_second).join(carried, "_second")
+        .withColumn(out_col, F.greatest(out_col, _CARRY)).drop("_second", _CARRY)
+    )
+
+
+def seconds_with_maxima(df: DataFrame, time_col: str, value: Column) -> DataFrame:
+    """One row per second of ``time_col``: its greatest ``value`` as ``most`` and that of all earlier ones as ``before``."""
     before = (Window.unboundedPreceding, -1)
-    second = F.unix_seconds(time_col)
     day = F.call_function("div", F.col("_second"), F.lit(86_400))
-    seconds = df.groupBy(second.alias("_second")).agg(F.max(value_col).alias("_most")).withColumn("_day", day)
+    seconds = df.groupBy(F.unix_seconds(time_col).alias("_second")).agg(F.max(value).alias("_most")).withColumn("_day", day)
     days = seconds.groupBy("_day").agg(F.max("_most").alias("_day_most")).select(
         "_day", F.max("_day_most").over(Window.orderBy("_day").rowsBetween(*before)).alias("_days_before")
     )
     inside_day = F.max("_most").over(Window.partitionBy("_day").orderBy("_second").rowsBetween(*before))
-    carried = seconds.withColumn("_inside", inside_day).join(days, "_day").select(
-        "_second", F.greatest("_inside", "_days_before").alias(_CARRY)
-    )
-    inside_second = F.max(value_col).over(Window.partitionBy("_second").orderBy(*order_cols).rowsBetween(*before))
-    return (
-        df.withColumn("_second", second).withColumn(out_col, inside_second).join(carried, "_second")
-        .withColumn(out_col, F.greatest(out_col, _CARRY)).drop("_second", _CARRY)
+    return seconds.withColumn("_inside", inside_day).join(days, "_day").select(
+        "_second", F.col("_most").alias("most"), F.greatest("_inside", "_days_before").alias("before")
     )
 
 

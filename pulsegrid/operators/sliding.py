@@ -16,10 +16,11 @@ from math import ceil, floor
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.config import DEFAULT, JobConfig
+from pulsegrid.functions.readings import RECORD_KEY
 from pulsegrid.functions.windows import floor_to, with_windows
 
 SPAN_WINDOWS = 8
@@ -31,13 +32,17 @@ def span_length_ms(cfg: JobConfig) -> int:
     return cfg.slide_ms * ceil(SPAN_WINDOWS * cfg.window_ms / cfg.slide_ms)
 
 
-def in_spans(readings: DataFrame, cfg: JobConfig = DEFAULT, slot: str | None = None, extra=()) -> DataFrame:
+def in_spans(
+    readings: DataFrame, cfg: JobConfig = DEFAULT, slot: str | None = None, extra=(), copies: bool = False
+) -> DataFrame:
     """The readings by device and span, in event-time order, with ``span_ms``, the span's first window end.
 
     ``extra`` columns are kept, and ``cpu_usage`` as ``value`` if there is one.
 
     With ``slot`` (the 1-based index of the first window that a reading joins) spans
-    in which it joins none are left out.
+    in which it joins none are left out. With ``copies`` records may have been
+    delivered more than once; one copy stays. Copies are equal, so they meet in
+    their span and need no shuffle of their own.
     """
     slide, span = F.lit(cfg.slide_ms).cast("bigint"), F.lit(span_length_ms(cfg)).cast("bigint")
     first = floor_to(F.col("event_ms"), cfg.slide_ms) + slide * (F.lit(1) if slot is None else F.col(slot))
@@ -46,11 +51,17 @@ def in_spans(readings: DataFrame, cfg: JobConfig = DEFAULT, slot: str | None = N
     kept = [] if slot is None else [F.col(slot).alias("slot")]
     if "cpu_usage" in readings.columns:
         kept.append(F.col("cpu_usage").alias("value"))
-    return (
+    record = RECORD_KEY if copies else ()
+    spanned = (
         with_windows(readings)
-        .select("device_id", F.explode(spans).alias("span_ms"), "event_ms", *kept, *extra)
-        .repartition("device_id", "span_ms").sortWithinPartitions("device_id", "span_ms", "event_ms")
+        .select("device_id", F.explode(spans).alias("span_ms"), "event_ms", *kept, *extra, *record)
+        .repartition("device_id", "span_ms")
     )
+    if copies:
+        partition, offset = record
+        same = Window.partitionBy("device_id", "span_ms", "event_ms", partition).orderBy(offset)
+        spanned = spanned.withColumn("_copied", F.lag(offset).over(same).eqNullSafe(F.col(offset))).where("NOT _copied").drop("_copied", *record)
+    return spanned.sortWithinPartitions("device_id", "span_ms", "event_ms")
 
 
 def _over_windows(cfg: JobConfig, last_end_ms: int | None, measure: Callable, schema: pa.Schema):
@@ -126,12 +137,13 @@ def _position(n: int, q: float) -> int:
 
 def sliding_values(
     readings: DataFrame, cfg: JobConfig = DEFAULT, q: float | None = None, slot: str | None = None,
-    last_end_ms: int | None = None, band: tuple[float, float] | None = None,
+    last_end_ms: int | None = None, band: tuple[float, float] | None = None, copies: bool = False,
 ) -> DataFrame:
     """Exact quantile of every device and window: device_id, window_end_ms, n, value.
 
     ``slot`` names the column with the first window that a reading joins. With
-    ``band`` also the values ``low`` and ``high`` at its ends.
+    ``band`` also the values ``low`` and ``high`` at its ends. ``copies`` is that of
+    :func:`in_spans`.
     """
     q = cfg.quantile if q is None else q
 
@@ -159,7 +171,41 @@ def sliding_values(
     names = ["value"] if band is None else ["value", "low", "high"]
     schema = pa.schema([("device_id", pa.string()), ("window_end_ms", pa.int64()), ("n", pa.int64()), *((c, pa.float64()) for c in names)])
     ddl = "device_id string, window_end_ms bigint, n bigint, " + ", ".join(f"{c} double" for c in names)
-    return in_spans(readings, cfg, slot).mapInArrow(_over_windows(cfg, last_end_ms, measure, schema), ddl)
+    return in_spans(readings, cfg, slot, copies=copies).mapInArrow(_over_windows(cfg, last_end_ms, measure, schema), ddl)
+
+
+def sliding_repairs(readings: DataFrame, cfg: JobConfig, slot: str, copies: bool = False) -> DataFrame:
+    """Windows that some reading missed: device_id, window_end_ms, joined_value, value.
+
+    ``value`` is the percentile of all readings of the window and ``joined_value``
+    that of the readings that joined it, null if none did. ``slot`` names the first
+    window that a reading joins.
+    """
+    q = cfg.quantile
+
+    def measure(columns):
+        values, joins = columns["value"], _first_ends(columns, "slot", cfg)
+        late = np.concatenate(([0], np.cumsum(columns["slot"] > 1))).tolist()
+
+        def of_window(end, low, high):
+            if late[high] == late[low]:
+                return []
+            joined = joins[low:high] <= end
+            if joined.all():
+                return []
+            found = []
+            for inside in (values[low:high][joined], values[low:high]):
+                k = _position(len(inside), q)
+                found.append(float(np.partition(inside, k)[k]) if len(inside) else None)
+            return [(end, *found)]
+
+        return of_window
+
+    names = ["joined_value", "value"]
+    schema = pa.schema([("device_id", pa.string()), ("window_end_ms", pa.int64()), *((c, pa.float64()) for c in names)])
+    return in_spans(readings, cfg, extra=[F.col(slot).alias("slot")], copies=copies).mapInArrow(
+        _over_windows(cfg, None, measure, schema), "device_id string, window_end_ms bigint, joined_value double, value double"
+    )
 
 
 def revised_values(n0: int, lo: int, first: float, band: list[float], revising: list[float], q: float) -> list[float]:
@@ -177,7 +223,9 @@ def revised_values(n0: int, lo: int, first: float, band: list[float], revising:
     return found
 
 
-def sliding_emissions(readings: DataFrame, cfg: JobConfig, slot: str, fired_slot: str, last_end_ms: int) -> DataFrame:
+def sliding_emissions(
+    readings: DataFrame, cfg: JobConfig, slot: str, fired_slot: str, last_end_ms: int, copies: bool = False
+) -> DataFrame:
     """Every emission of every window: device_id, window_end_ms, emission, percentile95.
 
     ``slot`` names the first window that a reading joins and ``fired_slot`` the first
@@ -214,7 +262,7 @@ def sliding_emissions(readings: DataFrame, cfg: JobConfig, slot: str, fired_slot
         return of_window
 
     schema = pa.schema([("device_id", pa.string()), ("window_end_ms", pa.int64()), ("emission", pa.int32()), ("percentile95", pa.float64())])
-    spans = in_spans(readings, cfg, slot, [F.col(fired_slot).alias("fired"), *order])
+    spans = in_spans(readings, cfg, slot, [F.col(fired_slot).alias("fired"), *order], copies)
     return spans.mapInArrow(
         _over_windows(cfg, last_end_ms, measure, schema), "device_id string, window_end_ms bigint, emission int, percentile95 double"
     )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pulsegrid.config import DEFAULT, JobConfig
 from pulsegrid.functions.windows import with_windows
-from pulsegrid.operators import lateness, metrics, percentiles, revisions
+from pulsegrid.operators import lateness, metrics, revisions
 from pulsegrid.operators.records import encode_readings, validated_readings
-from pulsegrid.plans.common import final_max_ms, raw_valid, readings, resolved_metrics
+from pulsegrid.plans.common import final_max_ms, raw_valid, resolved_metrics, traced
 from pulsegrid.plans.ingest import dedupe_dead_letters
 from pulsegrid.plans.serving import write_metric_layouts
 from pulsegrid.session import default_segments, write_clock
@@ -22,23 +22,21 @@ AUDIT_BAND = (0.94, 0.96)
 ROUNDING = 0.0055
 
 
-def _traced_with_final(spark: SparkSession, tables_dir: str, cfg: JobConfig):
-    """The arrival trace and the greatest valid event time (read without a shuffle)."""
-    top = final_max_ms(raw_valid(spark, tables_dir))
-    return lateness.arrival_trace(readings(spark, tables_dir), cfg), top
+def _lagged_with_final(spark: SparkSession, tables_dir: str, cfg: JobConfig):
+    """Valid archive rows, copies included, with their lag, and the greatest valid event time."""
+    raw = raw_valid(spark, tables_dir)
+    return lateness.arrival_lag(raw, cfg), final_max_ms(raw)
 
 
-def backfill_values(
-    spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAULT, traced_final=None
-) -> DataFrame:
+def backfill_values(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Final window results of the job replayed over the archive (without last_updated)."""
-    trace, top = traced_final or _traced_with_final(spark, tables_dir, cfg)
+    lagged, top = _lagged_with_final(spark, tables_dir, cfg)
     if top is None:
         return spark.createDataFrame(
             [], "device_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, percentile95 DOUBLE"
         )
     values = revisions.final_window_values(
-        trace, int(top), default_segments(spark), cfg, bound=raw_valid(spark, tables_dir)
+        lagged, int(top), default_segments(spark), cfg, bound=raw_valid(spark, tables_dir), copies=True
     )
     return values.select(
         "device_id", "window_start", "window_end", F.col("value").alias("percentile95")
@@ -72,8 +70,7 @@ def run_backfill(
     out = out_dir.rstrip("/")
     metrics_df = cpu_p95_backfill(spark, tables_dir, cfg, clock)
     write_metric_layouts(metrics_df, f"{out}/metrics_by_device", f"{out}/metrics_by_window_end")
-    trace, _ = _traced_with_final(spark, tables_dir, cfg)
-    late = lateness.classify(trace, cfg).where(F.col("class") == lateness.TOO_LATE)
+    late = lateness.classify(traced(spark, tables_dir, cfg), cfg).where(F.col("class") == lateness.TOO_LATE)
     write_records_folder(encode_readings(late, keyed=False), f"{out}/dead_letters", mode="errorifexists")
     invalid = validated_readings(tables.reading_log(spark, tables_dir)).where(
         F.col("status") != F.lit("valid")
@@ -89,7 +86,7 @@ def run_backfill(
 
 def window_revisions(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Every emission of each window: the first firing and each late revision, in order."""
-    trace, top = _traced_with_final(spark, tables_dir, cfg)
+    lagged, top = _lagged_with_final(spark, tables_dir, cfg)
     if top is None:
         return spark.createDataFrame(
             [],
@@ -97,7 +94,7 @@ def window_revisions(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFA
             "emission INT, percentile95 DOUBLE",
         )
     return revisions.emissions(
-        trace, int(top), default_segments(spark), cfg, bound=raw_valid(spark, tables_dir)
+        lagged, int(top), default_segments(spark), cfg, bound=raw_valid(spark, tables_dir), copies=True
     )
 
 
@@ -105,28 +102,15 @@ def reconcile_late(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAUL
     """Windows that lost late readings, with the stored and the recomputed percentile.
 
     The recomputation counts every valid reading of the window whatever its
-    lateness. Only the affected windows are recomputed: per-pane value lists
-    are semi-joined to the missed windows before any window is gathered.
+    lateness. A task has all readings of a window at hand, so it finds out
+    whether one missed it and takes both percentiles at once.
     """
-    segments = default_segments(spark)
-    trace, top = _traced_with_final(spark, tables_dir, cfg)
-    missed = lateness.missed_window_counts(trace, cfg).select(
-        "device_id", "window_start", "window_end"
-    ).withColumn("window_end_ms", F.unix_millis("window_end"))
-    stored = backfill_values(spark, tables_dir, cfg, (trace, top)).select(
-        "device_id", "window_end", F.col("percentile95").alias("stored_p95")
+    raw = raw_valid(spark, tables_dir)
+    repaired = revisions.repaired_window_values(
+        lateness.arrival_lag(raw, cfg), default_segments(spark), cfg, bound=raw, copies=True
     )
-    full = percentiles.sliding_exact(
-        trace,
-        segments,
-        cfg,
-        only=missed.select("device_id", "window_end_ms"),
-        bound=raw_valid(spark, tables_dir),
-    ).select("device_id", "window_end_ms", F.col("value").alias("reconciled_p95"))
-    return (
-        missed.join(full, ["device_id", "window_end_ms"], "left")
-        .join(stored, ["device_id", "window_end"], "left")
-        .select("device_id", "window_start", "window_end", "stored_p95", "reconciled_p95")
+    return repaired.select(
+        "device_id", "window_start", "window_end", F.col("joined_value").alias("stored_p95"), F.col("value").alias("reconciled_p95")
     )
 
 
@@ -186,12 +170,12 @@ def stored_metrics_audit(spark: SparkSession, tables_dir: str, cfg: JobConfig =
     may be approximate: it agrees between the values one per cent of the ranks
     below and above.
     """
-    trace, top = _traced_with_final(spark, tables_dir, cfg)
+    lagged, top = _lagged_with_final(spark, tables_dir, cfg)
     if top is None:
         expected = spark.createDataFrame([], "device_id STRING, window_end TIMESTAMP, value DOUBLE, low DOUBLE, high DOUBLE")
     else:
         expected = revisions.final_window_values(
-            trace, int(top), default_segments(spark), cfg, bound=raw_valid(spark, tables_dir), band=AUDIT_BAND
+            lagged, int(top), default_segments(spark), cfg, bound=raw_valid(spark, tables_dir), band=AUDIT_BAND, copies=True
         )
     return audit_metrics(resolved_metrics(spark, tables_dir), expected)
 

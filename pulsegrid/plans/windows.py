@@ -37,17 +37,13 @@ def sliding_quantile(
 ) -> DataFrame:
     """Any quantile per device over windows of any size and slide (tumbling when equal)."""
     cfg = JobConfig(window_minutes=size_minutes, slide_minutes=slide_minutes, quantile=q)
-    exact = percentiles.sliding_exact(
-        readings(spark, tables_dir), default_segments(spark), cfg, bound=raw_valid(spark, tables_dir)
-    )
+    exact = percentiles.sliding_exact(raw_valid(spark, tables_dir), default_segments(spark), cfg, copies=True)
     return exact.select(*METRIC_KEY, "value")
 
 
 def sliding_p95_exact(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Exact sliding 95th percentile per device over all readings, ignoring lateness."""
-    exact = percentiles.sliding_exact(
-        readings(spark, tables_dir), default_segments(spark), cfg, bound=raw_valid(spark, tables_dir)
-    )
+    exact = percentiles.sliding_exact(raw_valid(spark, tables_dir), default_segments(spark), cfg, copies=True)
     return exact.select(*METRIC_KEY, F.col("value").alias("percentile95"))
 
 
@@ -70,10 +66,9 @@ def minute_pane_sketches(spark: SparkSession, tables_dir: str, cfg: JobConfig =
 
 def fired_windows(spark: SparkSession, tables_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Exact sliding results of windows the stream would already have emitted."""
-    valid = readings(spark, tables_dir)
     raw = raw_valid(spark, tables_dir)
     top = final_max_ms(raw)
-    exact = percentiles.sliding_exact(valid, default_segments(spark), cfg, bound=raw)
+    exact = percentiles.sliding_exact(raw, default_segments(spark), cfg, copies=True)
     if top is None:
         exact = exact.limit(0)
     else:
@@ -101,9 +96,7 @@ def latest_fired_top_devices(
         ).first()[0]
         end = last_fired if end is None else end
         inside = (F.col("event_ms") >= end - cfg.window_ms) & (F.col("event_ms") < end)
-        exact = percentiles.sliding_exact(
-            readings(spark, tables_dir).where(inside), default_segments(spark), cfg, bound=raw.where(inside)
-        )
+        exact = percentiles.sliding_exact(raw.where(inside), default_segments(spark), cfg, copies=True)
         at_latest = exact.where(F.col("window_end_ms") == end).select(*METRIC_KEY, F.col("value").alias("percentile95"))
     return top_n(at_latest, n, ranking_order(), default_segments(spark)).select(
         "rank", "device_id", "window_end", "percentile95"

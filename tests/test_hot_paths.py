@@ -6,7 +6,7 @@ still equal the reference SQL.
 
 from compare import diff, duckdb_rows, normalized, spark_rows
 from pulsegrid.operators import revisions
-from pulsegrid.operators.lateness import arrival_trace
+from pulsegrid.operators.lateness import arrival_lag, arrival_trace
 from pulsegrid.plans import reference_sql
 from pulsegrid.plans.common import final_max_ms, raw_valid, readings
 
@@ -37,3 +37,14 @@ def test_final_values_hot_path(spark, data_root):
     assert normalized(spark_rows(hot.select(*cols)), cols) == normalized(
         spark_rows(ordinary.select(*cols)), cols
     )
+
+
+def test_repaired_values_hot_path(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    lagged = arrival_lag(raw_valid(spark, folder))
+    cols = ["device_id", "window_end_ms", "joined_value", "value"]
+    hot, ordinary = (
+        normalized(spark_rows(revisions.repaired_window_values(lagged, 5, hot_window_rows=n, copies=True).select(*cols)), cols)
+        for n in (10, 10**6)
+    )
+    assert ordinary and hot == ordinary

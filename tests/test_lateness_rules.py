@@ -2,6 +2,7 @@
 
 from tables import at, ms, readings
 
+from pulsegrid.operators.lateness import arrival_lag, arrival_trace, with_lag
 from pulsegrid.plans import backfill, lateness
 
 
@@ -118,3 +119,21 @@ def test_many_revisions_of_one_window(spark, scratch):
             insort(values, value)
         expected[emission] = values[min(int(0.95 * len(values)), len(values) - 1)]
     assert found == expected
+
+
+def test_lag_is_that_of_the_arrival_trace(spark):
+    """Also where records arrive at the same time, jump ahead, or are there twice."""
+    import datetime as dt
+    import random
+
+    rng = random.Random(5)
+    rows = [
+        (p, i, at(1, 0) + dt.timedelta(milliseconds=250 * rng.randrange(1600)), rng.randrange(-90, 60 + i // 4) * 20_000)
+        for i in range(400) for p in (0, 1)
+    ]
+    df = spark.createDataFrame(rows, "kafka_partition INT, kafka_offset BIGINT, broker_ts TIMESTAMP, event_ms BIGINT")
+    columns = ["kafka_partition", "kafka_offset", "lag_minutes"]
+    want = {tuple(r) for r in with_lag(arrival_trace(df)).select(*columns).collect()}
+    got = [tuple(r) for r in arrival_lag(df.unionAll(df.limit(300))).select(*columns).collect()]
+    assert len(got) == len(rows) + 300
+    assert set(got) == want

@@ -33,6 +33,16 @@ def test_readings_are_not_copied_to_each_window(spark, scratch, name):
     assert result.count() > 0
 
 
+@pytest.mark.parametrize("name", ["reconcile_late", "cpu_p95_backfill"])
+def test_copies_of_records_are_dropped_without_a_shuffle(spark, scratch, name):
+    folder = readings(spark, scratch, [("d", at(1, m), m) for m in (0, 7, 14, 50, 1)])
+    write(spark, folder, "metric_log", [])
+    plan = QUERIES[name](spark, folder)._jdf.queryExecution().executedPlan().toString()
+    keys = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert keys
+    assert not [k for k in keys if "kafka_offset" in k]
+
+
 @pytest.mark.parametrize(("size", "slide"), [(30, 1), (7, 3), (2, 5), (5, 5)])
 def test_windows_of_readings_that_arrive_in_pieces(monkeypatch, size, slide):
     monkeypatch.setattr(sliding, "ROWS_AT_ONCE", 5)
