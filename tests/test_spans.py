@@ -33,7 +33,7 @@ def test_readings_are_not_copied_to_each_window(spark, scratch, name):
     assert result.count() > 0
 
 
-@pytest.mark.parametrize("name", ["reconcile_late", "cpu_p95_backfill", "backfill_merge_metrics", "stored_metrics_audit", "top_devices_every_window", "window_revisions", "fired_windows"])
+@pytest.mark.parametrize("name", ["reconcile_late", "cpu_p95_backfill", "backfill_merge_metrics", "stored_metrics_audit", "top_devices_every_window", "window_revisions", "fired_windows", "sliding_p95_exact", "sliding_quantile"])
 def test_copies_of_records_are_dropped_without_a_shuffle(spark, scratch, name):
     folder = readings(spark, scratch, [("d", at(1, m), m) for m in (0, 7, 14, 50, 1)])
     write(spark, folder, "metric_log", [])
