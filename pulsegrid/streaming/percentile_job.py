@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pulsegrid.config import DEFAULT, JobConfig
 from pulsegrid.functions.encode import reading_json
 from pulsegrid.functions.readings import ARRIVAL_ORDER, event_timestamp
-from pulsegrid.functions.windows import first_window_end, floor_to, with_windows
+from pulsegrid.functions.windows import first_window_end, floor_to, floor_units, with_windows
 from pulsegrid.operators import lateness, metrics, records
 from pulsegrid.operators.percentiles import (
     HOT_WINDOW_ROWS,
@@ -394,8 +394,11 @@ def native_windows(decoded_stream: DataFrame, cfg: JobConfig = DEFAULT) -> DataF
     )
     delay = f"{cfg.out_of_order_minutes + cfg.allowed_lateness_minutes} minutes"
     window = F.window("event_time", f"{cfg.window_minutes} minutes", f"{cfg.slide_minutes} minutes")
+    # Each reading is copied to all of its windows, so a few large files would keep as few tasks busy. A window
+    # meets two stretches of its own length at most, so it is put together from two parts.
+    stretch = floor_units(F.col("event_ms"), cfg.window_ms)
     return (
-        readings.withWatermark("event_time", delay)
+        readings.repartition("device_id", stretch).withWatermark("event_time", delay)
         .groupBy("device_id", window.alias("w"))
         .agg(F.percentile_approx("cpu_usage", cfg.quantile, 10_000).alias("percentile95"))
         .select(
@@ -414,9 +417,7 @@ def run_native_job(
     tables = BatchTables(spark, work_dir)
     windows = native_windows(records.decoded_payloads(source), cfg)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty() or tables.committed(batch_id):
-            return
+    def process(batch: DataFrame, batch_id: int, keep) -> None:
         rows = batch.select(
             F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
             "device_id",
@@ -430,7 +431,7 @@ def run_native_job(
 
     query = (
         windows.writeStream.outputMode("update")
-        .foreachBatch(handle)
+        .foreachBatch(tables.handler(process))
         .option("checkpointLocation", tables.path("_checkpoint"))
         .trigger(availableNow=True)
         .start()

@@ -3,15 +3,16 @@
 import datetime as dt
 
 import pyarrow.parquet as pq
-from tables import at, ms
+from tables import at, ms, write
 
 from compare import normalized, spark_rows
-from pulsegrid.operators import metrics
+from pulsegrid.operators import metrics, records
 from pulsegrid.plans import ingest
+from pulsegrid.sources import tables as sources
 from pulsegrid.streaming import ingest as stream_ingest
 from pulsegrid.streaming import metrics as stream_metrics
 from pulsegrid.streaming import percentile_job
-from pulsegrid.streaming.runner import table_stream
+from pulsegrid.streaming.runner import BatchTables, table_stream
 
 
 def split_files(source_path, folder, name, order_by, parts):
@@ -160,9 +161,6 @@ def test_native_watermark_single_batch_within_band(spark, data_root, scratch):
     )
     got = tables.read("metric_log", percentile_job.LOG_SCHEMA).collect()
     assert got and all(r["last_updated"] == clock.replace(tzinfo=None) for r in got)
-    from pulsegrid.operators import records
-    from pulsegrid.sources import tables as sources
-
     raw = records.decoded_payloads(sources.payload_log(spark, tables_dir))
     readings = records.accepted_payloads(raw).collect()
     by_device = {}
@@ -177,6 +175,34 @@ def test_native_watermark_single_batch_within_band(spark, data_root, scratch):
         assert lo <= r["percentile95"] <= hi
 
 
+def few_payloads(spark, folder):
+    """A topic of five payloads made up for the test."""
+    values = [f'{{"deviceId":"d","timestamp":{ms(at(1, m))},"cpuUsage":{m}}}' for m in range(5)]
+    return write(spark, folder, "payload_log", [(0, m, at(1, m), "d", value) for m, value in enumerate(values)])
+
+
+def test_native_job_deals_readings_before_it_copies_them_to_windows(spark, scratch):
+    """Otherwise one large file would leave all copies to one task."""
+    decoded = records.decoded_payloads(sources.payload_log(spark, few_payloads(spark, scratch)))
+    plan = percentile_job.native_windows(decoded)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Expand") < plan.index("RepartitionByExpression")
+
+
+def test_native_windows_are_aggregated_once_per_batch(spark, scratch, monkeypatch):
+    """The check for an empty batch and the write share one computation of the windows."""
+    plans, write_batch = [], BatchTables.write
+
+    def noted(self, df, table, batch_id):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write_batch(self, df, table, batch_id)
+
+    monkeypatch.setattr(BatchTables, "write", noted)
+    source = table_stream(spark, few_payloads(spark, scratch), "payload_log")
+    tables = percentile_job.run_native_job(spark, source, f"{scratch}/w")
+    assert plans and all("InMemoryTableScan" in plan for plan in plans)
+    assert tables.read("metric_log", percentile_job.LOG_SCHEMA).count() == 34
+
+
 def test_strict_job_over_several_batches_equals_replay_sql(spark, data_root, scratch):
     """Cut in arrival order into micro-batches, the stream must give the same final table."""
     import os
